@@ -18,7 +18,7 @@ from tierwise.operators.quantiles import exact_percentiles
 from tierwise.operators.ranking import ntile_from_rank, rank_within
 from tierwise.plans import features as fe
 from tierwise.plans import scores
-from tierwise.plans.context import Workspace
+from tierwise.plans.context import Workspace, job
 
 KEY = fe.KEY
 COVARIATES = ("recency_days", "frequency", "monetary", "stock", "redeem_count", "tenure_months")
@@ -54,6 +54,7 @@ def analysis_rows(ws: Workspace) -> DataFrame:
     return ws.stage("analysis_rows", build)
 
 
+@job
 def naive_redeemer_lift(ws: Workspace) -> DataFrame:
     """Raw six-month spend difference between redeemers and the rest, and its relative lift."""
     d = analysis_rows(ws)
@@ -92,6 +93,7 @@ def _att_stats(df: DataFrame, keys=()):
     )
 
 
+@job
 def matched_att(ws: Workspace) -> DataFrame:
     """ATT of redeeming on six-month spend by caliper matching, with lift, Cohen's d and t."""
     pairs = matched_pairs(ws)
@@ -113,6 +115,7 @@ def _h8(text):
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
+@job
 def matched_effect_tests(ws: Workspace) -> DataFrame:
     """Bootstrap 95 % interval, Wilcoxon signed-rank z and sign-flip permutation p of the matched effect."""
     pairs = matched_pairs(ws).select("cust_id", "diff")
@@ -157,6 +160,7 @@ def _quintiles(spark):
     return spark.range(1, 6).select(F.col("id").cast("int").alias("quintile"))
 
 
+@job
 def att_by_spend_quintile(ws: Workspace) -> DataFrame:
     """Matched effect within each quintile of pre-period spend (null under ten pairs)."""
     s = _att_stats(matched_pairs(ws), ["q_monetary"]).withColumnRenamed("q_monetary", "quintile")
@@ -173,11 +177,13 @@ def att_by_spend_quintile(ws: Workspace) -> DataFrame:
     )
 
 
+@job
 def att_by_retailer(ws: Workspace) -> DataFrame:
     """Matched effect per dominant store of the treated customer."""
     return _att_stats(matched_pairs(ws), ["dominant_store"]).select("dominant_store", "pairs", "att", "mean_control")
 
 
+@job
 def covariate_balance(ws: Workspace) -> DataFrame:
     """Standardised mean differences of pre-period covariates before and after matching."""
     d = analysis_rows(ws)
@@ -211,6 +217,7 @@ def _deciles(df: DataFrame, order) -> DataFrame:
     return r.withColumn("decile", ntile_from_rank(F.col("_r"), F.col("_n"), 10)).drop("_g", "_r", "_n")
 
 
+@job
 def uplift_deciles(ws: Workspace) -> DataFrame:
     """Qini-style check: treated minus control outcome over the top d deciles of predicted uplift."""
     d = analysis_rows(ws).select("cust_id", "treated", "outcome", scores.h_cust("u").alias("u"))
@@ -230,6 +237,7 @@ def uplift_deciles(ws: Workspace) -> DataFrame:
     )
 
 
+@job
 def incremental_revenue_split(ws: Workspace) -> DataFrame:
     """Treated spend split into a base part (stand-in mu0) and an incremental remainder, per store."""
     d = analysis_rows(ws).where("treated").withColumn("mu0", F.col("outcome") * scores.h_cust("m"))
@@ -239,6 +247,7 @@ def incremental_revenue_split(ws: Workspace) -> DataFrame:
     return g.withColumn("incremental_pct", safe_div(100.0 * F.col("incremental"), F.col("revenue")))
 
 
+@job
 def expected_value_deciles(ws: Workspace) -> DataFrame:
     """EV = propensity x uplift per customer; deciles of EV with mean observed outcome and treated share."""
     d = analysis_rows(ws).select(
@@ -253,6 +262,7 @@ def expected_value_deciles(ws: Workspace) -> DataFrame:
     )
 
 
+@job
 def existing_method_lift(ws: Workspace) -> DataFrame:
     """Current programme method: redeemers vs customers able to redeem (>= 1000 points) by spend quintile,
     after survivorship and P99 outlier filters, with pooled-variance t-tests."""
@@ -293,6 +303,7 @@ def existing_method_lift(ws: Workspace) -> DataFrame:
     )
 
 
+@job
 def within_quintile_matched_lift(ws: Workspace) -> DataFrame:
     """Matched lift with controls from the treated row's spend quintile, against the existing method."""
     s = _att_stats(matched_pairs(ws, within_quintile=True), ["q_monetary"]).withColumnRenamed("q_monetary", "quintile")

@@ -10,6 +10,7 @@ executor is lost.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -34,6 +35,19 @@ def workspace(spark: SparkSession, base: str, params: Params | None = None) -> "
     return ws
 
 
+def job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job be called as ``fn(ws, ...)`` or ``fn(spark, base, ...)``."""
+
+    @functools.wraps(fn)
+    def run(first, *args, **kwargs):
+        if isinstance(first, Workspace):
+            return fn(first, *args, **kwargs)
+        base, *rest = args
+        return fn(workspace(first, base), *rest, **kwargs)
+
+    return run
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, base: str, params: Params):
         self.spark = spark

@@ -12,7 +12,7 @@ from tierwise.operators.quantiles import exact_percentiles
 from tierwise.operators.ranking import rank_within
 from tierwise.plans import features as fe
 from tierwise.plans import scores
-from tierwise.plans.context import Workspace
+from tierwise.plans.context import Workspace, job
 
 KEY = fe.KEY
 
@@ -21,6 +21,7 @@ def _map(d: dict):
     return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
 
 
+@job
 def priority_thresholds(ws: Workspace) -> DataFrame:
     """q60 / q80 of positive uplift over training cut-offs (one row, stored for scoring)."""
     p = ws.params
@@ -107,6 +108,7 @@ def recommendations(ws: Workspace) -> DataFrame:
     return ws.stage("recommendations", build)
 
 
+@job
 def recommendation_rules(ws: Workspace) -> DataFrame:
     """Priority, objective, action, channel and timing per sampled customer at the latest cut-off."""
     return recommendations(ws).select(
@@ -118,6 +120,7 @@ def _priority_rank():
     return F.array_position(F.array(*[F.lit(x) for x in PRIORITY_ORDER]), F.col("priority"))
 
 
+@job
 def action_list(ws: Workspace) -> DataFrame:
     """Recommendations ranked by priority, then expected value, with a one-line explanation."""
     r = recommendations(ws).withColumn("_pr", _priority_rank())
@@ -146,6 +149,7 @@ def _mode(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
     )
 
 
+@job
 def decision_matrix(ws: Workspace) -> DataFrame:
     """Per (state, segment): size, share high priority, mean EV, most common action and timing."""
     r = recommendations(ws)
@@ -162,6 +166,7 @@ def decision_matrix(ws: Workspace) -> DataFrame:
     )
 
 
+@job
 def activation_lists(ws: Workspace) -> DataFrame:
     """TOP_EV, TOP_RETAILER, URGENT and REACTIVATION lists (one row per list and customer)."""
     r = recommendations(ws).where(F.col("priority") != "DO_NOT_CONTACT").select(
@@ -192,6 +197,7 @@ def write_activation_lists(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("list_name").option("header", True).csv(path)
 
 
+@job
 def executive_summary(ws: Workspace) -> DataFrame:
     """Counts, shares and means of the month's recommendations per priority and overall."""
     r = recommendations(ws)
@@ -211,6 +217,7 @@ def executive_summary(ws: Workspace) -> DataFrame:
     )
 
 
+@job
 def campaign_budget_plan(ws: Workspace, segments: Sequence[str] | None = None, budget: float = 1_000_000.0,
                          cost: float = 500.0, value: float = 20_000.0) -> DataFrame:
     """Customers reached under a budget (best EV first), expected conversions, revenue and ROI,

@@ -22,7 +22,7 @@ from tierwise.functions.dates import month_index
 from tierwise.operators.dedupe import latest_per_key
 from tierwise.operators.ranking import ntile_from_rank, rank_within
 from tierwise.plans import ledger
-from tierwise.plans.context import Workspace
+from tierwise.plans.context import Workspace, job
 from tierwise.plans.funnel import monthly_funnel_states, next_state_col, transition_matrix
 
 KEY = ["cust_id", "t0"]
@@ -108,6 +108,7 @@ def earn_days(ws: Workspace) -> DataFrame:
     return ws.stage("earn_days", build)
 
 
+@job
 def rfm_features(ws: Workspace) -> DataFrame:
     """Recency, frequency, monetary and spend dynamics over the 12 months before each cut-off."""
 
@@ -139,6 +140,7 @@ def rfm_features(ws: Workspace) -> DataFrame:
     return ws.stage("rfm_features", build)
 
 
+@job
 def channel_features(ws: Workspace) -> DataFrame:
     """Per-store spend and frequency, store count, dominant store, entropy and payment shares."""
 
@@ -213,6 +215,7 @@ def profile_rows(ws: Workspace) -> DataFrame:
     return ws.stage("profile_rows", build)
 
 
+@job
 def points_features(ws: Workspace) -> DataFrame:
     """Balance, expiry, redemption totals, redeem rate, breakage and capacity per (customer, t0)."""
     p = ws.params
@@ -261,6 +264,7 @@ def points_features(ws: Workspace) -> DataFrame:
     return ws.stage("points_features", build)
 
 
+@job
 def redemption_mix_features(ws: Workspace) -> DataFrame:
     """Catalogue / gift-card / digital shares, mean points and campaign response before each cut-off."""
 
@@ -280,6 +284,7 @@ def redemption_mix_features(ws: Workspace) -> DataFrame:
 
 
 # ---------------------------------------------------------------- funnel history
+@job
 def funnel_history_features(ws: Workspace) -> DataFrame:
     """State at the cut-off, its run length, recent transitions and Markov probabilities."""
 
@@ -341,6 +346,7 @@ def funnel_history_features(ws: Workspace) -> DataFrame:
 
 
 # ---------------------------------------------------------------- profile
+@job
 def profile_as_of_t0(ws: Workspace) -> DataFrame:
     """Demographics and flags valid at the cut-off, tenure, activity status and calendar flags."""
 
@@ -419,6 +425,7 @@ def forward_windows(ws: Workspace) -> DataFrame:
     return ws.stage("forward_windows", build)
 
 
+@job
 def redemption_label(ws: Workspace) -> DataFrame:
     """Three-class target: 0 no redemption in the next 12 months, 1 first ever, 2 repeat."""
 
@@ -440,6 +447,7 @@ def redemption_label(ws: Workspace) -> DataFrame:
     return ws.stage("redemption_label", build)
 
 
+@job
 def cascade_targets(ws: Workspace) -> DataFrame:
     """Preferred redemption retailer and redeemed points in the next 12 months; 6-month spend and purchases."""
 
@@ -469,6 +477,7 @@ def cascade_targets(ws: Workspace) -> DataFrame:
     return ws.stage("cascade_targets", build)
 
 
+@job
 def burstiness(ws: Workspace) -> DataFrame:
     """Irregularity of purchase timing (sd/mean of day gaps between purchase days) and earn acceleration."""
 
@@ -499,6 +508,7 @@ def burstiness(ws: Workspace) -> DataFrame:
     return ws.stage("burstiness", build)
 
 
+@job
 def spend_quintiles(ws: Workspace) -> DataFrame:
     """Quintile (1 lowest) of 12-month spend, balance, frequency and earned points within each cut-off."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tierwise.config import NEXT_STATE, STATES, UPPER_TIERS
 from tierwise.functions.dates import month_end_grid
 from tierwise.plans import ledger
-from tierwise.plans.context import Workspace
+from tierwise.plans.context import Workspace, job
 from tierwise.plans.population import stratified_sample
 
 
@@ -23,6 +23,7 @@ def _month_bucket(d, first_month_end):
     return F.greatest(F.last_day(d), F.lit(first_month_end))
 
 
+@job
 def monthly_funnel_states(ws: Workspace) -> DataFrame:
     """State of each sampled customer at every month end from enrolment on."""
     p = ws.params
@@ -123,6 +124,7 @@ def transitions(ws: Workspace) -> DataFrame:
     )
 
 
+@job
 def transition_matrix(ws: Workspace) -> DataFrame:
     """Transition counts and probabilities by tier group over the training months."""
     p = ws.params

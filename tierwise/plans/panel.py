@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.plans import features as fe
-from tierwise.plans.context import Workspace
+from tierwise.plans.context import Workspace, job
 
 KEY = fe.KEY
 TARGET_COLUMNS = ("y", "post_redemptions", "post_revenue", "target_retailer", "post_points", "spend_6m", "purchases_6m")
@@ -16,6 +16,7 @@ def _prefixed(df: DataFrame, prefix: str, clash: set[str]) -> DataFrame:
     return df.select(*KEY, *[F.col(c).alias(prefix + c if c in clash else c) for c in df.columns if c not in KEY])
 
 
+@job
 def customer_snapshot_panel(ws: Workspace) -> DataFrame:
     """All feature groups, status and labels, one row per (customer, t0).
 
@@ -72,6 +73,7 @@ def write_panel(panel: DataFrame, path: str) -> None:
     )
 
 
+@job
 def snapshot_quality_report(ws: Workspace) -> DataFrame:
     """Per cut-off: rows, label, state, tier and activity shares and no-purchase counts."""
     lab = fe.redemption_label(ws).select(*KEY, "y")
@@ -98,6 +100,7 @@ def snapshot_quality_report(ws: Workspace) -> DataFrame:
     )
 
 
+@job
 def leakage_check(ws: Workspace, features: list[str] | None = None) -> DataFrame:
     """Counts per (redeemed_before, y); raises if an earlier redeemer is labelled a first redeemer
     or if a target column is among the model features."""

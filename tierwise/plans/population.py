@@ -10,7 +10,7 @@ from tierwise.functions.columns import is_returned, is_unreturned, is_valid_purc
 from tierwise.operators.quantiles import approx_percentile_value, exact_percentiles
 from tierwise.operators.ranking import rank_within
 from tierwise.plans import ledger
-from tierwise.plans.context import Workspace
+from tierwise.plans.context import Workspace, job
 
 
 def purchase_summary(ws: Workspace) -> DataFrame:
@@ -46,6 +46,7 @@ def extreme_ticket_threshold(ws: Workspace) -> DataFrame:
     return exact_percentiles(purchase_summary(ws), "ticket", [q]).select(F.col("ticket").alias("threshold"))
 
 
+@job
 def exclusion_list(ws: Workspace) -> DataFrame:
     """Customers to drop, one reason each (STAFF > RETURN_FRAUD > EXTREME_TICKET > GHOST)."""
     p = ws.params
@@ -94,6 +95,7 @@ def exclusion_list(ws: Workspace) -> DataFrame:
     return ws.stage("exclusion_list", build)
 
 
+@job
 def approx_extreme_ticket(ws: Workspace) -> DataFrame:
     """Extreme tickets against a sketch quantile (rank error <= 0.001 n), as warehouses compute it."""
     q = ws.params.extreme_ticket_quantile
@@ -106,6 +108,7 @@ def approx_extreme_ticket(ws: Workspace) -> DataFrame:
     )
 
 
+@job
 def eligible_universe(ws: Workspace) -> DataFrame:
     """Latest-snapshot customers, not excluded, in the four tiers, enrolled before the first cut-off."""
     p = ws.params
@@ -121,6 +124,7 @@ def eligible_universe(ws: Workspace) -> DataFrame:
     return ws.stage("eligible_universe", build)
 
 
+@job
 def stratified_sample(ws: Workspace) -> DataFrame:
     """Proportional sample per (tier, redeemed before the first cut-off), in md5 order of the id."""
     p = ws.params
