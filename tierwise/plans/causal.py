@@ -61,7 +61,7 @@ def naive_redeemer_lift(ws: Workspace) -> DataFrame:
     g = d.agg(
         F.count_if("treated").alias("n_treated"),
         F.count_if(~F.col("treated")).alias("n_control"),
-        F.avg(F.when("treated", F.col("outcome"))).alias("mean_treated"),
+        F.avg(F.when(F.col("treated"), F.col("outcome"))).alias("mean_treated"),
         F.avg(F.when(~F.col("treated"), F.col("outcome"))).alias("mean_control"),
     )
     diff = F.col("mean_treated") - F.col("mean_control")
@@ -74,7 +74,7 @@ def matched_pairs(ws: Workspace, within_quintile: bool = False) -> DataFrame:
 
     def build():
         d = common_support(analysis_rows(ws), "e", "treated")
-        t = d.where("treated")
+        t = d.where(F.col("treated"))
         c = d.where(~F.col("treated"))
         strata = ["q_monetary"] if within_quintile else []
         pairs = nearest_match(t, c, "e", ws.params.caliper, strata=strata, carry=["outcome", *COVARIATES])
@@ -192,8 +192,8 @@ def covariate_balance(ws: Workspace) -> DataFrame:
     for c in COVARIATES:
         x = F.col(c).cast("double")
         before = d.agg(
-            F.avg(F.when("treated", x)).alias("mt"), F.avg(F.when(~F.col("treated"), x)).alias("mc"),
-            F.var_samp(F.when("treated", x)).alias("vt"), F.var_samp(F.when(~F.col("treated"), x)).alias("vc"),
+            F.avg(F.when(F.col("treated"), x)).alias("mt"), F.avg(F.when(~F.col("treated"), x)).alias("mc"),
+            F.var_samp(F.when(F.col("treated"), x)).alias("vt"), F.var_samp(F.when(~F.col("treated"), x)).alias("vc"),
         )
         after = pairs.agg(
             F.avg(x).alias("amt"), F.avg(F.col("c_" + c).cast("double")).alias("amc"),
@@ -224,7 +224,7 @@ def uplift_deciles(ws: Workspace) -> DataFrame:
     dec = _deciles(d, [F.col("u").desc(), F.col("cust_id").asc()])
     g = dec.groupBy("decile").agg(
         F.count_if("treated").alias("_nt"), F.count_if(~F.col("treated")).alias("_nc"),
-        F.sum(F.when("treated", F.col("outcome")).otherwise(0.0)).alias("_st"),
+        F.sum(F.when(F.col("treated"), F.col("outcome")).otherwise(0.0)).alias("_st"),
         F.sum(F.when(~F.col("treated"), F.col("outcome")).otherwise(0.0)).alias("_sc"),
     )
     w = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)  # ten rows
@@ -240,7 +240,7 @@ def uplift_deciles(ws: Workspace) -> DataFrame:
 @job
 def incremental_revenue_split(ws: Workspace) -> DataFrame:
     """Treated spend split into a base part (stand-in mu0) and an incremental remainder, per store."""
-    d = analysis_rows(ws).where("treated").withColumn("mu0", F.col("outcome") * scores.h_cust("m"))
+    d = analysis_rows(ws).where(F.col("treated")).withColumn("mu0", F.col("outcome") * scores.h_cust("m"))
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("outcome").alias("revenue"), F.sum("mu0").alias("base"),
             F.sum(F.col("outcome") - F.col("mu0")).alias("incremental")]
     g = d.groupBy("dominant_store").agg(*aggs).unionByName(d.agg(*aggs).withColumn("dominant_store", F.lit("ALL")))
@@ -277,11 +277,11 @@ def existing_method_lift(ws: Workspace) -> DataFrame:
     aggs = [
         F.count_if("treated").alias("n_redeemer"),
         F.count_if(~F.col("treated")).alias("n_potential"),
-        F.avg(F.when("treated", F.col("outcome"))).alias("mean_redeemer"),
+        F.avg(F.when(F.col("treated"), F.col("outcome"))).alias("mean_redeemer"),
         F.avg(F.when(~F.col("treated"), F.col("outcome"))).alias("mean_potential"),
-        F.var_samp(F.when("treated", F.col("outcome"))).alias("_vr"),
+        F.var_samp(F.when(F.col("treated"), F.col("outcome"))).alias("_vr"),
         F.var_samp(F.when(~F.col("treated"), F.col("outcome"))).alias("_vp"),
-        F.sum(F.when("treated", F.col("outcome")).otherwise(0.0)).alias("_wr"),
+        F.sum(F.when(F.col("treated"), F.col("outcome")).otherwise(0.0)).alias("_wr"),
     ]
     per = d.groupBy(F.col("q_monetary").cast("string").alias("quintile")).agg(*aggs)
     allr = d.agg(*aggs).withColumn("quintile", F.lit("ALL"))

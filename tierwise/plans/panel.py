@@ -82,13 +82,16 @@ def snapshot_quality_report(ws: Workspace) -> DataFrame:
     rf = fe.rfm_features(ws).select(*KEY, "recency_days")
     d = lab.join(st, KEY).join(pr, KEY).join(rf, KEY)
     # one pass: each row contributes one cell per metric
+    def cell(metric, category):
+        return F.struct(F.lit(metric).alias("metric"), category.cast("string").alias("category"))
+
     cells = F.array(
-        F.struct(F.lit("rows").alias("metric"), F.lit("").alias("category")),
-        F.struct(F.lit("label"), F.col("y").cast("string")),
-        F.struct(F.lit("state"), F.col("state")),
-        F.struct(F.lit("tier"), F.coalesce(F.col("tier"), F.lit("NULL"))),
-        F.when(F.col("active"), F.struct(F.lit("active"), F.lit("true"))),
-        F.when(F.col("recency_days") == 999, F.struct(F.lit("null_recency"), F.lit(""))),
+        cell("rows", F.lit("")),
+        cell("label", F.col("y")),
+        cell("state", F.col("state")),
+        cell("tier", F.coalesce(F.col("tier"), F.lit("NULL"))),
+        F.when(F.col("active"), cell("active", F.lit("true"))),
+        F.when(F.col("recency_days") == 999, cell("null_recency", F.lit(""))),
     )
     ex = d.select("t0", F.explode(F.filter(cells, lambda c: c.isNotNull())).alias("c"))
     counts = ex.groupBy("t0", F.col("c.metric").alias("metric"), F.col("c.category").alias("category")).agg(
