@@ -308,7 +308,7 @@ def within_quintile_matched_lift(ws: Workspace) -> DataFrame:
     """Matched lift with controls from the treated row's spend quintile, against the existing method."""
     s = _att_stats(matched_pairs(ws, within_quintile=True), ["q_monetary"]).withColumnRenamed("q_monetary", "quintile")
     ex = existing_method_lift(ws).where(F.col("quintile") != "ALL").select(
-        F.col("quintile").cast("int").alias("quintile"), F.col("lift_pct").alias("existing_lift_pct")
+        F.col("quintile").try_cast("int").alias("quintile"), F.col("lift_pct").alias("existing_lift_pct")
     )
     d = _quintiles(ws.spark).join(s, "quintile", "left").join(ex, "quintile", "left")
     lift = safe_div(100.0 * F.col("att"), F.col("mean_control"))
