@@ -1,10 +1,14 @@
-"""Exact, linearly interpolated quantiles without gathering a group in one task.
+"""Exact, linearly interpolated quantiles without gathering a large group in one task.
 
 ``percentile`` keeps every distinct value of a group in one aggregation buffer.
-Here an approximate sketch (``percentile_approx``, rank error n/accuracy) first
-brackets each wanted rank; one pass then counts the rows below the bracket and
-the distinct values inside it, and the exact order statistics are read from
-that small remainder. Interpolation follows the usual rule:
+For a large group an approximate sketch (``percentile_approx``, rank error at
+most n/accuracy) first brackets each wanted rank; one pass then counts the rows
+below the bracket and the distinct values inside it, and the exact order
+statistics are read from that small remainder. The bracket is widened by
+4/accuracy on each side, which provably holds both neighbouring ranks once a
+group has at least ``EXACT_LIMIT`` rows; smaller groups, whose buffer is small
+by definition, use the exact ``percentile`` aggregate directly.
+Interpolation follows the usual rule:
 pos = p (n - 1), value = v[floor(pos)] + frac(pos) (v[floor(pos)+1] - v[floor(pos)]).
 """
 
@@ -17,6 +21,8 @@ from pyspark.sql import functions as F
 
 ACCURACY = 100_000
 _MARGIN = 4.0 / ACCURACY
+# (margin - sketch error) * n >= 2 ranks holds from here on
+EXACT_LIMIT = ACCURACY
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
@@ -46,9 +52,14 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
         )
         for i, p in enumerate(probs)
     ]
-    brackets = stats.select(*by, "_n", F.explode(F.array(*rows)).alias("b")).select(
+    brackets = stats.where(F.col("_n") >= EXACT_LIMIT).select(*by, "_n", F.explode(F.array(*rows)).alias("b")).select(
         *by, "_n", "b.p", "b.lo", "b.hi"
     )
+    small = stats.where(F.col("_n") < EXACT_LIMIT).select(*by)
+    small_rows = base.join(F.broadcast(small), by, "inner") if by else base.crossJoin(F.broadcast(small))
+    exact = small_rows.groupBy(*by).agg(F.percentile("_v", probs).alias("_pv")).select(
+        *by, F.posexplode("_pv").alias("_i", value)
+    ).select(*by, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("p"), value)
     joined = base.join(F.broadcast(brackets), by, "inner") if by else base.crossJoin(F.broadcast(brackets))
     cells = (
         joined.where(F.col("_v") <= F.col("hi"))
@@ -65,9 +76,10 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
         F.min(F.when(F.col("_cv").isNotNull() & (F.col("_cum") - 1 >= k_hi), F.col("_cv"))).alias("_vhi"),
     )
     frac = pos - k_lo
-    return picked.select(
+    large = picked.select(
         *by, "p", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias(value)
     )
+    return large.unionByName(exact)
 
 
 def approx_percentile_value(df: DataFrame, value: str, p: float, accuracy: int = 10_000) -> DataFrame:
