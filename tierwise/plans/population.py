@@ -70,9 +70,11 @@ def exclusion_list(ws: Workspace) -> DataFrame:
             .select(
                 "cust_id",
                 F.lit("EXTREME_TICKET").alias("reason"),
-                F.format_string("mean ticket %.2f above %.2f", F.col("ticket"), F.col("threshold")).alias(
-                    "description"
-                ),
+                F.format_string(
+                    "mean ticket %d above %d (whole pesos)",
+                    F.round("ticket", 0).cast("bigint"),
+                    F.round("threshold", 0).cast("bigint"),
+                ).alias("description"),
             )
         )
         active = purchase_summary(ws).select("cust_id").unionByName(red.select("cust_id"))
@@ -160,3 +162,99 @@ def stratified_sample(ws: Workspace) -> DataFrame:
         )
 
     return ws.stage("stratified_sample", build)
+
+
+# Reference SQL (DuckDB dialect, source tables as views) stating what the three
+# population jobs return with default parameters; the tests compare the jobs with it.
+_POPULATION_CTES = """
+WITH purchases AS (
+  SELECT * FROM purchase_txn
+  QUALIFY row_number() OVER (
+    PARTITION BY tran_id
+    ORDER BY mes DESC, tran_amt DESC, cust_id DESC NULLS LAST, tran_date DESC NULLS LAST,
+             point_amt DESC NULLS LAST, tran_type DESC NULLS LAST, tran_valid_flg DESC NULLS LAST,
+             channel_name DESC NULLS LAST, payment_method_name DESC NULLS LAST) = 1
+),
+summary AS (
+  SELECT cust_id, count(*) AS n, sum(tran_amt) / count(*) AS ticket
+  FROM purchases
+  WHERE tran_type = 'COMPRA' AND tran_amt > 0 AND tran_valid_flg = 1
+    AND mes BETWEEN DATE '2022-01-01' AND DATE '2026-03-31'
+  GROUP BY cust_id
+),
+redemptions AS (
+  SELECT * FROM redemption_txn
+  QUALIFY row_number() OVER (
+    PARTITION BY redemption_id
+    ORDER BY mes DESC, redemption_points_amt DESC, cust_id DESC NULLS LAST,
+             redemption_date DESC NULLS LAST, return_flag DESC NULLS LAST) = 1
+),
+red AS (
+  SELECT cust_id, count(*) AS total, count(*) FILTER (WHERE return_flag) AS returned
+  FROM redemptions GROUP BY cust_id
+),
+threshold AS (SELECT quantile_cont(ticket, 0.999) AS thr FROM summary),
+latest AS (
+  SELECT * FROM member_snapshot
+  WHERE partition_date = (SELECT max(partition_date) FROM member_snapshot)
+),
+reasons AS (
+  SELECT DISTINCT cust_id, 1 AS rk, 'STAFF' AS reason, 'listed as staff' AS description FROM staff_list
+  UNION ALL
+  SELECT cust_id, 2, 'RETURN_FRAUD', printf('returned %d of %d redemptions', returned, total)
+  FROM red WHERE returned / total > 0.5 AND total >= 5
+  UNION ALL
+  SELECT cust_id, 3, 'EXTREME_TICKET',
+         printf('mean ticket %d above %d (whole pesos)', CAST(round(ticket) AS BIGINT), CAST(round(thr) AS BIGINT))
+  FROM summary, threshold WHERE ticket > thr
+  UNION ALL
+  SELECT DISTINCT cust_id, 4, 'GHOST', 'no valid purchase and no redemption' FROM latest
+  WHERE cust_id NOT IN (SELECT cust_id FROM summary) AND cust_id NOT IN (SELECT cust_id FROM red)
+),
+exclusions AS (
+  SELECT cust_id, arg_min(reason, rk) AS reason, arg_min(description, rk) AS description
+  FROM reasons GROUP BY cust_id
+),
+universe AS (
+  SELECT cust_id, cat_cust_name AS tier, cust_enroll_date AS enroll_date
+  FROM (
+    SELECT * FROM latest
+    QUALIFY row_number() OVER (
+      PARTITION BY cust_id ORDER BY cust_stock_point_amt DESC, (cat_cust_name IS NOT NULL) DESC) = 1
+  )
+  WHERE cust_id NOT IN (SELECT cust_id FROM exclusions)
+    AND cat_cust_name IN ('NORMAL', 'FAN', 'PREMIUM', 'ELITE')
+    AND cust_enroll_date < DATE '2023-01-01'
+),
+strata AS (
+  SELECT u.*,
+         CASE WHEN r.cust_id IS NULL THEN 0 ELSE 1 END AS has_redeemed,
+         tier || '_' || CASE WHEN r.cust_id IS NULL THEN 'NON_REDEEMER' ELSE 'REDEEMER' END AS stratum
+  FROM universe u
+  LEFT JOIN (SELECT DISTINCT cust_id FROM redemptions
+             WHERE return_flag = false AND redemption_date < DATE '2023-01-01') r USING (cust_id)
+),
+targets AS (
+  SELECT stratum,
+         greatest(100, round(500000 * count(*) / sum(count(*)) OVER ())) AS target
+  FROM strata GROUP BY stratum
+)
+"""
+
+EXCLUSION_LIST_SQL = _POPULATION_CTES + """
+SELECT cust_id, reason, description, DATE '2026-04-01' AS run_date FROM exclusions
+"""
+
+ELIGIBLE_UNIVERSE_SQL = _POPULATION_CTES + """
+SELECT cust_id, tier, enroll_date FROM universe
+"""
+
+STRATIFIED_SAMPLE_SQL = _POPULATION_CTES + """
+SELECT cust_id, tier, enroll_date, has_redeemed, stratum, DATE '2026-04-01' AS run_date
+FROM (
+  SELECT s.*, t.target,
+         row_number() OVER (PARTITION BY s.stratum ORDER BY md5(s.cust_id || '_sample_v1'), s.cust_id) AS rk
+  FROM strata s JOIN targets t USING (stratum)
+)
+WHERE rk <= target
+"""
