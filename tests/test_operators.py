@@ -124,3 +124,22 @@ def test_latest_per_key_keeps_largest_and_breaks_ties(spark):
     df = spark.createDataFrame(rows, "k string, o int, v string")
     got = sorted(tuple(r) for r in latest_per_key(df, ["k"], ["o"]).collect())
     assert got == [("a", 3, "z"), ("b", 0, "r"), ("c", 2, "s")]
+
+
+def test_pairwise_correlations_match_pandas(spark):
+    from tierwise.operators.correlation import pairwise_correlations
+
+    rng = np.random.default_rng(1)
+    n = 400
+    a = rng.normal(size=n) * 1e6 + 5e7
+    b = a * 0.3 + rng.normal(size=n) * 1e5
+    c = rng.integers(0, 3, size=n).astype(float)
+    d = np.full(n, 4.0)  # constant: correlation undefined
+    pdf = pd.DataFrame({"a": a, "b": b, "c": c, "d": d})
+    pdf.loc[::7, "a"] = np.nan
+    pdf.loc[::5, "c"] = np.nan
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "a double, b double, c double, d double")
+    got = {(r["a"], r["b"]): r["r"] for r in pairwise_correlations(df, ["a", "b", "c", "d"]).collect()}
+    for x, y in [("a", "b"), ("a", "c"), ("b", "c")]:
+        assert math.isclose(got[(x, y)], pdf[[x, y]].dropna().corr().iloc[0, 1], rel_tol=1e-9)
+    assert got[("a", "d")] is None and got[("c", "d")] is None
