@@ -18,11 +18,12 @@ from collections.abc import Callable, Sequence
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwise.operators.ranking import rank_within
 from tierwise.plans import panel as panel_mod
 from tierwise.plans.context import Workspace, job
 
@@ -221,3 +222,117 @@ def revenue_model(ws: Workspace) -> DataFrame:
     s2 = m2.transform(s1).select(*KEY, "p_revenue", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("revenue_if_any"))
     return s2.withColumn("expected_revenue", F.col("p_revenue") * F.col("revenue_if_any"))
 
+
+
+# -- tuning, importance, monthly scoring ----------------------------------------------
+
+SEARCH_GRID = (
+    {"numTrees": 20, "maxDepth": 5},
+    {"numTrees": 40, "maxDepth": 8},
+    {"numTrees": 60, "maxDepth": 10},
+    {"numTrees": 40, "maxDepth": 12, "minInstancesPerNode": 5},
+)
+
+
+def _macro_f1(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Macro F1 of (y, pred) per group of `by`, from per-class counts."""
+    by = list(by)
+    rows = []
+    for k in range(3):
+        rows.append(
+            scored.groupBy(*by).agg(
+                F.count_if((F.col("y") == k) & (F.col("pred") == k)).alias("tp"),
+                F.count_if((F.col("y") != k) & (F.col("pred") == k)).alias("fp"),
+                F.count_if((F.col("y") == k) & (F.col("pred") != k)).alias("fn"),
+            )
+        )
+    out = None
+    for r in rows:
+        f1 = F.when(2 * F.col("tp") + F.col("fp") + F.col("fn") > 0,
+                    2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))).otherwise(0.0)
+        r = r.select(*by, f1.alias("f1"))
+        out = r if out is None else out.unionByName(r)
+    return out.groupBy(*by).agg(F.avg("f1").alias("macro_f1"))
+
+
+@job
+def hyperparameter_search(ws: Workspace) -> DataFrame:
+    """Forest settings fitted on the training cut-offs and compared by macro F1 on the validation cut-offs."""
+    valid = model_rows(ws).where(F.col("split") == "valid")
+    train = class_weight_col(ws, _train(ws).withColumn("label", F.col("y").cast("double")))
+    out = []
+    for i, setting in enumerate(SEARCH_GRID):
+        rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="w", seed=ws.params.seed,
+                                    **setting)
+        s = score_propensity(rf.fit(train), valid)
+        f1 = _macro_f1(s).first()["macro_f1"]
+        out.append((i, json.dumps(setting, sort_keys=True), float(f1) if f1 is not None else None))
+    df = ws.spark.createDataFrame(out, "setting_id int, setting string, macro_f1 double")
+    best = F.max("macro_f1").over(Window.partitionBy())
+    return df.withColumn("best", F.col("macro_f1") == best)
+
+
+@job
+def permutation_importance(ws: Workspace, repeats: int = 3) -> DataFrame:
+    """Drop in validation macro F1 when one feature is shuffled across rows, averaged over permutations.
+
+    All (feature, repeat) permutations are built in one job: the validation rows are
+    ranked by key and, per (feature, repeat), by an md5 draw; the row at key rank r
+    takes the feature value of the row at draw rank r."""
+    model = propensity_fit(ws)
+    feats = feature_names(ws)
+    valid = model_rows(ws).where(F.col("split") == "valid").select(*KEY, "y", vector_to_array("features").alias("x"))
+    base = _macro_f1(score_propensity(model, valid.select(*KEY, "y", _vec("x")))).first()["macro_f1"]
+    fr = ws.spark.createDataFrame([(i, f, r) for i, f in enumerate(feats) for r in range(repeats)],
+                                  "fi int, feature string, rep int")
+    cross = valid.crossJoin(F.broadcast(fr))
+    draw = F.md5(F.concat_ws("|", "cust_id", F.date_format("t0", "yyyy-MM-dd"), "feature", F.col("rep").cast("string")))
+    # one window partition per (feature, repeat): the validation rows, spread over tasks by group
+    g = Window.partitionBy("fi", "rep")
+    by_key = cross.withColumn("_r", F.row_number().over(g.orderBy("cust_id", "t0")))
+    by_draw = cross.select("fi", "rep", F.col("x")[F.col("fi")].alias("_v"), F.row_number().over(
+        g.orderBy(draw, F.col("cust_id"), F.col("t0"))).alias("_r"))
+    perm = by_key.join(by_draw.select("fi", "rep", "_r", "_v"), ["fi", "rep", "_r"])
+    swapped = F.transform("x", lambda v, i: F.when(i == F.col("fi"), F.col("_v")).otherwise(v))
+    perm = perm.select(*KEY, "y", "fi", "feature", "rep", _vec(swapped))
+    f1 = _macro_f1(score_propensity(model, perm), ["feature", "rep"])
+    imp = f1.groupBy("feature").agg((F.lit(base) - F.avg("macro_f1")).alias("importance"))
+    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
+    return imp.select("feature", "importance", F.row_number().over(w).alias("rank"))
+
+
+def _vec(arr) -> Column:
+    return array_to_vector(F.col(arr) if isinstance(arr, str) else arr).alias("features")
+
+
+@job
+def monthly_scoring(ws: Workspace, month=None) -> DataFrame:
+    """Score one cut-off's customers with the stored models: class probabilities, retailer, expected points
+    and revenue, ranked by expected value (p_any x expected revenue)."""
+    from tierwise.plans import segmentation
+
+    t0 = month or ws.params.last_t0
+    prop = propensity_model(ws).where(F.col("t0") == F.lit(t0))
+    ret = retailer_model(ws).where(F.col("t0") == F.lit(t0))
+    pts = redeemed_points_model(ws).where(F.col("t0") == F.lit(t0)).drop("p_any")
+    rev = revenue_model(ws).where(F.col("t0") == F.lit(t0))
+    seg = segmentation.kmeans_segments(ws).where(F.col("t0") == F.lit(t0)).select(*KEY, "cluster")
+    names = segmentation.archetype_naming(ws).select("cluster", "segment_name")
+    d = prop.join(ret, KEY).join(pts, KEY).join(rev, KEY).join(seg, KEY).join(F.broadcast(names), "cluster", "left")
+    d = d.withColumn("expected_value", F.col("p_any") * F.col("expected_revenue"))
+    ranked = rank_within(d.withColumn("_g", F.lit(1)), ["_g"], [F.col("expected_value").desc(), F.col("cust_id").asc()],
+                         rank_col="rank").drop("_g")
+    return ranked.select(
+        *KEY, "rank", "p0", "p1", "p2", "p_any", "pred", "retailer_1", "retailer_2", "confidence",
+        "points_if_redeem", "expected_points", "p_revenue", "expected_revenue", "expected_value", "cluster",
+        "segment_name", F.lit(ws.params.run_date).alias("scoring_date"),
+    )
+
+
+def write_scored(scored: DataFrame, table_path: str, csv_path: str) -> None:
+    """Append the month's scored list to the scored table (partitioned by scoring date, replacing a rerun
+    of the same date) and write a CSV copy for the marketing upload."""
+    scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scoring_date").parquet(
+        table_path
+    )
+    scored.orderBy("rank").coalesce(1).write.mode("overwrite").option("header", True).csv(csv_path)
