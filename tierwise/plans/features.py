@@ -525,3 +525,67 @@ def spend_quintiles(ws: Workspace) -> DataFrame:
         return out
 
     return ws.stage("spend_quintiles", build)
+
+
+# Reference SQL (DuckDB dialect, source tables as views) of rfm_features with default
+# parameters, written as a plain range join of purchases to cut-offs; tests compare the job with it.
+RFM_FEATURES_SQL_BODY = """,
+sample AS (
+  SELECT cust_id FROM (
+    SELECT s.cust_id, t.target,
+           row_number() OVER (PARTITION BY s.stratum ORDER BY md5(s.cust_id || '_sample_v1'), s.cust_id) AS rk
+    FROM strata s JOIN targets t USING (stratum)
+  ) WHERE rk <= target
+),
+t0s AS (
+  SELECT CAST(unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2025-03-01', INTERVAL 1 MONTH)) AS DATE) AS t0
+),
+grid AS (SELECT cust_id, t0 FROM sample, t0s),
+valid AS (
+  SELECT cust_id, tran_id, tran_date, tran_amt, coalesce(point_amt, 0) AS pts FROM purchases
+  WHERE tran_type = 'COMPRA' AND tran_amt > 0 AND tran_valid_flg = 1
+),
+w AS (
+  SELECT g.cust_id, g.t0, v.tran_date, v.tran_amt, v.pts
+  FROM grid g JOIN valid v
+    ON v.cust_id = g.cust_id
+   AND v.tran_date >= CAST(g.t0 - INTERVAL 12 MONTH AS DATE) AND v.tran_date < g.t0
+),
+agg AS (
+  SELECT cust_id, t0, max(tran_date) AS last_date, count(*) AS n, sum(tran_amt) AS mon, sum(pts) AS pts,
+         sum(CASE WHEN tran_date >= g_t0_30 THEN pts ELSE 0 END) AS earn_30,
+         sum(CASE WHEN tran_date >= g_t0_90 THEN pts ELSE 0 END) AS earn_90,
+         sum(CASE WHEN tran_date >= t0_3m THEN tran_amt ELSE 0 END) AS last3,
+         sum(CASE WHEN tran_date >= t0_6m AND tran_date < t0_3m THEN tran_amt ELSE 0 END) AS prev3,
+         stddev_samp(tran_amt) AS sd
+  FROM (
+    -- day offsets as integer day arithmetic: DuckDB treats INTERVAL 90 DAY and 3 MONTH as equal
+    SELECT *, t0 - 30 AS g_t0_30, t0 - 90 AS g_t0_90,
+           CAST(t0 - INTERVAL 3 MONTH AS DATE) AS t0_3m, CAST(t0 - INTERVAL 6 MONTH AS DATE) AS t0_6m
+    FROM w
+  )
+  GROUP BY cust_id, t0
+)
+SELECT g.cust_id, g.t0,
+       CAST(coalesce(g.t0 - a.last_date, 999) AS INTEGER) AS recency_days,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS frequency,
+       coalesce(a.n, 0) / 12.0 AS frequency_monthly,
+       coalesce(a.mon, 0.0) AS monetary,
+       coalesce(a.mon / a.n, 0.0) AS avg_ticket,
+       coalesce(a.mon, 0.0) / 12.0 AS monetary_monthly,
+       coalesce(a.pts, 0.0) AS points_earned,
+       coalesce(a.earn_30, 0.0) AS earn_30,
+       coalesce(a.earn_90, 0.0) AS earn_90,
+       coalesce(a.last3, 0.0) AS spend_last_3m,
+       coalesce(a.prev3, 0.0) AS spend_prev_3m,
+       CASE WHEN a.prev3 <> 0 THEN a.last3 / a.prev3 END AS spend_trend,
+       CASE WHEN a.n >= 2 THEN a.sd / (a.mon / a.n) END AS amount_cv
+FROM grid g LEFT JOIN agg a USING (cust_id, t0)
+"""
+
+
+def rfm_features_sql() -> str:
+    """The full reference query: the population CTEs, then the RFM body."""
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + RFM_FEATURES_SQL_BODY
