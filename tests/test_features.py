@@ -22,9 +22,11 @@ def _close(a, b):
     return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_rfm_features_match_sql(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     got = features.rfm_features(spark, folder).toPandas()
     want = run_sql(folder, features.rfm_features_sql())
     assert len(got) == len(want) and not got.duplicated(["cust_id", "t0"]).any()

@@ -9,12 +9,14 @@ import pytest
 from tierwise.plans import population
 from tests.oracle import as_rows, run_sql
 
-SCALES = ["sf0.001", "sf0.01"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_exclusion_list_matches_sql(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     got = population.exclusion_list(spark, folder).toPandas()
     want = run_sql(folder, population.EXCLUSION_LIST_SQL)
     assert got["cust_id"].is_unique
@@ -25,6 +27,8 @@ def test_exclusion_list_matches_sql(spark, data_dir, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_eligible_universe_matches_sql(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     cols = ["cust_id", "tier", "enroll_date"]
     got = population.eligible_universe(spark, folder).toPandas()
     want = run_sql(folder, population.ELIGIBLE_UNIVERSE_SQL)
@@ -35,6 +39,8 @@ def test_eligible_universe_matches_sql(spark, data_dir, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_stratified_sample_matches_sql(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     cols = ["cust_id", "tier", "enroll_date", "has_redeemed", "stratum", "run_date"]
     got = population.stratified_sample(spark, folder).toPandas()
     want = run_sql(folder, population.STRATIFIED_SAMPLE_SQL)
