@@ -23,7 +23,7 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and v != v):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and v != v):
         return None
     if isinstance(v, pd.Timestamp) and v == v.normalize():
         return v.date().isoformat()

@@ -46,3 +46,16 @@ def test_stratified_sample_matches_sql(spark, data_dir, scale):
     want = run_sql(folder, population.STRATIFIED_SAMPLE_SQL)
     assert got["cust_id"].is_unique
     assert as_rows(got, cols) == as_rows(want, cols)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_table_profile_matches_sql(spark, data_dir, scale):
+    from tierwise.plans import reports
+
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    cols = ["table_name", "column_name", "rows", "distinct_customers", "nulls", "zeros"]
+    got = reports.table_profile(spark, folder).toPandas()
+    want = run_sql(folder, reports.TABLE_PROFILE_SQL)
+    assert as_rows(got, cols) == as_rows(want, cols)

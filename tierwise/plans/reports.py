@@ -426,3 +426,29 @@ def retrain_decision(ws: Workspace, model_age_months: int | None = None, window:
         (F.size("_codes") > 0).alias("review"),
         F.array_join("_codes", ",").alias("reasons"),
     )
+
+
+def _table_profile_sql() -> str:
+    from tierwise.sources.schemas import SCHEMAS
+
+    parts = []
+    for name in SOURCE_TABLES:
+        for f in SCHEMAS[name].fields:
+            col = f'"{f.name}"'
+            if isinstance(f.dataType, _NUMERIC):
+                zeros = f"count(*) FILTER (WHERE {col} = 0)"
+            elif isinstance(f.dataType, T.StringType):
+                zeros = f"count(*) FILTER (WHERE {col} = '')"
+            else:
+                zeros = "CAST(NULL AS BIGINT)"
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                f"(SELECT count(DISTINCT cust_id) FROM {name}) AS distinct_customers, "
+                f"count(*) - count({col}) AS nulls, {zeros} AS zeros FROM {name}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB dialect, source tables as views) of table_profile: one
+# aggregate per declared column of the five source tables.
+TABLE_PROFILE_SQL = _table_profile_sql()
