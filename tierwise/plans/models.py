@@ -16,7 +16,7 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -30,6 +30,7 @@ from tierwise.plans.context import Workspace, job
 KEY = ["cust_id", "t0"]
 RETAILER_CLASSES = ("STOREA", "STOREB", "STOREC", "STORED")
 FOREST = {"numTrees": 40, "maxDepth": 8, "seed": 42, "subsamplingRate": 0.8}
+BOOSTED = {"maxIter": 30, "maxDepth": 5, "seed": 42}
 
 
 # -- shared inputs ---------------------------------------------------------------
@@ -117,28 +118,52 @@ def class_weight_col(ws: Workspace, rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(w), "y")
 
 
-def propensity_fit(ws: Workspace, settings: dict | None = None) -> Model:
-    settings = settings or FOREST
+def fit_one_vs_rest(train: DataFrame, settings: dict, classes: int = 3) -> list[Model]:
+    """One class-weighted boosted-tree model per class (label == k against the rest).
 
-    def fit():
-        train = class_weight_col(ws, _train(ws).withColumn("label", F.col("y").cast("double")))
-        rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="w", **settings)
-        return rf.fit(train), {"kind": "three-class redemption propensity", "settings": settings}
-
-    return fitted(ws, "propensity", fit)
+    ``GBTClassifier`` is binary, so the three-class propensity is three binary
+    models whose probabilities are renormalised to sum to one."""
+    out = []
+    for k in range(classes):
+        rows = train.withColumn("label_k", (F.col("y") == k).cast("double"))
+        gbt = GBTClassifier(featuresCol="features", labelCol="label_k", weightCol="w", **settings)
+        out.append(gbt.fit(rows))
+    return out
 
 
-def score_propensity(model: Model, rows: DataFrame) -> DataFrame:
-    s = model.transform(rows)
-    p0, p1, p2 = probabilities(s, 3)
-    out = s.select(*KEY, p0.alias("p0"), p1.alias("p1"), p2.alias("p2"), *[c for c in rows.columns if c not in KEY])
+def propensity_fit(ws: Workspace, settings: dict | None = None) -> list[Model]:
+    settings = settings or BOOSTED
+    train = class_weight_col(ws, _train(ws))
+    models = ws.__dict__.setdefault("_models", {})
+    if "propensity" not in models:
+        fitted_models = fit_one_vs_rest(train, settings)
+        for k, m in enumerate(fitted_models):
+            store_model(ws, f"propensity_class_{k}", m, {
+                "kind": "three-class redemption propensity, one-vs-rest boosted trees", "class": k,
+                "settings": settings, "params": {n: str(v) for n, v in ws.params.__dict__.items()},
+            })
+        models["propensity"] = fitted_models
+    return models["propensity"]
+
+
+def score_propensity(class_models: list[Model], rows: DataFrame) -> DataFrame:
+    """p0, p1, p2 (renormalised one-vs-rest probabilities), p_any and the predicted class."""
+    s = rows
+    for k, m in enumerate(class_models):
+        m = m.copy()
+        m.setProbabilityCol(f"_prob{k}").setRawPredictionCol(f"_raw{k}").setPredictionCol(f"_pred{k}")
+        s = m.transform(s)
+    raw = [vector_to_array(f"_prob{k}")[1] for k in range(len(class_models))]
+    total = sum(raw, F.lit(0.0))
+    probs = [F.when(total > 0, q / total).otherwise(F.lit(1.0 / len(raw))) for q in raw]
+    out = s.select(*KEY, *[q.alias(f"p{k}") for k, q in enumerate(probs)], *[c for c in rows.columns if c not in KEY])
     pred = F.when((F.col("p0") >= F.col("p1")) & (F.col("p0") >= F.col("p2")), 0).when(F.col("p1") >= F.col("p2"), 1).otherwise(2)
     return out.withColumn("p_any", 1 - F.col("p0")).withColumn("pred", pred.cast("int"))
 
 
 @job
 def propensity_model(ws: Workspace) -> DataFrame:
-    """Three-class redemption propensity (random forest, class-weighted) scored on every panel row."""
+    """Three-class redemption propensity (class-weighted one-vs-rest boosted trees) scored on every panel row."""
     s = score_propensity(propensity_fit(ws), model_rows(ws))
     return s.select(*KEY, "p0", "p1", "p2", "p_any", "pred")
 
@@ -227,10 +252,9 @@ def revenue_model(ws: Workspace) -> DataFrame:
 # -- tuning, importance, monthly scoring ----------------------------------------------
 
 SEARCH_GRID = (
-    {"numTrees": 20, "maxDepth": 5},
-    {"numTrees": 40, "maxDepth": 8},
-    {"numTrees": 60, "maxDepth": 10},
-    {"numTrees": 40, "maxDepth": 12, "minInstancesPerNode": 5},
+    {"maxIter": 20, "maxDepth": 3},
+    {"maxIter": 30, "maxDepth": 5},
+    {"maxIter": 40, "maxDepth": 6, "stepSize": 0.05},
 )
 
 
@@ -257,14 +281,13 @@ def _macro_f1(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 @job
 def hyperparameter_search(ws: Workspace) -> DataFrame:
-    """Forest settings fitted on the training cut-offs and compared by macro F1 on the validation cut-offs."""
+    """Boosted-tree settings of the propensity model fitted on the training cut-offs and compared by
+    macro F1 on the validation cut-offs."""
     valid = model_rows(ws).where(F.col("split") == "valid")
-    train = class_weight_col(ws, _train(ws).withColumn("label", F.col("y").cast("double")))
+    train = class_weight_col(ws, _train(ws))
     out = []
     for i, setting in enumerate(SEARCH_GRID):
-        rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="w", seed=ws.params.seed,
-                                    **setting)
-        s = score_propensity(rf.fit(train), valid)
+        s = score_propensity(fit_one_vs_rest(train, {**setting, "seed": ws.params.seed}), valid)
         f1 = _macro_f1(s).first()["macro_f1"]
         out.append((i, json.dumps(setting, sort_keys=True), float(f1) if f1 is not None else None))
     df = ws.spark.createDataFrame(out, "setting_id int, setting string, macro_f1 double")
