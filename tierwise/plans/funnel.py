@@ -167,3 +167,99 @@ def next_state_col(state):
     """Funnel successor of a state column."""
     m = F.create_map(*[x for k in STATES for x in (F.lit(k), F.lit(NEXT_STATE[k]))])
     return m[state]
+
+
+# Reference SQL (DuckDB dialect, source tables as views) of the funnel jobs with default
+# parameters, stated as plain range joins; tests compare the jobs with it.
+FUNNEL_SQL_BODY = """,
+sample AS (
+  SELECT cust_id, enroll_date FROM (
+    SELECT s.cust_id, s.enroll_date, t.target,
+           row_number() OVER (PARTITION BY s.stratum ORDER BY md5(s.cust_id || '_sample_v1'), s.cust_id) AS rk
+    FROM strata s JOIN targets t USING (stratum)
+  ) WHERE rk <= target
+),
+month_ends AS (
+  SELECT last_day(CAST(unnest(generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2026-03-01', INTERVAL 1 MONTH)) AS DATE))
+         AS month_end
+),
+grid AS (SELECT s.cust_id, m.month_end FROM sample s, month_ends m WHERE m.month_end >= s.enroll_date),
+valid AS (
+  SELECT cust_id, tran_date FROM purchases WHERE tran_type = 'COMPRA' AND tran_amt > 0 AND tran_valid_flg = 1
+),
+kept AS (SELECT cust_id, redemption_date FROM redemptions WHERE return_flag = false),
+snaps AS (
+  SELECT * FROM member_snapshot
+  QUALIFY row_number() OVER (
+    PARTITION BY cust_id, partition_date ORDER BY cust_stock_point_amt DESC, (cat_cust_name IS NOT NULL) DESC) = 1
+),
+p AS (
+  SELECT g.cust_id, g.month_end, count(v.tran_date) AS purchases, max(v.tran_date) AS last_purchase
+  FROM grid g LEFT JOIN valid v ON v.cust_id = g.cust_id AND v.tran_date <= g.month_end
+  GROUP BY g.cust_id, g.month_end
+),
+r AS (
+  SELECT g.cust_id, g.month_end, count(k.redemption_date) AS redemptions, max(k.redemption_date) AS last_redemption
+  FROM grid g LEFT JOIN kept k ON k.cust_id = g.cust_id AND k.redemption_date <= g.month_end
+  GROUP BY g.cust_id, g.month_end
+),
+snap AS (
+  SELECT g.cust_id, g.month_end, arg_max(s.cust_stock_point_amt, s.partition_date) AS stock,
+         arg_max(s.cat_cust_name, s.partition_date) AS cat
+  FROM grid g JOIN snaps s ON s.cust_id = g.cust_id AND s.partition_date BETWEEN g.month_end - 7 AND g.month_end
+  GROUP BY g.cust_id, g.month_end
+),
+states AS (
+  SELECT g.cust_id, g.month_end, CAST(date_trunc('month', g.month_end) AS DATE) AS month_start,
+         coalesce(upper(sn.cat), 'NORMAL') AS tier,
+         p.purchases, p.last_purchase, r.redemptions, r.last_redemption,
+         coalesce(sn.stock, 0) AS stock_points,
+         CAST(g.month_end - r.last_redemption AS INTEGER) AS days_since_redemption,
+         CASE WHEN coalesce(upper(sn.cat), 'NORMAL') IN ('PREMIUM', 'ELITE') THEN 730 ELSE 365 END AS lapse_days
+  FROM grid g JOIN p USING (cust_id, month_end) JOIN r USING (cust_id, month_end)
+  LEFT JOIN snap sn USING (cust_id, month_end)
+),
+funnel AS (
+  SELECT *,
+         CASE WHEN redemptions >= 1 AND days_since_redemption > lapse_days THEN 'LAPSED'
+              WHEN redemptions >= 2 THEN 'REPEAT'
+              WHEN redemptions = 1 THEN 'REDEEMED_ONCE'
+              WHEN purchases >= 1 AND stock_points >= 1000 THEN 'REDEEMABLE'
+              WHEN purchases >= 1 THEN 'ACTIVE'
+              ELSE 'ENROLLED' END AS state,
+         DATE '2026-04-01' AS run_date
+  FROM states
+)
+"""
+
+MONTHLY_FUNNEL_STATES_TAIL = """
+SELECT cust_id, month_end, month_start, tier, purchases, last_purchase, redemptions, last_redemption,
+       stock_points, days_since_redemption, lapse_days, state, run_date
+FROM funnel
+"""
+
+TRANSITION_MATRIX_TAIL = """,
+moves AS (
+  SELECT CASE WHEN a.tier IN ('PREMIUM', 'ELITE') THEN 'UPPER' ELSE 'BASE' END AS tier_group,
+         a.state AS from_state, b.state AS to_state
+  FROM funnel a JOIN funnel b
+    ON b.cust_id = a.cust_id AND b.month_end = last_day(CAST(a.month_end + INTERVAL 1 MONTH AS DATE))
+  WHERE a.month_end <= DATE '2025-03-31'
+),
+counts AS (SELECT tier_group, from_state, to_state, count(*) AS n FROM moves GROUP BY ALL)
+SELECT tier_group, from_state, to_state, n, sum(n) OVER (PARTITION BY tier_group, from_state) AS total,
+       round(n / sum(n) OVER (PARTITION BY tier_group, from_state), 4) AS prob, DATE '2026-04-01' AS run_date
+FROM counts
+"""
+
+
+def monthly_funnel_states_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + FUNNEL_SQL_BODY + MONTHLY_FUNNEL_STATES_TAIL
+
+
+def transition_matrix_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + FUNNEL_SQL_BODY.rstrip() + TRANSITION_MATRIX_TAIL
