@@ -37,3 +37,29 @@ def test_rfm_features_match_sql(spark, data_dir, scale):
     for c in RFM_COLS:
         bad = [(r["cust_id"], r["t0"], r[c], r[c + "_sql"]) for _, r in m.iterrows() if not _close(r[c], r[c + "_sql"])]
         assert not bad, (c, bad[:5])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["redemption_label", "cascade_targets"])
+def test_labels_match_sql(spark, data_dir, scale, name):
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    got = getattr(features, name)(spark, folder).toPandas()
+    want = run_sql(folder, getattr(features, f"{name}_sql")())
+    assert len(got) == len(want)
+    got["t0"] = got["t0"].astype(str)
+    want["t0"] = want["t0"].astype(str).str[:10]
+    m = got.merge(want, on=["cust_id", "t0"], suffixes=("", "_sql"))
+    assert len(m) == len(got)
+    for c in [c for c in got.columns if c not in ("cust_id", "t0")]:
+        bad = [(r["cust_id"], r["t0"], r[c], r[c + "_sql"]) for _, r in m.iterrows() if not _close_any(r[c], r[c + "_sql"])]
+        assert not bad, (c, bad[:5])
+
+
+def _close_any(a, b):
+    if isinstance(a, str) or isinstance(b, str):
+        return a == b
+    if isinstance(a, (bool,)) or isinstance(b, (bool,)):
+        return bool(a) == bool(b)
+    return _close(a, b)

@@ -589,3 +589,78 @@ def rfm_features_sql() -> str:
     from tierwise.plans.population import _POPULATION_CTES
 
     return _POPULATION_CTES.rstrip() + RFM_FEATURES_SQL_BODY
+
+
+# Reference SQL (DuckDB dialect) of the labels and cascade targets with default parameters.
+LABELS_SQL_BODY = """,
+sample AS (
+  SELECT cust_id FROM (
+    SELECT s.cust_id, t.target,
+           row_number() OVER (PARTITION BY s.stratum ORDER BY md5(s.cust_id || '_sample_v1'), s.cust_id) AS rk
+    FROM strata s JOIN targets t USING (stratum)
+  ) WHERE rk <= target
+),
+t0s AS (
+  SELECT CAST(unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2025-03-01', INTERVAL 1 MONTH)) AS DATE) AS t0
+),
+grid AS (SELECT cust_id, t0, CAST(t0 + INTERVAL 12 MONTH AS DATE) AS t12, CAST(t0 + INTERVAL 6 MONTH AS DATE) AS t6
+         FROM sample, t0s),
+valid AS (
+  SELECT cust_id, tran_id, tran_date, tran_amt FROM purchases
+  WHERE tran_type = 'COMPRA' AND tran_amt > 0 AND tran_valid_flg = 1
+),
+kept AS (SELECT cust_id, redemption_date, redemption_points_amt AS pts, channel_name FROM redemptions
+         WHERE return_flag = false),
+before AS (
+  SELECT g.cust_id, g.t0, count(k.redemption_date) > 0 AS redeemed_before
+  FROM grid g LEFT JOIN kept k ON k.cust_id = g.cust_id AND k.redemption_date < g.t0
+  GROUP BY g.cust_id, g.t0
+),
+post_red AS (
+  SELECT g.cust_id, g.t0, count(k.redemption_date) AS post_redemptions, coalesce(sum(k.pts), 0) AS post_points
+  FROM grid g LEFT JOIN kept k ON k.cust_id = g.cust_id AND k.redemption_date >= g.t0 AND k.redemption_date < g.t12
+  GROUP BY g.cust_id, g.t0
+),
+post_pur AS (
+  SELECT g.cust_id, g.t0, coalesce(sum(v.tran_amt), 0.0) AS post_revenue,
+         coalesce(sum(v.tran_amt) FILTER (WHERE v.tran_date < g.t6), 0.0) AS spend_6m,
+         count(DISTINCT v.tran_id) FILTER (WHERE v.tran_date < g.t6) AS purchases_6m
+  FROM grid g LEFT JOIN valid v ON v.cust_id = g.cust_id AND v.tran_date >= g.t0 AND v.tran_date < g.t12
+  GROUP BY g.cust_id, g.t0
+),
+per_channel AS (
+  SELECT g.cust_id, g.t0, k.channel_name, count(*) AS n, sum(k.pts) AS pts
+  FROM grid g JOIN kept k ON k.cust_id = g.cust_id AND k.redemption_date >= g.t0 AND k.redemption_date < g.t12
+  WHERE k.channel_name IS NOT NULL
+  GROUP BY ALL
+),
+best_channel AS (
+  SELECT cust_id, t0, channel_name AS target_retailer FROM per_channel
+  QUALIFY row_number() OVER (PARTITION BY cust_id, t0 ORDER BY n DESC, pts DESC, channel_name) = 1
+)
+"""
+
+REDEMPTION_LABEL_TAIL = """
+SELECT g.cust_id, g.t0, b.redeemed_before, r.post_redemptions, p.post_revenue,
+       CASE WHEN r.post_redemptions = 0 THEN 0 WHEN NOT b.redeemed_before THEN 1 ELSE 2 END AS y
+FROM grid g JOIN before b USING (cust_id, t0) JOIN post_red r USING (cust_id, t0) JOIN post_pur p USING (cust_id, t0)
+"""
+
+CASCADE_TARGETS_TAIL = """
+SELECT g.cust_id, g.t0, c.target_retailer, CAST(r.post_points AS BIGINT) AS post_points, p.spend_6m,
+       p.purchases_6m
+FROM grid g JOIN post_red r USING (cust_id, t0) JOIN post_pur p USING (cust_id, t0)
+LEFT JOIN best_channel c USING (cust_id, t0)
+"""
+
+
+def redemption_label_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + LABELS_SQL_BODY + REDEMPTION_LABEL_TAIL
+
+
+def cascade_targets_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + LABELS_SQL_BODY + CASCADE_TARGETS_TAIL
