@@ -664,3 +664,117 @@ def cascade_targets_sql() -> str:
     from tierwise.plans.population import _POPULATION_CTES
 
     return _POPULATION_CTES.rstrip() + LABELS_SQL_BODY + CASCADE_TARGETS_TAIL
+
+
+# Reference SQL (DuckDB dialect) of the points and channel features with default parameters.
+POINTS_CHANNEL_SQL_BODY = LABELS_SQL_BODY.rstrip() + """,
+snaps AS (
+  SELECT * FROM member_snapshot
+  QUALIFY row_number() OVER (
+    PARTITION BY cust_id, partition_date ORDER BY cust_stock_point_amt DESC, (cat_cust_name IS NOT NULL) DESC) = 1
+),
+profile AS (
+  SELECT g.cust_id, g.t0, s.cust_stock_point_amt AS stock, s.exp_point_current_month_amt AS exp_current,
+         s.exp_point_next_month_amt AS exp_next
+  FROM grid g JOIN snaps s
+    ON s.cust_id = g.cust_id AND s.partition_date >= CAST(g.t0 - INTERVAL 2 MONTH AS DATE) AND s.partition_date < g.t0
+  QUALIFY row_number() OVER (PARTITION BY g.cust_id, g.t0 ORDER BY s.partition_date DESC) = 1
+),
+hist AS (
+  SELECT g.cust_id, g.t0, count(k.redemption_date) AS redeem_count, coalesce(sum(k.pts), 0) AS redeem_points,
+         count(k.redemption_date) FILTER (WHERE k.redemption_date >= CAST(g.t0 - INTERVAL 12 MONTH AS DATE))
+           AS redeem_count_12m,
+         coalesce(sum(k.pts) FILTER (WHERE k.redemption_date >= CAST(g.t0 - INTERVAL 12 MONTH AS DATE)), 0)
+           AS redeem_points_12m
+  FROM grid g LEFT JOIN kept k ON k.cust_id = g.cust_id AND k.redemption_date < g.t0
+  GROUP BY g.cust_id, g.t0
+),
+w12 AS (
+  SELECT g.cust_id, g.t0, p.tran_id, p.tran_date, p.tran_amt, coalesce(p.point_amt, 0) AS pts, p.channel_name,
+         upper(p.payment_method_name) AS pay
+  FROM grid g JOIN purchases p
+    ON p.cust_id = g.cust_id AND p.tran_date >= CAST(g.t0 - INTERVAL 12 MONTH AS DATE) AND p.tran_date < g.t0
+  WHERE p.tran_type = 'COMPRA' AND p.tran_amt > 0 AND p.tran_valid_flg = 1
+),
+earn AS (
+  SELECT cust_id, t0, sum(pts) AS earned, sum(pts) FILTER (WHERE tran_date >= t0 - 30) AS earned_30
+  FROM w12 GROUP BY cust_id, t0
+),
+chan AS (
+  SELECT cust_id, t0,
+         coalesce(sum(tran_amt) FILTER (WHERE channel_name = 'STOREA'), 0.0) AS spend_storea,
+         coalesce(sum(tran_amt) FILTER (WHERE channel_name = 'STOREB'), 0.0) AS spend_storeb,
+         coalesce(sum(tran_amt) FILTER (WHERE channel_name = 'STOREC'), 0.0) AS spend_storec,
+         coalesce(sum(tran_amt) FILTER (WHERE channel_name = 'STORED'), 0.0) AS spend_stored,
+         coalesce(sum(tran_amt) FILTER (WHERE channel_name = 'STOREE'), 0.0) AS spend_storee,
+         count(DISTINCT tran_id) FILTER (WHERE channel_name = 'STOREA') AS freq_storea,
+         count(DISTINCT tran_id) FILTER (WHERE channel_name = 'STOREB') AS freq_storeb,
+         count(DISTINCT tran_id) FILTER (WHERE channel_name = 'STOREC') AS freq_storec,
+         count(DISTINCT tran_id) FILTER (WHERE channel_name = 'STORED') AS freq_stored,
+         count(DISTINCT tran_id) FILTER (WHERE channel_name = 'STOREE') AS freq_storee,
+         count(DISTINCT channel_name) AS store_count,
+         count(DISTINCT tran_id) AS n,
+         count(DISTINCT tran_id) FILTER (WHERE pay LIKE '%STORE_CARD%') AS n_card,
+         count(DISTINCT tran_id) FILTER (WHERE pay LIKE '%DEB%') AS n_debit
+  FROM w12 GROUP BY cust_id, t0
+)
+"""
+
+POINTS_FEATURES_TAIL = """
+SELECT g.cust_id, g.t0,
+       CAST(coalesce(pr.stock, 0) AS BIGINT) AS stock, CAST(coalesce(pr.exp_current, 0) AS BIGINT) AS exp_current,
+       CAST(coalesce(pr.exp_next, 0) AS BIGINT) AS exp_next,
+       h.redeem_count, CAST(h.redeem_points AS BIGINT) AS redeem_points, h.redeem_count_12m,
+       CAST(h.redeem_points_12m AS BIGINT) AS redeem_points_12m,
+       coalesce(e.earned, 0.0) AS earned,
+       CASE WHEN coalesce(e.earned, 0) = 0 THEN 0.0
+            ELSE least(greatest(h.redeem_points_12m / e.earned, 0.0), 1.0) END AS redeem_rate,
+       greatest(coalesce(e.earned, 0.0) - h.redeem_points_12m, 0.0) AS breakage,
+       coalesce(pr.stock, 0) >= 1000 AS above_1000,
+       CAST(greatest(1000 - coalesce(pr.stock, 0), 0) AS BIGINT) AS points_to_1000,
+       CASE WHEN coalesce(e.earned_30, 0) / 30.0 = 0 THEN 999.0
+            ELSE greatest(1000 - coalesce(pr.stock, 0), 0) / (e.earned_30 / 30.0) END AS days_to_1000,
+       CASE WHEN coalesce(pr.stock, 0) > 0 THEN coalesce(pr.exp_current, 0) / pr.stock END AS expiring_share
+FROM grid g JOIN hist h USING (cust_id, t0) LEFT JOIN profile pr USING (cust_id, t0) LEFT JOIN earn e USING (cust_id, t0)
+"""
+
+CHANNEL_FEATURES_TAIL = """,
+c AS (
+  SELECT g.cust_id, g.t0,
+         coalesce(spend_storea, 0.0) AS a, coalesce(spend_storeb, 0.0) AS b, coalesce(spend_storec, 0.0) AS c3,
+         coalesce(spend_stored, 0.0) AS d, coalesce(spend_storee, 0.0) AS e,
+         chan.*
+  FROM grid g LEFT JOIN chan USING (cust_id, t0)
+)
+SELECT cust_id, t0, a AS spend_storea, b AS spend_storeb, c3 AS spend_storec, d AS spend_stored, e AS spend_storee,
+       coalesce(freq_storea, 0) AS freq_storea, coalesce(freq_storeb, 0) AS freq_storeb,
+       coalesce(freq_storec, 0) AS freq_storec, coalesce(freq_stored, 0) AS freq_stored,
+       coalesce(freq_storee, 0) AS freq_storee, coalesce(store_count, 0) AS store_count,
+       CASE WHEN a + b + c3 + d + e = 0 THEN 'NONE'
+            WHEN c3 >= greatest(a, b, d, e) THEN 'STOREC'
+            WHEN a >= greatest(b, d, e) THEN 'STOREA'
+            WHEN b >= greatest(d, e) THEN 'STOREB'
+            WHEN d >= e THEN 'STORED'
+            ELSE 'STOREE' END AS dominant_store,
+       CASE WHEN a + b + c3 + d + e = 0 THEN 0.0 ELSE
+         - (CASE WHEN a > 0 THEN a / (a + b + c3 + d + e) * ln(a / (a + b + c3 + d + e)) ELSE 0 END
+          + CASE WHEN b > 0 THEN b / (a + b + c3 + d + e) * ln(b / (a + b + c3 + d + e)) ELSE 0 END
+          + CASE WHEN c3 > 0 THEN c3 / (a + b + c3 + d + e) * ln(c3 / (a + b + c3 + d + e)) ELSE 0 END
+          + CASE WHEN d > 0 THEN d / (a + b + c3 + d + e) * ln(d / (a + b + c3 + d + e)) ELSE 0 END
+          + CASE WHEN e > 0 THEN e / (a + b + c3 + d + e) * ln(e / (a + b + c3 + d + e)) ELSE 0 END) END AS entropy,
+       CASE WHEN n > 0 THEN n_card / n END AS pct_store_card,
+       CASE WHEN n > 0 THEN n_debit / n END AS pct_debit
+FROM c
+"""
+
+
+def points_features_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + POINTS_CHANNEL_SQL_BODY + POINTS_FEATURES_TAIL
+
+
+def channel_features_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + POINTS_CHANNEL_SQL_BODY.rstrip() + CHANNEL_FEATURES_TAIL
