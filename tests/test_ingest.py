@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import as_rows, run_sql
 from tierwise.plans import ingest
 from tierwise.sources.schemas import SCHEMAS
 from tierwise.streaming import start_ledger_stream
@@ -98,3 +100,15 @@ def test_snapshot_reload_replaces_month(spark):
     ingest.load_months(spark, reload, ingest.SNAPSHOTS, ledger, quarantine)
     got = {(r["cust_id"], r["partition_date"]): r["cust_stock_point_amt"] for r in spark.read.parquet(ledger).collect()}
     assert got == {("C2", D(2024, 1, 31)): 7, ("C1", D(2024, 2, 29)): 20}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["purchases", "redemptions", "member_snapshot"])
+def test_whole_table_ledgers_match_sql(spark, data_dir, scale, name):
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    got = getattr(ingest, f"ingest_{name}")(spark, folder).toPandas()
+    want = run_sql(folder, getattr(ingest, f"INGEST_{name.upper()}_SQL"))
+    assert len(got) == len(want)
+    assert as_rows(got, list(got.columns)) == as_rows(want, list(got.columns))

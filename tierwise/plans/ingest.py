@@ -173,3 +173,29 @@ def ingest_redemptions(ws: Workspace) -> DataFrame:
 def ingest_member_snapshot(ws: Workspace) -> DataFrame:
     """Snapshot table: checked month-end rows, one per (customer, month end), largest balance then known tier."""
     return ingest_table(ws.spark, ws.base, SNAPSHOTS)
+
+
+def _ledger_sql(spec: LedgerSpec) -> str:
+    """Reference SQL (DuckDB dialect) of a whole-table ledger load: checks, then one row per key,
+    remaining columns breaking ties in the order of the declared schema."""
+    names = SCHEMAS[spec.source].fieldNames()
+    checks = [f"{c} IS NOT NULL" for c in spec.required]
+    if spec.date_col:
+        checks.append(f"mes >= CAST(date_trunc('month', {spec.date_col}) AS DATE)")
+    if spec is SNAPSHOTS:
+        checks.append("partition_date = last_day(partition_date)")
+    order = [f"{o} DESC" for o in spec.order if o != "_tier_known"]
+    if "_tier_known" in spec.order:
+        order.append("(cat_cust_name IS NOT NULL) DESC")
+    order += [f"{c} DESC NULLS LAST" for c in names if c not in spec.keys]
+    return (
+        f"SELECT {', '.join(names)} FROM {spec.source}\n"
+        f"WHERE {' AND '.join(checks)}\n"
+        f"QUALIFY row_number() OVER (PARTITION BY {', '.join(spec.keys)} ORDER BY {', '.join(order)}) = 1"
+    )
+
+
+# Reference SQL of the three ledgers loaded from whole tables; tests compare the jobs with it.
+INGEST_PURCHASES_SQL = _ledger_sql(PURCHASES)
+INGEST_REDEMPTIONS_SQL = _ledger_sql(REDEMPTIONS)
+INGEST_MEMBER_SNAPSHOT_SQL = _ledger_sql(SNAPSHOTS)
