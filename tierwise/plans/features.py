@@ -778,3 +778,50 @@ def channel_features_sql() -> str:
     from tierwise.plans.population import _POPULATION_CTES
 
     return _POPULATION_CTES.rstrip() + POINTS_CHANNEL_SQL_BODY.rstrip() + CHANNEL_FEATURES_TAIL
+
+
+SPEND_QUINTILES_TAIL = """,
+vals AS (
+  SELECT g.cust_id, g.t0, coalesce(sum(w.tran_amt), 0.0) AS monetary, count(DISTINCT w.tran_id) AS frequency,
+         coalesce(sum(w.pts), 0.0) AS points_earned, coalesce(any_value(pr.stock), 0) AS stock
+  FROM grid g LEFT JOIN w12 w USING (cust_id, t0) LEFT JOIN profile pr USING (cust_id, t0)
+  GROUP BY g.cust_id, g.t0
+)
+SELECT cust_id, t0,
+       CAST(ntile(5) OVER (PARTITION BY t0 ORDER BY monetary, cust_id) AS INTEGER) AS q_monetary,
+       CAST(ntile(5) OVER (PARTITION BY t0 ORDER BY stock, cust_id) AS INTEGER) AS q_stock,
+       CAST(ntile(5) OVER (PARTITION BY t0 ORDER BY frequency, cust_id) AS INTEGER) AS q_frequency,
+       CAST(ntile(5) OVER (PARTITION BY t0 ORDER BY points_earned, cust_id) AS INTEGER) AS q_points
+FROM vals
+"""
+
+REDEMPTION_MIX_TAIL = """,
+mix AS (
+  SELECT g.cust_id, g.t0,
+         avg(CASE WHEN lower(r.price_type_desc) LIKE '%catalogo%' OR lower(r.award_family_type_name) LIKE '%catalogo%'
+                  THEN 1.0 ELSE 0.0 END) AS pct_catalogue,
+         avg(CASE WHEN lower(r.price_type_desc) LIKE '%giftcard%' OR lower(r.award_family_type_name) LIKE '%giftcard%'
+                  THEN 1.0 ELSE 0.0 END) AS pct_giftcard,
+         avg(CASE WHEN lower(r.tipo_pos) = 'digital' THEN 1.0 ELSE 0.0 END) AS pct_digital,
+         avg(r.redemption_points_amt) AS avg_points,
+         avg(CASE WHEN r.redemption_campaign_desc IS NOT NULL AND r.redemption_campaign_desc <> '' THEN 1.0 ELSE 0.0 END)
+           AS campaign_response
+  FROM grid g JOIN redemptions r
+    ON r.cust_id = g.cust_id AND r.return_flag = false AND r.redemption_date < g.t0
+  GROUP BY g.cust_id, g.t0
+)
+SELECT g.cust_id, g.t0, m.pct_catalogue, m.pct_giftcard, m.pct_digital, m.avg_points, m.campaign_response
+FROM grid g LEFT JOIN mix m USING (cust_id, t0)
+"""
+
+
+def spend_quintiles_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + POINTS_CHANNEL_SQL_BODY.rstrip() + SPEND_QUINTILES_TAIL
+
+
+def redemption_mix_features_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + LABELS_SQL_BODY.rstrip() + REDEMPTION_MIX_TAIL
