@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pandas as pd
 import pytest
 
 from tests.oracle import run_sql
@@ -14,11 +15,13 @@ RFM_COLS = ["recency_days", "frequency", "frequency_monthly", "monetary", "avg_t
             "points_earned", "earn_30", "earn_90", "spend_last_3m", "spend_prev_3m", "spend_trend", "amount_cv"]
 
 
+def _missing(v):
+    return v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v))
+
+
 def _close(a, b):
-    if a is None or (isinstance(a, float) and math.isnan(a)):
-        return b is None or (isinstance(b, float) and math.isnan(b))
-    if b is None or (isinstance(b, float) and math.isnan(b)):
-        return False
+    if _missing(a) or _missing(b):
+        return _missing(a) and _missing(b)
     return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
 
 
@@ -41,7 +44,7 @@ def test_rfm_features_match_sql(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["redemption_label", "cascade_targets", "points_features", "channel_features",
-                                  "spend_quintiles", "redemption_mix_features"])
+                                  "spend_quintiles", "redemption_mix_features", "profile_as_of_t0"])
 def test_labels_match_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
     if not os.path.isdir(folder):
@@ -59,6 +62,8 @@ def test_labels_match_sql(spark, data_dir, scale, name):
 
 
 def _close_any(a, b):
+    if _missing(a) or _missing(b):
+        return _missing(a) and _missing(b)
     if isinstance(a, str) or isinstance(b, str):
         return a == b
     if isinstance(a, (bool,)) or isinstance(b, (bool,)):

@@ -825,3 +825,45 @@ def redemption_mix_features_sql() -> str:
     from tierwise.plans.population import _POPULATION_CTES
 
     return _POPULATION_CTES.rstrip() + LABELS_SQL_BODY.rstrip() + REDEMPTION_MIX_TAIL
+
+
+PROFILE_TAIL = """,
+sample_rows AS (
+  SELECT cust_id, tier AS sample_tier, enroll_date FROM (
+    SELECT s.cust_id, s.tier, s.enroll_date, t.target,
+           row_number() OVER (PARTITION BY s.stratum ORDER BY md5(s.cust_id || '_sample_v1'), s.cust_id) AS rk
+    FROM strata s JOIN targets t USING (stratum)
+  ) WHERE rk <= target
+),
+prow AS (
+  SELECT g.cust_id, g.t0, s.cat_cust_name, s.cust_gender_desc, s.cust_age_num, s.city_name,
+         s.contact_email_flg, s.contact_phone_flg, s.contact_push_flg, s.cust_active_store_card_flg,
+         s.cust_active_deb_flg, s.cust_active_omp_flg
+  FROM grid g JOIN snaps s
+    ON s.cust_id = g.cust_id AND s.partition_date >= CAST(g.t0 - INTERVAL 2 MONTH AS DATE) AND s.partition_date < g.t0
+  QUALIFY row_number() OVER (PARTITION BY g.cust_id, g.t0 ORDER BY s.partition_date DESC) = 1
+),
+act AS (
+  SELECT g.cust_id, g.t0 FROM grid g JOIN valid v
+    ON v.cust_id = g.cust_id AND v.tran_date >= g.t0 - 365 AND v.tran_date < g.t0
+  UNION
+  SELECT g.cust_id, g.t0 FROM grid g JOIN kept k
+    ON k.cust_id = g.cust_id AND k.redemption_date >= g.t0 - 365 AND k.redemption_date < g.t0
+)
+SELECT g.cust_id, g.t0, coalesce(p.cat_cust_name, sr.sample_tier) AS tier, p.cust_gender_desc AS gender,
+       p.cust_age_num AS age, p.city_name AS city,
+       CAST((year(g.t0) * 12 + month(g.t0)) - (year(sr.enroll_date) * 12 + month(sr.enroll_date)) AS INTEGER)
+         AS tenure_months,
+       coalesce(p.contact_email_flg, false) AS contact_email, coalesce(p.contact_phone_flg, false) AS contact_phone,
+       coalesce(p.contact_push_flg, false) AS contact_push, coalesce(p.cust_active_store_card_flg, false) AS store_card,
+       coalesce(p.cust_active_deb_flg, false) AS debit_card, coalesce(p.cust_active_omp_flg, false) AS other_card,
+       a.cust_id IS NOT NULL AS active,
+       CAST(month(g.t0) AS INTEGER) AS month, month(g.t0) = 11 AS is_november, month(g.t0) IN (12, 1) AS is_dec_jan
+FROM grid g JOIN sample_rows sr USING (cust_id) LEFT JOIN prow p USING (cust_id, t0) LEFT JOIN act a USING (cust_id, t0)
+"""
+
+
+def profile_as_of_t0_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + POINTS_CHANNEL_SQL_BODY.rstrip() + PROFILE_TAIL
