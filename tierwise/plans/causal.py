@@ -316,3 +316,61 @@ def within_quintile_matched_lift(ws: Workspace) -> DataFrame:
         "quintile", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"), "att", lift.alias("lift_pct"),
         "existing_lift_pct", (lift - F.col("existing_lift_pct")).alias("difference_pp"),
     )
+
+
+# Reference SQL (DuckDB dialect) of the naive lift and the caliper-matched ATT with default
+# parameters; the matching is stated as a brute-force scan of every treated x control pair.
+_ANALYSIS_TAIL = """,
+ana AS (
+  SELECT g.cust_id, r.post_redemptions > 0 AS treated, p.spend_6m AS outcome,
+         CAST('0x' || substr(md5(g.cust_id || '|e'), 1, 8) AS BIGINT) / 4294967296.0 AS e
+  FROM grid g JOIN post_red r USING (cust_id, t0) JOIN post_pur p USING (cust_id, t0)
+  WHERE g.t0 = DATE '2024-03-01'
+)"""
+
+NAIVE_LIFT_TAIL = _ANALYSIS_TAIL + """
+SELECT count(*) FILTER (WHERE treated) AS n_treated, count(*) FILTER (WHERE NOT treated) AS n_control,
+       avg(outcome) FILTER (WHERE treated) AS mean_treated, avg(outcome) FILTER (WHERE NOT treated) AS mean_control,
+       avg(outcome) FILTER (WHERE treated) - avg(outcome) FILTER (WHERE NOT treated) AS diff,
+       CASE WHEN avg(outcome) FILTER (WHERE NOT treated) <> 0
+            THEN 100.0 * (avg(outcome) FILTER (WHERE treated) - avg(outcome) FILTER (WHERE NOT treated))
+                 / avg(outcome) FILTER (WHERE NOT treated) END AS lift_pct
+FROM ana
+"""
+
+MATCHED_ATT_TAIL = _ANALYSIS_TAIL + """,
+support AS (
+  SELECT greatest(min(e) FILTER (WHERE treated), min(e) FILTER (WHERE NOT treated)) AS lo,
+         least(max(e) FILTER (WHERE treated), max(e) FILTER (WHERE NOT treated)) AS hi
+  FROM ana
+),
+inside AS (SELECT ana.* FROM ana, support WHERE e BETWEEN lo AND hi),
+pairs AS (
+  SELECT t.cust_id, t.outcome AS y1, c.outcome AS y0, abs(t.e - c.e) AS dist
+  FROM inside t JOIN inside c ON t.treated AND NOT c.treated
+  QUALIFY row_number() OVER (PARTITION BY t.cust_id ORDER BY abs(t.e - c.e), c.cust_id) = 1
+),
+matched AS (SELECT y1 - y0 AS diff, y0 FROM pairs WHERE dist <= 0.05),
+s AS (SELECT count(*) AS n, avg(diff) AS att, avg(y0) AS mc, stddev_samp(diff) AS sd FROM matched)
+SELECT (SELECT count(*) FROM ana WHERE treated) AS n_treated, n AS n_matched,
+       CASE WHEN n >= 2 THEN att END AS att,
+       CASE WHEN n >= 2 THEN mc END AS mean_control,
+       CASE WHEN n >= 2 AND mc <> 0 THEN 100.0 * att / mc END AS lift_pct,
+       CASE WHEN n >= 2 AND sd <> 0 THEN att / sd END AS cohens_d,
+       CASE WHEN n >= 2 AND sd <> 0 THEN att / (sd / sqrt(n)) END AS t_stat
+FROM s
+"""
+
+
+def naive_redeemer_lift_sql() -> str:
+    from tierwise.plans.features import LABELS_SQL_BODY
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + LABELS_SQL_BODY.rstrip() + NAIVE_LIFT_TAIL
+
+
+def matched_att_sql() -> str:
+    from tierwise.plans.features import LABELS_SQL_BODY
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + LABELS_SQL_BODY.rstrip() + MATCHED_ATT_TAIL
