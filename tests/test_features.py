@@ -44,7 +44,7 @@ def test_rfm_features_match_sql(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["redemption_label", "cascade_targets", "points_features", "channel_features",
-                                  "spend_quintiles", "redemption_mix_features", "profile_as_of_t0"])
+                                  "spend_quintiles", "redemption_mix_features", "profile_as_of_t0", "burstiness"])
 def test_labels_match_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
     if not os.path.isdir(folder):

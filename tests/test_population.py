@@ -59,3 +59,17 @@ def test_table_profile_matches_sql(spark, data_dir, scale):
     got = reports.table_profile(spark, folder).toPandas()
     want = run_sql(folder, reports.TABLE_PROFILE_SQL)
     assert as_rows(got, cols) == as_rows(want, cols)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_class_weights_match_sql(spark, data_dir, scale):
+    from tierwise.plans import reports
+
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    got = {r["y"]: (r["n_c"], r["weight"]) for r in reports.class_weights(spark, folder).collect()}
+    want = run_sql(folder, reports.class_weights_sql())
+    assert len(got) == len(want)
+    for r in want.itertuples(index=False):
+        assert got[r.y][0] == r.n_c and abs(got[r.y][1] - r.weight) < 1e-12

@@ -867,3 +867,29 @@ def profile_as_of_t0_sql() -> str:
     from tierwise.plans.population import _POPULATION_CTES
 
     return _POPULATION_CTES.rstrip() + POINTS_CHANNEL_SQL_BODY.rstrip() + PROFILE_TAIL
+
+
+BURSTINESS_TAIL = """,
+dates AS (SELECT DISTINCT cust_id, tran_date FROM valid),
+gaps AS (
+  SELECT g.cust_id, g.t0,
+         d.tran_date - lag(d.tran_date) OVER (PARTITION BY g.cust_id, g.t0 ORDER BY d.tran_date) AS gap
+  FROM grid g JOIN dates d ON d.cust_id = g.cust_id AND d.tran_date < g.t0
+),
+bst AS (SELECT cust_id, t0, count(gap) AS n_gaps, stddev_pop(gap) AS sd, avg(gap) AS mg FROM gaps GROUP BY ALL),
+acc AS (
+  SELECT cust_id, t0, sum(pts) FILTER (WHERE tran_date >= t0 - 30) AS e30,
+         sum(pts) FILTER (WHERE tran_date >= t0 - 90) AS e90
+  FROM w12 GROUP BY ALL
+)
+SELECT g.cust_id, g.t0, CAST(coalesce(b.n_gaps, 0) AS INTEGER) AS n_gaps,
+       CASE WHEN b.n_gaps >= 2 AND b.mg <> 0 THEN b.sd / b.mg END AS burstiness,
+       CASE WHEN a.e90 <> 0 THEN coalesce(a.e30, 0) / a.e90 END AS earn_accel
+FROM grid g LEFT JOIN bst b USING (cust_id, t0) LEFT JOIN acc a USING (cust_id, t0)
+"""
+
+
+def burstiness_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + POINTS_CHANNEL_SQL_BODY.rstrip() + BURSTINESS_TAIL

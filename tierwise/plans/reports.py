@@ -452,3 +452,22 @@ def _table_profile_sql() -> str:
 # Reference SQL (DuckDB dialect, source tables as views) of table_profile: one
 # aggregate per declared column of the five source tables.
 TABLE_PROFILE_SQL = _table_profile_sql()
+
+
+CLASS_WEIGHTS_TAIL = """,
+lab AS (
+  SELECT CASE WHEN r.post_redemptions = 0 THEN 0 WHEN NOT b.redeemed_before THEN 1 ELSE 2 END AS y
+  FROM grid g JOIN before b USING (cust_id, t0) JOIN post_red r USING (cust_id, t0)
+  WHERE g.t0 < DATE '2024-10-01'
+),
+c AS (SELECT y, count(*) AS n_c FROM lab GROUP BY y)
+SELECT CAST(y AS INTEGER) AS y, n_c, (SELECT sum(n_c) FROM c) / ((SELECT count(*) FROM c) * n_c) AS weight FROM c
+"""
+
+
+def class_weights_sql() -> str:
+    """Reference SQL (DuckDB dialect) of class_weights with default parameters."""
+    from tierwise.plans.features import LABELS_SQL_BODY
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + LABELS_SQL_BODY.rstrip() + CLASS_WEIGHTS_TAIL
