@@ -26,3 +26,17 @@ def test_lift_matches_sql(spark, data_dir, scale, name):
             assert (a is None or math.isnan(a)) and (b is None or b != b), (c, a, b)
         else:
             assert math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9), (c, a, b)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_priority_thresholds_match_sql(spark, data_dir, scale):
+    from tierwise.plans import decisions
+
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    got = decisions.priority_thresholds(spark, folder).first()
+    want = run_sql(folder, decisions.priority_thresholds_sql()).iloc[0]
+    assert got["n_positive"] == want["n_positive"]
+    assert math.isclose(got["q60"], want["q60"], rel_tol=1e-12)
+    assert math.isclose(got["q80"], want["q80"], rel_tol=1e-12)

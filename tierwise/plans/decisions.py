@@ -242,3 +242,21 @@ def campaign_budget_plan(ws: Workspace, segments: Sequence[str] | None = None, b
         (conv * value).alias("revenue"),
         F.when(spend > 0, (conv * value - spend) / spend).alias("roi"),
     )
+
+
+PRIORITY_THRESHOLDS_TAIL = """,
+u AS (
+  SELECT 2.0 * CAST('0x' || substr(md5(cust_id || '|' || strftime(t0, '%Y-%m-%d') || '|u'), 1, 8) AS BIGINT)
+         / 4294967296.0 - 0.5 AS u
+  FROM grid WHERE t0 < DATE '2024-10-01'
+)
+SELECT count(*) AS n_positive, quantile_cont(u, 0.6) AS q60, quantile_cont(u, 0.8) AS q80 FROM u WHERE u > 0
+"""
+
+
+def priority_thresholds_sql() -> str:
+    """Reference SQL (DuckDB dialect) of priority_thresholds with default parameters."""
+    from tierwise.plans.features import LABELS_SQL_BODY
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + LABELS_SQL_BODY.rstrip() + PRIORITY_THRESHOLDS_TAIL
