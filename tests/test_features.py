@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.oracle import run_sql
-from tierwise.plans import features
+from tierwise.plans import features, funnel
 
 RFM_COLS = ["recency_days", "frequency", "frequency_monthly", "monetary", "avg_ticket", "monetary_monthly",
             "points_earned", "earn_30", "earn_90", "spend_last_3m", "spend_prev_3m", "spend_trend", "amount_cv"]
@@ -44,13 +44,15 @@ def test_rfm_features_match_sql(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["redemption_label", "cascade_targets", "points_features", "channel_features",
-                                  "spend_quintiles", "redemption_mix_features", "profile_as_of_t0", "burstiness"])
+                                  "spend_quintiles", "redemption_mix_features", "profile_as_of_t0", "burstiness",
+                                  "funnel_history_features"])
 def test_labels_match_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")
     got = getattr(features, name)(spark, folder).toPandas()
-    want = run_sql(folder, getattr(features, f"{name}_sql")())
+    sql_owner = funnel if name == "funnel_history_features" else features
+    want = run_sql(folder, getattr(sql_owner, f"{name}_sql")())
     assert len(got) == len(want)
     got["t0"] = got["t0"].astype(str)
     want["t0"] = want["t0"].astype(str).str[:10]

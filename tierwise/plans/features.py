@@ -296,7 +296,9 @@ def funnel_history_features(ws: Workspace) -> DataFrame:
             "_prev_mi", F.lag("_mi").over(w)
         )
         adjacent = F.col("_prev_mi") == F.col("_mi") - 1
-        st = st.withColumn("_new_run", ~(adjacent & (F.col("_prev_state") == F.col("state")))).withColumn(
+        # a customer's first month has no predecessor: it starts a run
+        same_run = F.coalesce(adjacent & (F.col("_prev_state") == F.col("state")), F.lit(False))
+        st = st.withColumn("_new_run", ~same_run).withColumn(
             "_change", F.when(adjacent & (F.col("_prev_state") != F.col("state")), 1).otherwise(0)
         )
         st = st.withColumn(

@@ -263,3 +263,71 @@ def transition_matrix_sql() -> str:
     from tierwise.plans.population import _POPULATION_CTES
 
     return _POPULATION_CTES.rstrip() + FUNNEL_SQL_BODY.rstrip() + TRANSITION_MATRIX_TAIL
+
+
+FUNNEL_HISTORY_TAIL = """,
+moves AS (
+  SELECT CASE WHEN a.tier IN ('PREMIUM', 'ELITE') THEN 'UPPER' ELSE 'BASE' END AS tier_group,
+         a.state AS from_state, b.state AS to_state
+  FROM funnel a JOIN funnel b
+    ON b.cust_id = a.cust_id AND b.month_end = last_day(CAST(a.month_end + INTERVAL 1 MONTH AS DATE))
+  WHERE a.month_end <= DATE '2025-03-31'
+),
+counts AS (SELECT tier_group, from_state, to_state, count(*) AS n FROM moves GROUP BY ALL),
+probs AS (
+  SELECT tier_group, from_state, to_state, round(n / sum(n) OVER (PARTITION BY tier_group, from_state), 4) AS prob
+  FROM counts
+),
+t0s AS (
+  SELECT CAST(unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2025-03-01', INTERVAL 1 MONTH)) AS DATE) AS t0
+),
+tgrid AS (SELECT s.cust_id, t.t0 FROM sample s, t0s t),
+lagged AS (
+  SELECT *, lag(state) OVER w AS prev_state, lag(month_end) OVER w AS prev_me
+  FROM funnel WINDOW w AS (PARTITION BY cust_id ORDER BY month_end)
+),
+isl AS (
+  SELECT *, sum(CASE WHEN prev_state IS DISTINCT FROM state
+                          OR prev_me IS DISTINCT FROM last_day(CAST(month_end - INTERVAL 1 MONTH AS DATE))
+                     THEN 1 ELSE 0 END) OVER (PARTITION BY cust_id ORDER BY month_end) AS rid
+  FROM lagged
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY cust_id, rid ORDER BY month_end) AS run_len,
+         prev_me = last_day(CAST(month_end - INTERVAL 1 MONTH AS DATE)) AND prev_state <> state AS changed
+  FROM isl
+),
+cur AS (
+  SELECT tg.cust_id, tg.t0, r.state, r.tier, r.run_len
+  FROM tgrid tg JOIN runs r ON r.cust_id = tg.cust_id AND r.month_end < tg.t0
+  QUALIFY row_number() OVER (PARTITION BY tg.cust_id, tg.t0 ORDER BY r.month_end DESC) = 1
+),
+chg AS (
+  SELECT tg.cust_id, tg.t0, count(*) FILTER (WHERE r.changed) AS transitions
+  FROM tgrid tg JOIN runs r
+    ON r.cust_id = tg.cust_id AND r.month_end < tg.t0
+   AND r.month_end >= last_day(CAST(tg.t0 - INTERVAL 12 MONTH AS DATE))
+  GROUP BY ALL
+),
+feat AS (
+  SELECT tg.cust_id, tg.t0, coalesce(c.state, 'ENROLLED') AS state, coalesce(c.run_len, 0) AS run_months,
+         coalesce(h.transitions, 0) AS transitions_13m,
+         CASE WHEN c.tier IN ('PREMIUM', 'ELITE') THEN 'UPPER' ELSE 'BASE' END AS tier_group
+  FROM tgrid tg LEFT JOIN cur c USING (cust_id, t0) LEFT JOIN chg h USING (cust_id, t0)
+)
+SELECT f.cust_id, f.t0, f.state, CAST(f.run_months AS INTEGER) AS run_months,
+       CAST(30 * f.run_months AS INTEGER) AS days_in_state, CAST(f.transitions_13m AS INTEGER) AS transitions_13m,
+       f.transitions_13m / 13.0 AS velocity, coalesce(pn.prob, 0.0) AS p_next, coalesce(pl.prob, 0.0) AS p_lapse
+FROM feat f
+LEFT JOIN probs pn ON pn.tier_group = f.tier_group AND pn.from_state = f.state
+  AND pn.to_state = CASE f.state WHEN 'ENROLLED' THEN 'ACTIVE' WHEN 'ACTIVE' THEN 'REDEEMABLE'
+                                 WHEN 'REDEEMABLE' THEN 'REDEEMED_ONCE' WHEN 'REDEEMED_ONCE' THEN 'REPEAT'
+                                 WHEN 'REPEAT' THEN 'REPEAT' WHEN 'LAPSED' THEN 'REDEEMED_ONCE' END
+LEFT JOIN probs pl ON pl.tier_group = f.tier_group AND pl.from_state = f.state AND pl.to_state = 'LAPSED'
+"""
+
+
+def funnel_history_features_sql() -> str:
+    from tierwise.plans.population import _POPULATION_CTES
+
+    return _POPULATION_CTES.rstrip() + FUNNEL_SQL_BODY.rstrip() + FUNNEL_HISTORY_TAIL
