@@ -26,6 +26,8 @@ INVERSE = U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Limits of a block: n-grams and documents.
 BLOCK_GRAMS, BLOCK_SETS = 1 << 20, 1500
 COLUMNS = 4096
+#: Bits that tell which documents are in a group; a prime, so that any step between ids spreads.
+MARKS = 16_777_213
 GROWTH = 1.5
 SKETCH = "doc_id long, n_shingles long, low long, high long, keys array<long>"
 
@@ -160,6 +162,19 @@ def linked_parts(ids: np.ndarray, sets: list[np.ndarray], per_cent: int) -> np.n
     return ids[root]
 
 
+def marks(ids: DataFrame) -> np.ndarray:
+    """A bit for each id, at its remainder by MARKS: of a fixed size, to pass over most other rows unread.
+
+    Ids that share a bit with one of them are sorted out by a join later.
+    """
+    slots = ids.select(F.pmod("id", F.lit(MARKS)).cast("int").alias("slot"))
+    words = slots.groupBy(F.expr("slot div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, slot % 32))").alias("bits"))
+    found = np.zeros(MARKS // 32 + 1, np.int64)
+    for row in words.collect():
+        found[row.word] = row.bits
+    return found
+
+
 def similar_documents(documents: DataFrame, width: int, per_cent: int) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of `documents` (doc_id, text).
 
@@ -173,7 +188,9 @@ def similar_documents(documents: DataFrame, width: int, per_cent: int) -> DataFr
     sets = sets.agg(F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys"))
     keyed = sets.select("id", "n_shingles", F.explode("keys").alias("key"))
     groups = keyed.groupBy("key").agg(F.min("id").alias("root"), F.max("id").alias("last")).where("root < last")
-    members = stage(keyed.join(groups, "key").select("root", "id", "n_shingles").distinct(), "members")
+    # Both sides grow with the documents, and a merge join's hot keys can be split.
+    members = keyed.join(groups.hint("shuffle_merge"), "key").select("root", "id", "n_shingles").distinct()
+    members = stage(members, "members")
     blocks = members.groupBy("root").agg(
         F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_GRAMS, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks")
     )
@@ -182,21 +199,21 @@ def similar_documents(documents: DataFrame, width: int, per_cent: int) -> DataFr
     places = meets.groupBy("id").agg(
         F.collect_list(F.struct("root", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))).alias("places")
     )
-    texts = documents.select("doc_id", "text").join(places, F.col("doc_id") == F.col("id")).select("id", "text", "places")
+    grouped = documents.sparkSession.sparkContext.broadcast(marks(members.select("id")))
 
     def hashed(batches):
         for batch in batches:
-            batch["doc_id"] = np.arange(len(batch))
-            for some, at in portions(batch):
-                grams = [s.tobytes() for s in shingle_sets(some, width)]
-                yield pd.DataFrame({"id": batch["id"].iloc[at], "places": batch["places"].iloc[at], "grams": grams})
+            slot = batch["doc_id"].fillna(0).to_numpy(np.int64) % MARKS
+            batch = batch[(grouped.value[slot >> 5] >> (slot & 31) & 1 > 0) & batch["doc_id"].notna().to_numpy()]
+            for some, ids in portions(batch):
+                yield pd.DataFrame({"doc_id": ids, "grams": [s.tobytes() for s in shingle_sets(some, width)]})
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["id"].to_numpy()
         return pd.DataFrame({"a": ids, "b": linked_parts(ids, [np.frombuffer(g, U) for g in group["grams"]], per_cent)})
 
-    placed = texts.mapInPandas(hashed, "id long, places array<struct<root:long,a:int,b:int>>, grams binary")
-    placed = placed.select("id", "grams", F.inline("places"))
+    grams = documents.select("doc_id", "text").mapInPandas(hashed, "doc_id long, grams binary")
+    placed = grams.join(places, F.col("doc_id") == F.col("id")).select("id", "grams", F.inline("places"))
     edges = stage(placed.groupBy("root", "a", "b").applyInPandas(link, "a long, b long").where("a != b").distinct(), "links")
     linked = connected_components(edges)
     known = sets.select(*identity, "id").join(linked, F.col("id") == F.col("node"), "left")
