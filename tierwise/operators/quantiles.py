@@ -1,14 +1,10 @@
 """Exact, linearly interpolated quantiles without gathering a large group in one task.
 
 ``percentile`` keeps every distinct value of a group in one aggregation buffer.
-For a large group an approximate sketch (``percentile_approx``, rank error at
-most n/accuracy) first brackets each wanted rank; one pass then counts the rows
-below the bracket and the distinct values inside it, and the exact order
-statistics are read from that small remainder. The bracket is widened by
-4/accuracy on each side, which provably holds both neighbouring ranks once a
-group has at least ``EXACT_LIMIT`` rows; smaller groups, whose buffer is small
-by definition, use the exact ``percentile`` aggregate directly.
-Interpolation follows the usual rule:
+Here each distinct value is counted first, so a value that fills a third of the
+rows is one row from then on; running totals of the counts, spread over range
+partitions, then tell which values hold the wanted ranks. Interpolation follows
+the usual rule:
 pos = p (n - 1), value = v[floor(pos)] + frac(pos) (v[floor(pos)+1] - v[floor(pos)]).
 """
 
@@ -16,70 +12,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 100_000
-_MARGIN = 4.0 / ACCURACY
-# (margin - sketch error) * n >= 2 ranks holds from here on
-EXACT_LIMIT = ACCURACY
+from tierwise.operators.ranking import running_total
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Per group of `by`, one row per p in `probs`: columns (*by, p, <value>), the interpolated quantile.
 
-    Nulls in `value` are ignored; groups without values give no row. `by` should have
-    few distinct values: the bracket table (groups x probs) is broadcast.
+    Nulls in `value` are ignored; groups without values give no row.
     """
     by = list(by)
-    probs = [float(p) for p in probs]
-    v = F.col(value).cast("double")
-    base = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
-    lo_p = [max(p - _MARGIN, 0.0) for p in probs]
-    hi_p = [min(p + _MARGIN, 1.0) for p in probs]
-    stats = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lo_p + hi_p, ACCURACY).alias("_q"),
-    )
-    k = len(probs)
-    rows = [
-        F.struct(
-            F.lit(p).alias("p"),
-            (F.col("_min") if lo_p[i] <= 0 else F.col("_q")[i]).alias("lo"),
-            (F.col("_max") if hi_p[i] >= 1 else F.col("_q")[k + i]).alias("hi"),
-        )
-        for i, p in enumerate(probs)
-    ]
-    brackets = stats.where(F.col("_n") >= EXACT_LIMIT).select(*by, "_n", F.explode(F.array(*rows)).alias("b")).select(
-        *by, "_n", "b.p", "b.lo", "b.hi"
-    )
-    small = stats.where(F.col("_n") < EXACT_LIMIT).select(*by)
-    small_rows = base.join(F.broadcast(small), by, "inner") if by else base.crossJoin(F.broadcast(small))
-    exact = small_rows.groupBy(*by).agg(F.percentile("_v", probs).alias("_pv")).select(
-        *by, F.posexplode("_pv").alias("_i", value)
-    ).select(*by, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("p"), value)
-    joined = base.join(F.broadcast(brackets), by, "inner") if by else base.crossJoin(F.broadcast(brackets))
-    cells = (
-        joined.where(F.col("_v") <= F.col("hi"))
-        .groupBy(*by, "p", "_n", F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_cv"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*by, "p").orderBy(F.col("_cv").asc_nulls_first())
-    cells = cells.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pos = F.col("p") * (F.col("_n") - 1)
-    k_lo = F.floor(pos)
-    k_hi = F.least(k_lo + 1, F.col("_n") - 1)
-    picked = cells.groupBy(*by, "p", "_n").agg(
-        F.min(F.when(F.col("_cv").isNotNull() & (F.col("_cum") - 1 >= k_lo), F.col("_cv"))).alias("_vlo"),
-        F.min(F.when(F.col("_cv").isNotNull() & (F.col("_cum") - 1 >= k_hi), F.col("_cv"))).alias("_vhi"),
-    )
-    frac = pos - k_lo
-    large = picked.select(
-        *by, "p", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias(value)
-    )
-    return large.unionByName(exact)
+    rows = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counted = rows.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_total(counted, by, [F.col("_v").asc()], "_c", "_upto", "_n")
+
+    def at(rank: Column) -> Column:
+        """The value that holds a rank counted from 0."""
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("_c") <= rank), F.col("_v")))
+
+    last = F.col("_n") - 1
+    aggs = []
+    for i, p in enumerate(probs):
+        low = F.floor(F.lit(float(p)) * last)
+        aggs += [at(low).alias(f"_low{i}"), at(F.least(low + 1, last)).alias(f"_high{i}")]
+    found = ranked.groupBy(*by).agg(F.max(last).alias("_last"), *aggs).where(F.col("_last").isNotNull())
+    cells = []
+    for i, p in enumerate(probs):
+        place = F.lit(float(p)) * F.col("_last")
+        between = F.col(f"_low{i}") + (place - F.floor(place)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))
+        cells.append(F.struct(F.lit(float(p)).alias("p"), between.alias(value)))
+    return found.select(*by, F.inline(F.array(*cells)))
 
 
 def approx_percentile_value(df: DataFrame, value: str, p: float, accuracy: int = 10_000) -> DataFrame:

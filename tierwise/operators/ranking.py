@@ -1,11 +1,14 @@
-"""Distributed rank within a few large groups, and ntile on top of it.
+"""Distributed rank within a few large groups, running totals, and ntile on top of them.
 
 A window ``row_number().over(partitionBy(g).orderBy(k))`` sends a whole group to
 one task; with a handful of groups (cut-offs, strata) each holding millions of
 rows that is a single-task bottleneck. Instead rows are range-partitioned on
-(group, order), numbered inside each partition, and every partition's per-group
-offset is the count of that group in the partitions before it (a small table of
-partitions x groups). All tasks share the work and no group meets one task whole.
+(group, order) and sorted, and that frame is stored once. Each partition's
+per-group offset is the count of that group in the partitions before it. All
+tasks share the work and no group meets one task whole.
+
+The ranged frame must be stored: two branches of one plan would each draw their
+own range boundaries, and offsets of one don't fit the rows of the other.
 """
 
 from __future__ import annotations
@@ -15,7 +18,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
+from tierwise.sources.storage import pinned
+
+_HELPERS = ("_part", "_row", "_first", "_before", "_size")
+
+
+def _ranged(df: DataFrame, by: list[str], order: Sequence[Column], weight: Column) -> DataFrame:
+    """Rows with their partition, row id, the group's first row id there, the group's `weight` in
+    earlier partitions and in all. The offsets have at most one row for each partition and group."""
+    keys = [F.col(b).asc() for b in by] + list(order)
+    rows = pinned(
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    sums = rows.groupBy("_part", *by).agg(F.min("_row").alias("_low"), F.sum(weight).alias("_own"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        F.col("_part").alias("_p"),
+        *[F.col(b).alias(f"_by{i}") for i, b in enumerate(by)],
+        F.col("_low").alias("_first"),
+        F.coalesce(F.sum("_own").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_own").over(Window.partitionBy(*by)).alias("_size"),
+    )
+    same = F.col("_part") == F.col("_p")
+    for i, b in enumerate(by):
+        same &= F.col(b).eqNullSafe(F.col(f"_by{i}"))
+    return rows.join(F.broadcast(offsets), same).drop("_p", *[f"_by{i}" for i in range(len(by))])
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], rank_col: str = "rank",
@@ -23,28 +53,23 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], rank_
     """Add ``rank_col`` = 1-based position of the row inside its `by` group under `order`.
 
     `order` must be a total order inside a group (append key columns as tie-breaks).
-    `by` should have few distinct values (cut-offs, strata): the offset table has one
-    row per (partition, group). With ``size_col`` the group size is added too.
+    `by` should have few distinct values (cut-offs, strata); null is a group of its own.
+    With ``size_col`` the group size is added too.
     """
-    by = list(by)
-    sort_keys = [F.col(b).asc() for b in by] + list(order)
-    # The range exchange below appears twice in the plan and is reused, so both
-    # branches see the same partitions; within a partition the sort is total.
-    keyed = (
-        df.repartitionByRange(*sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_mid"), _PID_SHIFT))
-    )
-    counts = keyed.groupBy("_pid", *by).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *by, "_first", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_before"))
+    out = _ranged(df, list(by), order, F.lit(1))
+    out = out.withColumn(rank_col, F.col("_before") + F.col("_row") - F.col("_first") + 1)
     if size_col:
-        total = F.sum("_cnt").over(Window.partitionBy(*by)) if by else F.sum("_cnt").over(Window.partitionBy())
-        offsets = offsets.join(counts.select("_pid", *by, total.alias(size_col)), ["_pid", *by])
-    out = keyed.join(F.broadcast(offsets), ["_pid", *by], "inner")
-    out = out.withColumn(rank_col, F.col("_before") + (F.col("_mid") - F.col("_first")) + 1)
-    return out.drop("_mid", "_pid", "_first", "_before")
+        out = out.withColumn(size_col, F.col("_size"))
+    return out.drop(*_HELPERS)
+
+
+def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: str, total_col: str,
+                  size_col: str) -> DataFrame:
+    """Add the sum of `weight` over the group's rows up to and with this one, and over the whole group."""
+    here = Window.partitionBy("_part", *by).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    out = _ranged(df, list(by), order, F.col(weight))
+    out = out.withColumn(total_col, F.col("_before") + F.sum(weight).over(here)).withColumn(size_col, F.col("_size"))
+    return out.drop(*_HELPERS)
 
 
 def ntile_from_rank(rank: Column, size: Column, n: int) -> Column:

@@ -13,25 +13,40 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.config import Params
 from tierwise.functions.dates import t0_grid
-from tierwise.sources.tables import read_source
+from tierwise.sources.schemas import SCHEMAS
+from tierwise.sources.storage import pinned
+from tierwise.sources.tables import read_source, table_path
 
-_WORKSPACES: dict[tuple, "Workspace"] = {}
+_WORKSPACES: dict[tuple, tuple["Workspace", tuple]] = {}
+
+
+def source_version(spark: SparkSession, base: str) -> tuple:
+    """Change times, sizes and file counts of the tables under `base`: a new load changes them."""
+    found = []
+    for name in SCHEMAS:
+        path = table_path(spark, base, name)
+        if path:
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+            held = files.getContentSummary(target)
+            found.append((name, files.getFileStatus(target).getModificationTime(), held.getLength(), held.getFileCount()))
+    return tuple(found)
 
 
 def workspace(spark: SparkSession, base: str, params: Params | None = None) -> "Workspace":
-    """Workspace for the tables under `base`, shared by all jobs of the same session."""
+    """Workspace for the tables under `base`, shared by all jobs of the same session until a table changes."""
     params = params or Params()
-    key = (spark.sparkContext.applicationId, id(spark), base, params)
-    ws = _WORKSPACES.get(key)
-    if ws is None:
+    key = (spark.sparkContext.applicationId, id(spark), base, params, repr(sorted(params.extra.items())))
+    version = source_version(spark, base)
+    ws, known = _WORKSPACES.get(key, (None, None))
+    if ws is None or version != known:
         ws = Workspace(spark, base, params)
-        _WORKSPACES[key] = ws
+        _WORKSPACES[key] = ws, version
     return ws
 
 
@@ -66,15 +81,10 @@ class Workspace:
         if df is None:
             df = build()
             if materialize:
-                df = self._materialize(df)
+                df = pinned(df)
             self._stages[name] = df
         return df
 
-    def _materialize(self, df: DataFrame) -> DataFrame:
-        if self.spark.sparkContext.getCheckpointDir():
-            return df.checkpoint(eager=True)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-
     def release(self) -> None:
         """Unpersist every persisted stage of this workspace."""
         for df in self._stages.values():
