@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,27 @@ def test_nearest_match_many_buckets(spark, monkeypatch):
     assert got == _brute_match(treated, controls, 0.05)
 
 
+def test_nearest_match_where_a_stratum_has_no_control_in_the_bucket(spark, monkeypatch):
+    import tierwise.operators.matching as m
+
+    monkeypatch.setattr(m, "ROWS_PER_BUCKET", 10)
+    treated = [("T1", 0.52, "rare"), ("T2", 0.30, "rare"), ("T3", 0.31, "common")]
+    controls = [("C1", 0.49, "rare"), ("C2", 0.56, "rare")] + [(f"D{i:02d}", i / 100, "common") for i in range(100)]
+    schema = "cust_id string, e double, s string"
+    pairs = m.nearest_match(spark.createDataFrame(treated, schema), spark.createDataFrame(controls, schema), "e", 0.05, strata=["s"])
+    assert {r["cust_id"]: r["c_cust_id"] for r in pairs.collect()} == _brute_match(treated, controls, 0.05) == {"T1": "C1", "T3": "D31"}
+
+
+def test_nearest_match_takes_one_step_per_row(spark):
+    """400,000 rows, which windows that look ahead to the end of a bucket don't finish in minutes."""
+    df = spark.range(400_000).select(
+        F.format_string("C%07d", "id").alias("cust_id"), (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40)).alias("e"), (F.col("id") % 2).alias("t")
+    )
+    began = time.monotonic()
+    assert nearest_match(df.where("t = 1"), df.where("t = 0"), "e", 0.05).count() == 200_000
+    assert time.monotonic() - began < 60
+
+
 def test_common_support(spark):
     rows = [("a", 0.1, True), ("b", 0.2, False), ("c", 0.9, True), ("d", 0.8, False), ("e", 0.05, False)]
     df = spark.createDataFrame(rows, "cust_id string, e double, t boolean")
@@ -82,18 +104,31 @@ def test_exact_percentiles_match_numpy(spark):
             assert math.isclose(got[(g, p)], float(np.quantile(sub["v"], p)), rel_tol=1e-12, abs_tol=1e-12)
 
 
-def test_exact_percentiles_large_group_uses_bracket(spark):
-    from tierwise.operators import quantiles
-
-    n = quantiles.EXACT_LIMIT + 23_457
-    df = spark.range(n).select(
-        F.when(F.col("id") % 97 == 0, F.lit(7.0)).otherwise(F.rand(seed=9) * 1000).alias("v")
-    )
+def test_exact_percentiles_of_a_large_group_with_a_hot_value(spark):
+    df = spark.range(123_457).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7.0)).otherwise(F.rand(seed=9) * 1000).alias("v")
+    ).persist()
     vals = np.array([r["v"] for r in df.collect()])
-    probs = [0.0, 0.001, 0.5, 0.77, 0.99, 0.999, 1.0]
+    probs = [0.0, 0.001, 0.3, 0.5, 0.77, 0.99, 0.999, 1.0]
     got = {r["p"]: r["v"] for r in exact_percentiles(df, "v", probs).collect()}
     for p in probs:
         assert math.isclose(got[p], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-9)
+    assert exact_percentiles(df.where("v < 0"), "v", probs).count() == 0
+
+
+def test_rank_within_keeps_every_row_of_a_large_input(spark):
+    """A column outside the sort keys, three groups, one of them null, and many range partitions."""
+    n = 1_000_000
+    group = F.when(F.col("id") % 3 > 0, F.concat(F.lit("g"), (F.col("id") % 3).cast("string")))
+    df = spark.range(n).select(group.alias("g"), F.xxhash64("id").alias("v"), "id", F.md5(F.col("id").cast("string")).alias("extra"))
+    ranked = rank_within(df.repartition(40), ["g"], [F.col("v").asc(), F.col("id").asc()], size_col="n")
+    per_group = ranked.groupBy("g").agg(
+        F.count("*").alias("rows"), F.min("rank").alias("low"), F.max("rank").alias("high"),
+        F.count_distinct("rank").alias("distinct"), F.max("n").alias("n"),
+    ).collect()
+    assert sum(r["rows"] for r in per_group) == n and len(per_group) == 3
+    for r in per_group:
+        assert (r["low"], r["high"], r["distinct"], r["n"]) == (1, r["rows"], r["rows"], r["rows"])
 
 
 def test_rank_within_and_ntile_match_window(spark):
