@@ -81,12 +81,39 @@ def test_month_loads_reruns_and_stream_equal_whole_load(spark):
     assert _rows(got.select(*SCHEMAS["purchase_txn"].fieldNames())) == want
 
 
+def test_month_restated_as_a_whole_leaves_no_old_rows(spark):
+    schema = SCHEMAS["purchase_txn"]
+    first = [("C1", f"T{i}", D(2024, 1, 5), D(2024, 1, 1), 10.0 + i, 1.0, "COMPRA", 1, "STOREA", None) for i in range(3)]
+    again = [(*r[:3], D(2024, 2, 1), r[4] + 1, *r[5:]) for r in first]
+    ledger, quarantine = ingest.ledger_paths(tempfile.mkdtemp(prefix="restated-"), ingest.PURCHASES)
+    for rows in (first, again, again):
+        ingest.merge_batch(spark.createDataFrame(rows, schema), ingest.PURCHASES, ledger, quarantine)
+    got = spark.read.schema(schema).parquet(ledger).select(*schema.fieldNames())
+    assert _rows(got) == sorted(again)
+
+
+def _snapshot(cust, month_end, stock, tier="FAN"):
+    names = SCHEMAS["member_snapshot"].fieldNames()
+    known = {"cust_id": cust, "partition_date": month_end, "cat_cust_name": tier, "cust_enroll_date": D(2020, 1, 1), "cust_stock_point_amt": stock}
+    return tuple(known.get(n) for n in names)
+
+
+def test_stream_keeps_a_snapshot_month_that_arrives_in_two_files(spark):
+    schema = SCHEMAS["member_snapshot"]
+    rows = [_snapshot("C1", D(2024, 1, 31), 10), _snapshot("C2", D(2024, 1, 31), 5)]
+    root = tempfile.mkdtemp(prefix="split-month-")
+    for r in rows:
+        spark.createDataFrame([r], schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    ledger, quarantine = ingest.ledger_paths(root, ingest.SNAPSHOTS)
+    start_ledger_stream(spark, f"{root}/landing", ingest.SNAPSHOTS, ledger, quarantine, f"{root}/checkpoint",
+                        max_files_per_trigger=1).awaitTermination(300)
+    got = spark.read.schema(schema).parquet(ledger).select("cust_id", "cust_stock_point_amt")
+    assert _rows(got) == [("C1", 10), ("C2", 5)]
+
+
 def test_snapshot_reload_replaces_month(spark):
     schema = SCHEMAS["member_snapshot"]
-    def row(cust, pd, stock, tier="FAN"):
-        r = [cust, pd, tier, D(2020, 1, 1)] + [None] * (len(schema.fields) - 4)
-        r[schema.fieldNames().index("cust_stock_point_amt")] = stock
-        return tuple(r)
+    row = _snapshot
 
     first = spark.createDataFrame(
         [row("C1", D(2024, 1, 31), 10), row("C1", D(2024, 1, 31), 12, None), row("C2", D(2024, 1, 31), 5),

@@ -11,7 +11,8 @@ key. Loading a batch is a merge:
 3. only those partitions are overwritten (dynamic partition overwrite).
 
 The snapshot table is keyed inside its partition (customer x month end), so a
-reloaded month simply replaces that month.
+reloaded month simply replaces that month. A stream can't tell a reload from the
+second file of one load, so it merges snapshot months too.
 
 The pick rule is a total order, so the merge is associative and idempotent:
 loading months in any order, rerunning a month, or replaying a batch after a
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from tierwise.operators.dedupe import latest_per_key
 from tierwise.plans.context import Workspace, job
 from tierwise.sources.schemas import SCHEMAS
+from tierwise.sources.storage import path_exists
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def _reason(spec: LedgerSpec) -> Column:
     checks: list[tuple[Column, str]] = [(F.col(c).isNull(), f"NULL_{c.upper()}") for c in spec.required]
     if spec.date_col:
         checks.append((F.col("mes") < F.trunc(F.col(spec.date_col), "month"), "LOAD_BEFORE_EVENT_MONTH"))
-    if spec is SNAPSHOTS:
+    if spec.source == SNAPSHOTS.source:
         checks.append((F.col("partition_date") != F.last_day("partition_date"), "NOT_MONTH_END"))
     for cond, code in reversed(checks):
         r = F.when(cond, F.lit(code)).otherwise(r)
@@ -108,12 +110,6 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def merge_batch(batch: DataFrame, spec: LedgerSpec, ledger_path: str, quarantine_path: str) -> None:
     """Merge one batch of raw rows into the ledger at `ledger_path` (see module notes)."""
     spark = batch.sparkSession
@@ -123,24 +119,30 @@ def merge_batch(batch: DataFrame, spec: LedgerSpec, ledger_path: str, quarantine
     # quarantine: rejects are kept once each (replaying a batch adds nothing), by load partition
     part = "load_partition"
     rej = rejected.withColumn(part, F.coalesce(F.col(spec.partition).cast("string"), F.lit("unknown")))
-    if _exists(spark, quarantine_path):
+    if path_exists(spark, quarantine_path):
         prev = spark.read.schema(rej.schema).parquet(quarantine_path)
         rej = rej.unionByName(prev.join(F.broadcast(rej.select(part).distinct()), part, "left_semi"))
     _materialize(rej.distinct()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         part
     ).parquet(quarantine_path)
-    new = accepted
-    if not spec.replace_partitions and _exists(spark, ledger_path):
+    new, touched = accepted, set()
+    if not spec.replace_partitions and path_exists(spark, ledger_path):
         old = spark.read.schema(schema).parquet(ledger_path)
         keys = list(spec.keys)
         touched_keys = old.join(new.select(*keys).distinct(), keys, "left_semi")
-        parts = new.select(spec.partition).union(touched_keys.select(spec.partition)).distinct()
-        old_in_parts = old.join(F.broadcast(parts), spec.partition, "left_semi")
-        new = new.unionByName(old_in_parts)
-    merged = _materialize(current_rows(new, spec).repartition(spec.partition))
+        touched = {r[0] for r in touched_keys.select(spec.partition).distinct().collect()}  # months
+        parts = touched | {r[0] for r in new.select(spec.partition).distinct().collect()}
+        new = new.unionByName(old.where(F.col(spec.partition).isin(*parts)) if parts else old.limit(0))
+    # rebalanced, a large month is written by many tasks and a small one by a single task
+    merged = _materialize(current_rows(new, spec).hint("rebalance", spec.partition))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(spec.partition).parquet(
         ledger_path
     )
+    # a month whose rows have all been restated into others is left without rows
+    kept = {r[0] for r in merged.select(spec.partition).distinct().collect()} if touched else set()
+    nothing = spark.createDataFrame([], schema).drop(spec.partition)
+    for emptied in sorted(touched - kept):
+        nothing.write.mode("overwrite").parquet(f"{ledger_path}/{spec.partition}={emptied.isoformat()}")
 
 
 def load_months(spark: SparkSession, raw: DataFrame, spec: LedgerSpec, ledger_path: str, quarantine_path: str,

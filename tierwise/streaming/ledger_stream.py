@@ -10,6 +10,8 @@ written gives the same ledger because the merge is idempotent.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,8 +31,10 @@ def start_ledger_stream(spark: SparkSession, landing: str, spec: LedgerSpec, led
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing)
 
+    merging = replace(spec, replace_partitions=False)  # files of one month may arrive in several batches
+
     def each(batch, _batch_id):
-        merge_batch(batch, spec, ledger_path, quarantine_path)
+        merge_batch(batch, merging, ledger_path, quarantine_path)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
