@@ -283,7 +283,8 @@ def existing_method_lift(ws: Workspace) -> DataFrame:
         F.var_samp(F.when(~F.col("treated"), F.col("outcome"))).alias("_vp"),
         F.sum(F.when(F.col("treated"), F.col("outcome")).otherwise(0.0)).alias("_wr"),
     ]
-    per = d.groupBy(F.col("q_monetary").cast("string").alias("quintile")).agg(*aggs)
+    per = _quintiles(ws.spark).join(d.groupBy(F.col("q_monetary").alias("quintile")).agg(*aggs), "quintile", "left")
+    per = per.withColumn("quintile", F.col("quintile").cast("string")).fillna(0, ["n_redeemer", "n_potential", "_wr"])
     allr = d.agg(*aggs).withColumn("quintile", F.lit("ALL"))
     g = per.unionByName(allr)
     nr, np_ = F.col("n_redeemer"), F.col("n_potential")

@@ -243,7 +243,8 @@ def seeded_random_sample(ws: Workspace, n: int = 2000, tag: str = "inspect") ->
 @job
 def customer_history_lookup(ws: Workspace, ids: Sequence[str] | DataFrame | None = None,
                             max_ids: int = 1000) -> DataFrame:
-    """State trajectory and latest recency for a list of customer ids (trimmed, upper-cased).
+    """State trajectory and latest recency for a list of customer ids, compared trimmed and upper-cased.
+    More than `max_ids` different ids raise ValueError.
 
     `ids` is a list or a one-column frame of ids; without it the customers of the
     month's top-expected-value activation list are looked up."""
@@ -253,13 +254,14 @@ def customer_history_lookup(ws: Workspace, ids: Sequence[str] | DataFrame | None
     elif isinstance(ids, DataFrame):
         ids_df = ids.select(F.col(ids.columns[0]).cast("string").alias("_id"))
     else:
-        if len(ids) > max_ids:
-            raise ValueError(f"at most {max_ids} ids per lookup")
         ids_df = ws.spark.createDataFrame([(str(i),) for i in ids], "_id string")
-    wanted = ids_df.select(F.upper(F.trim("_id")).alias("cust_id")).where(F.col("cust_id").isNotNull()).distinct()
-    wanted = wanted.limit(max_ids)
-    m = funnel.monthly_funnel_states(ws).join(F.broadcast(wanted), "cust_id", "left_semi")
-    rfm = features.rfm_features(ws).join(F.broadcast(wanted), "cust_id", "left_semi")
+    folded = ids_df.select(F.upper(F.trim("_id")).alias("_id")).where(F.col("_id").isNotNull()).distinct()
+    wanted = [r["_id"] for r in folded.limit(max_ids + 1).collect()]
+    if len(wanted) > max_ids:
+        raise ValueError(f"at most {max_ids} ids per lookup")
+    asked = F.upper(F.trim("cust_id")).isin(*wanted)
+    m = funnel.monthly_funnel_states(ws).where(asked)
+    rfm = features.rfm_features(ws).where(asked)
     latest = rfm.groupBy("cust_id").agg(F.max_by("recency_days", "t0").alias("latest_t0_recency"))
     return m.join(latest, "cust_id", "left").select(
         "cust_id", "month_end", "state", "purchases", "redemptions", "stock_points",
