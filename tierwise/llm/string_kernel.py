@@ -71,10 +71,14 @@ def fit(rows: list[tuple[str, str]], landmarks: int = LANDMARKS) -> Model:
         if seen[lang] < landmarks:
             chosen.append(n)
         seen[lang] += 1
-    base = np.zeros((len(chosen), SYMBOLS + SYMBOLS**2 + SYMBOLS**3), np.float32)
+    # Columns only for n-grams that occur in a landmark; the last one stands for all others.
+    used = np.unique(np.concatenate([grams[n] for n in chosen]))
+    column = np.full(SYMBOLS + SYMBOLS**2 + SYMBOLS**3, len(used))
+    column[used] = np.arange(len(used))
+    base = np.zeros((len(used) + 1, len(chosen)))
     for k, n in enumerate(chosen):
-        base[k, grams[n]] = 1 / np.sqrt(len(grams[n]))
-    kernel = np.stack([base[:, g].sum(1) / np.sqrt(len(g)) for g in grams]).astype(np.float64)
+        base[column[grams[n]], k] = 1 / np.sqrt(len(grams[n]))
+    kernel = np.stack([base[column[g]].sum(0) / np.sqrt(len(g)) for g in grams])
     value, vector = np.linalg.eigh(kernel[chosen])
     keep = value > 1e-6 * value[-1]
     root = vector[:, keep] / np.sqrt(value[keep])
@@ -84,7 +88,9 @@ def fit(rows: list[tuple[str, str]], landmarks: int = LANDMARKS) -> Model:
     weight = np.array([1 / seen[lang] for lang, _ in rows])[:, None]
     ridge = features.T @ (weight * features) + RIDGE * np.eye(features.shape[1])
     ridge_weights = root @ np.linalg.solve(ridge, features.T @ (weight * target))
-    return Model(languages, codes, (base.T @ ridge_weights).astype(np.float32))
+    weights = np.zeros((len(column), len(languages)), np.float32)
+    weights[used] = base[:-1] @ ridge_weights
+    return Model(languages, codes, weights)
 
 
 def training_rows(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> list[tuple[str, str]]:
