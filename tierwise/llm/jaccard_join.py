@@ -2,9 +2,12 @@
 
 The method is vertical partitioning. N-grams have one global order, by their hash. That
 order is cut into more fragments than two similar sets can have differences, so similar sets
-agree on at least one fragment whole. Documents that agree on a fragment meet in a group;
-there, overlaps are counted fragment by fragment and summed for each pair, and pairs that
-reach the threshold link. Nothing is sampled or capped, so every link is found.
+agree on at least one fragment whole. Documents that agree on a fragment meet in a group.
+Many share no more than a passage, and most meet in several groups, so groups first compare
+parity bits: two sets differ in at least as many n-grams as bits, and too many rule a link
+out. Of what remains, each document is in one group. There, overlaps are counted fragment by
+fragment and summed for each pair, and pairs that reach the threshold link. Nothing is sampled
+or capped, so every link is found.
 
 Equal sets count once. A large group is cut into blocks, and each pair of blocks is a group
 of its own. A group returns its connected parts, not its pairs.
@@ -12,6 +15,9 @@ of its own. A group returns its connected parts, not its pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,7 +35,9 @@ COLUMNS = 4096
 #: Bits that tell which documents are in a group; a prime, so that any step between ids spreads.
 MARKS = 16_777_213
 GROWTH = 1.5
-SKETCH = "doc_id long, n_shingles long, low long, high long, keys array<long>"
+#: Parts of the key space that are searched one after the other, so that shuffle files take less room.
+SLICES = 4
+IDENTITY = "doc_id long, n_shingles long, low long, high long"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -106,8 +114,18 @@ def fragment_keys(grams: np.ndarray, per_cent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def sketches(documents: DataFrame, width: int, per_cent: int) -> DataFrame:
-    """Set size, 128-bit sum of the set and fragment keys of every row."""
+def parity(grams: np.ndarray) -> bytes:
+    """Bits that tell whether an odd number of n-grams fall on them: one to two for each n-gram, at least 64.
+
+    Their number is a power of two, and halves laid over each other by xor are the next smaller one's.
+    """
+    width = max(64, 1 << len(grams).bit_length())
+    return np.packbits(np.bincount((grams & U(width - 1)).astype(np.int64), minlength=width) & 1).tobytes()
+
+
+def described(documents: DataFrame, width: int, schema: str, column: Callable[[np.ndarray], object]) -> DataFrame:
+    """doc_id, set size and a 128-bit sum of the set of every row, and what `column` makes of the set."""
+    name = schema.split()[0]
 
     def build(batches):
         for batch in batches:
@@ -119,11 +137,11 @@ def sketches(documents: DataFrame, width: int, per_cent: int) -> DataFrame:
                         "n_shingles": [len(s) for s in sets],
                         "low": [int(s.sum(dtype=U).astype(np.int64)) for s in sets],
                         "high": [int(mix(s ^ BASE).sum(dtype=U).astype(np.int64)) for s in sets],
-                        "keys": [fragment_keys(s, per_cent).astype(np.int64) if len(s) else [] for s in sets],
+                        name: [column(s) for s in sets],
                     }
                 )
 
-    return documents.select("doc_id", "text").mapInPandas(build, SKETCH)
+    return documents.select("doc_id", "text").mapInPandas(build, f"{IDENTITY}, {schema}")
 
 
 def portions(batch: pd.DataFrame, chars: int = 1 << 21):
@@ -151,8 +169,25 @@ def linked_parts(ids: np.ndarray, sets: list[np.ndarray], per_cent: int) -> np.n
         part[owner[a:b], column[a:b] - first] = 1
         overlap += part @ part.T
     union = sizes[:, None] + sizes[None, :] - overlap
-    links = 100 * overlap >= per_cent * union
-    root, free = np.full(len(sets), -1), np.ones(len(sets), bool)
+    return connected(ids, 100 * overlap >= per_cent * union)
+
+
+def near_parts(ids: np.ndarray, sizes: np.ndarray, parities: list[bytes], per_cent: int) -> np.ndarray:
+    """As linked_parts, but pairs link unless their parity bits differ too much for a link."""
+    width = min(map(len, parities))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint8).reshape(-1, width)) for p in parities])
+    alike = np.zeros((len(ids), len(ids)), np.float32)
+    for first in range(0, width, COLUMNS // 8):
+        signs = 1 - 2 * np.unpackbits(bits[:, first : first + COLUMNS // 8], axis=1).astype(np.float32)
+        alike += signs @ signs.T
+    sizes = sizes.astype(np.float32)
+    most = (sizes[:, None] + sizes[None, :]) * np.float32((100 - per_cent) / (100 + per_cent)) + np.float32(0.5)
+    return connected(ids, 8 * width - alike <= 2 * most)
+
+
+def connected(ids: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """For each row of a matrix of links the smallest id that they reach."""
+    root, free = np.full(len(ids), -1), np.ones(len(ids), bool)
     for n in np.argsort(ids, kind="stable"):
         wave = np.array([n]) if free[n] else []
         while len(wave):
@@ -175,6 +210,37 @@ def marks(ids: DataFrame) -> np.ndarray:
     return found
 
 
+def meetings(members: DataFrame) -> DataFrame:
+    """id and the places where it meets others, for members (root, id, n_shingles) of groups.
+
+    A place is a pair of blocks of a group; a small group has one block.
+    """
+    blocks = members.groupBy("root").agg(
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_GRAMS, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks")
+    )
+    own = F.pmod(F.xxhash64("id", "root"), F.col("blocks")).cast("int")
+    meets = members.join(blocks, "root").select("root", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    place = F.struct("root", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    return meets.groupBy("id").agg(F.collect_set(place).alias("places"))
+
+
+def links(sets: DataFrame, members: DataFrame, parts: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
+    """Edges (a, b) that `parts` finds among `sets` (doc_id and more) that meet as members of a group."""
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"a": group["doc_id"], "b": parts(group)})
+
+    placed = sets.join(meetings(members), F.col("doc_id") == F.col("id")).select(*sets.columns, F.inline("places"))
+    return stage(placed.groupBy("root", "a", "b").applyInPandas(link, "a long, b long").where("a != b").distinct(), "links")
+
+
+def groups_of(keyed: DataFrame) -> DataFrame:
+    """root (the smallest id) and id for all that share a key with others."""
+    groups = keyed.groupBy("key").agg(F.min("id").alias("root"), F.max("id").alias("last")).where("root < last")
+    # Both sides grow with the documents, and a merge join's hot keys can be split.
+    return keyed.join(groups.hint("shuffle_merge"), "key").select("root", "id").distinct()
+
+
 def similar_documents(documents: DataFrame, width: int, per_cent: int) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of `documents` (doc_id, text).
 
@@ -182,23 +248,23 @@ def similar_documents(documents: DataFrame, width: int, per_cent: int) -> DataFr
     component_id is the smallest doc_id that links reach. Rows without words link with nothing.
     Rows that repeat a doc_id are one document.
     """
-    rows = stage(sketches(documents, width, per_cent), "sketches")
     identity = ["n_shingles", "low", "high"]
-    sets = rows.where("n_shingles > 0 and doc_id is not null").groupBy(*identity)
-    sets = sets.agg(F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys"))
-    keyed = sets.select("id", "n_shingles", F.explode("keys").alias("key"))
-    groups = keyed.groupBy("key").agg(F.min("id").alias("root"), F.max("id").alias("last")).where("root < last")
-    # Both sides grow with the documents, and a merge join's hot keys can be split.
-    members = keyed.join(groups.hint("shuffle_merge"), "key").select("root", "id", "n_shingles").distinct()
-    members = stage(members, "members")
-    blocks = members.groupBy("root").agg(
-        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_GRAMS, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks")
-    )
-    own = F.pmod(F.xxhash64("id", "root"), F.col("blocks")).cast("int")
-    meets = members.join(blocks, "root").select("root", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    places = meets.groupBy("id").agg(
-        F.collect_list(F.struct("root", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))).alias("places")
-    )
+    rows = stage(described(documents, width, "parity binary", parity), "sets")
+    keys = described(documents, width, "keys array<long>", lambda s: fragment_keys(s, per_cent).astype(np.int64) if len(s) else [])
+    distinct = keys.where("n_shingles > 0 and doc_id is not null").groupBy(*identity)
+    distinct = stage(distinct.agg(F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys")), "keys")
+
+    keyed = distinct.select("id", F.explode("keys").alias("key"))
+    slices = [stage(groups_of(keyed.where(F.pmod("key", F.lit(SLICES)) == n)), "groups") for n in range(SLICES)]
+    shared = reduce(DataFrame.union, slices).distinct()
+    sizes = distinct.select("id", "n_shingles")
+    members = stage(shared.join(sizes, "id").select("root", "id", "n_shingles"), "members")
+    near = links(
+        rows.select("doc_id", "n_shingles", "parity"), members,
+        lambda g: near_parts(g["doc_id"].to_numpy(), g["n_shingles"].to_numpy(), g["parity"].tolist(), per_cent),
+    )
+    near = connected_components(near).select(F.col("component").alias("root"), F.col("node").alias("id"))
+    members = stage(near.join(sizes, "id").select("root", "id", "n_shingles"), "near-members")
     grouped = documents.sparkSession.sparkContext.broadcast(marks(members.select("id")))
 
     def hashed(batches):
@@ -208,15 +274,12 @@ def similar_documents(documents: DataFrame, width: int, per_cent: int) -> DataFr
             for some, ids in portions(batch):
                 yield pd.DataFrame({"doc_id": ids, "grams": [s.tobytes() for s in shingle_sets(some, width)]})
 
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["id"].to_numpy()
-        return pd.DataFrame({"a": ids, "b": linked_parts(ids, [np.frombuffer(g, U) for g in group["grams"]], per_cent)})
-
     grams = documents.select("doc_id", "text").mapInPandas(hashed, "doc_id long, grams binary")
-    placed = grams.join(places, F.col("doc_id") == F.col("id")).select("id", "grams", F.inline("places"))
-    edges = stage(placed.groupBy("root", "a", "b").applyInPandas(link, "a long, b long").where("a != b").distinct(), "links")
+    edges = links(
+        grams, members, lambda g: linked_parts(g["doc_id"].to_numpy(), [np.frombuffer(x, U) for x in g["grams"]], per_cent)
+    )
     linked = connected_components(edges)
-    known = sets.select(*identity, "id").join(linked, F.col("id") == F.col("node"), "left")
+    known = distinct.select(*identity, "id").join(linked, F.col("id") == F.col("node"), "left")
     known = known.select(*[F.col(c).alias(f"_{c}") for c in identity], F.coalesce("component", "id").alias("component_id"))
     same = [F.col(c) == F.col(f"_{c}") for c in identity]
     joined = rows.select("doc_id", *identity).join(known, same, "left")

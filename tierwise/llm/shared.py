@@ -21,9 +21,14 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` once to the shared folder and read it back: lost executors cost no recomputation."""
+    """Write `df` once to the shared folder and read it back: lost executors cost no recomputation.
+
+    Spark deletes the shuffle files of a finished job when the driver collects its garbage, which
+    a driver with little to do puts off for long; they are no longer needed, so it is asked to.
+    """
     path = shared_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
