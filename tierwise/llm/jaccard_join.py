@@ -31,7 +31,8 @@ BASE = U(0x9E3779B97F4A7C15)
 INVERSE = U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Limits of a block: n-grams and documents.
 BLOCK_GRAMS, BLOCK_SETS = 1 << 20, 1500
-COLUMNS = 4096
+#: Columns and rows of the parts in which a block's matrices are worked out.
+COLUMNS, ROWS = 1024, 256
 #: Bits that tell which documents are in a group; a prime, so that any step between ids spreads.
 MARKS = 16_777_213
 GROWTH = 1.5
@@ -168,8 +169,8 @@ def linked_parts(ids: np.ndarray, sets: list[np.ndarray], per_cent: int) -> np.n
         part = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - first)), np.float32)
         part[owner[a:b], column[a:b] - first] = 1
         overlap += part @ part.T
-    union = sizes[:, None] + sizes[None, :] - overlap
-    return connected(ids, 100 * overlap >= per_cent * union)
+    # intersection and union add up to both sizes
+    return connected(ids, overlap, lambda some, o: (100 + per_cent) * o >= per_cent * (sizes[some, None] + sizes[None, :]))
 
 
 def near_parts(ids: np.ndarray, sizes: np.ndarray, parities: list[bytes], per_cent: int) -> np.ndarray:
@@ -180,13 +181,20 @@ def near_parts(ids: np.ndarray, sizes: np.ndarray, parities: list[bytes], per_ce
     for first in range(0, width, COLUMNS // 8):
         signs = 1 - 2 * np.unpackbits(bits[:, first : first + COLUMNS // 8], axis=1).astype(np.float32)
         alike += signs @ signs.T
-    sizes = sizes.astype(np.float32)
-    most = (sizes[:, None] + sizes[None, :]) * np.float32((100 - per_cent) / (100 + per_cent)) + np.float32(0.5)
-    return connected(ids, 8 * width - alike <= 2 * most)
 
+    def may_link(some: slice, alike: np.ndarray) -> np.ndarray:
+        differ = (8 * width - alike) / 2
+        return (100 + per_cent) * differ <= (100 - per_cent) * (sizes[some, None] + sizes[None, :])
 
-def connected(ids: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """For each row of a matrix of links the smallest id that they reach."""
+    return connected(ids, alike, may_link)
+
+
+def connected(ids: np.ndarray, pairs: np.ndarray, link: Callable[[slice, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each id the smallest one that links reach, where `link` judges rows of the matrix `pairs`."""
+    links = np.empty(pairs.shape, bool)
+    for first in range(0, len(ids), ROWS):
+        some = slice(first, first + ROWS)
+        links[some] = link(some, pairs[some].astype(np.float64))
     root, free = np.full(len(ids), -1), np.ones(len(ids), bool)
     for n in np.argsort(ids, kind="stable"):
         wave = np.array([n]) if free[n] else []

@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame
 BLANK = "▁"
 UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 DEPTH = 16
+#: Units of one suffix array; its edges take some hundred times the room of their text.
+UNITS = 30_000
 SCHEMA = "doc_id long, ids array<int>, decoded string"
 
 
 class Pieces:
     """The vocabulary and the units met so far (at most `keep`, or one call's)."""
 
-    def __init__(self, model: str, keep: int = 1_000_000):
+    def __init__(self, model: str, keep: int = 500_000):
         library = sentencepiece.SentencePieceProcessor(model_file=model)
         numbers = range(library.get_piece_size())
         self.text = [library.id_to_piece(n) for n in numbers]
@@ -180,8 +182,9 @@ class Pieces:
         fresh = wanted - self.units.keys()
         if fresh and len(self.units) + len(fresh) > self.keep:
             self.units, fresh = {}, wanted
-        if fresh:
-            self.learn(list(fresh))
+        fresh = list(fresh)
+        for first in range(0, len(fresh), UNITS):
+            self.learn(fresh[first : first + UNITS])
         return [np.frombuffer(b"".join(map(self.units.__getitem__, units)), "<i4") for units in split]
 
     def decode(self, ids: np.ndarray) -> str:
