@@ -1,8 +1,7 @@
-"""Keep one row per key, chosen by an ordering, with one hash aggregation.
+"""Keep one row per key, chosen by an ordering, with one aggregation.
 
-``max(struct(order..., rest...))`` is a partial + final hash aggregate: repeats
-collapse map-side before the shuffle, no sort is needed, and the remaining
-columns break exact ties so the choice never depends on partition order.
+``max(struct(order..., rest...))`` is a partial + final aggregate: repeats
+collapse map-side before the shuffle, and the remaining columns break exact ties so the choice never depends on partition order.
 """
 
 from __future__ import annotations

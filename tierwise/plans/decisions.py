@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -45,65 +46,61 @@ def priority_col(u, q60, q80):
     )
 
 
+def rule_inputs(ws: Workspace, t0: dt.date) -> DataFrame:
+    """What the rules need to know of every sampled customer at a cut-off, besides scores and segment."""
+    g = ws.grid().where(F.col("t0") == F.lit(t0)).select(*KEY)
+    st = fe.funnel_history_features(ws).select(*KEY, "state")
+    mix = fe.redemption_mix_features(ws).select(*KEY, "pct_digital")
+    pts = fe.points_features(ws).select(*KEY, F.col("expiring_share").alias("pressure"))
+    rfm = fe.rfm_features(ws).select(*KEY, F.col("recency_days").alias("idle"))
+    ch = fe.channel_features(ws).select(*KEY, "dominant_store")
+    d = g.join(st, KEY).join(mix, KEY).join(pts, KEY).join(rfm, KEY).join(ch, KEY)
+    return d.crossJoin(F.broadcast(priority_thresholds(ws).select("q60", "q80")))
+
+
+def with_rules(d: DataFrame) -> DataFrame:
+    """Priority, objective, action, channel and timing for rows of `rule_inputs` with propensity, uplift and segment."""
+    u, prop = F.col("uplift"), F.col("propensity")
+    seg_action = _map(dict(zip(SEGMENTS, SEGMENT_ACTIONS)))[F.col("segment")]
+    action = (
+        F.when(u <= 0, "DO_NOT_CONTACT")
+        .when(F.col("state") == "LAPSED", "URGENT_REACTIVATION")
+        .when(F.col("state") == "ENROLLED", "ACTIVATE_FIRST_PURCHASE")
+        .otherwise(seg_action)
+    )
+    channel = (
+        F.when(F.col("pct_digital") > 0.5, "DIGITAL").when(prop > 0.3, "EMAIL").when(prop > 0.15, "IN_STORE").otherwise("PUSH")
+    )
+    # later rules override earlier ones: test them in reverse order
+    timing = (
+        F.when(F.col("idle") > 300, "SOON_STALLED")
+        .when(prop > 0.4, "IMMEDIATE")
+        .when(F.col("pressure") > 0.5, "URGENT_EXPIRING")
+        .when(F.col("state") == "LAPSED", "URGENT_LAPSED")
+        .otherwise("NORMAL")
+    )
+    return d.select(
+        *KEY,
+        "propensity",
+        "uplift",
+        (prop * u).alias("ev"),
+        priority_col(u, F.col("q60"), F.col("q80")).alias("priority"),
+        _map(STATE_OBJECTIVES)[F.col("state")].alias("objective"),
+        action.alias("action"),
+        channel.alias("channel"),
+        timing.alias("timing"),
+        "state",
+        "segment",
+        "dominant_store",
+    )
+
+
 def recommendations(ws: Workspace) -> DataFrame:
     """Recommendation rules at the latest cut-off, with the state and segment they used."""
-    p = ws.params
 
     def build():
-        g = ws.grid().where(F.col("t0") == p.last_t0).select(*KEY)
-        st = fe.funnel_history_features(ws).select(*KEY, "state")
-        mix = fe.redemption_mix_features(ws).select(*KEY, "pct_digital")
-        pts = fe.points_features(ws).select(*KEY, F.col("expiring_share").alias("pressure"))
-        rfm = fe.rfm_features(ws).select(*KEY, F.col("recency_days").alias("idle"))
-        ch = fe.channel_features(ws).select(*KEY, "dominant_store")
-        d = g.join(st, KEY).join(mix, KEY).join(pts, KEY).join(rfm, KEY).join(ch, KEY)
-        d = d.crossJoin(F.broadcast(priority_thresholds(ws).select("q60", "q80")))
-        d = d.select(
-            *KEY,
-            "state",
-            "pct_digital",
-            "pressure",
-            "idle",
-            "dominant_store",
-            scores.propensity().alias("propensity"),
-            scores.uplift().alias("uplift"),
-            scores.segment_name().alias("segment"),
-            "q60",
-            "q80",
-        )
-        u, prop = F.col("uplift"), F.col("propensity")
-        seg_action = _map(dict(zip(SEGMENTS, SEGMENT_ACTIONS)))[F.col("segment")]
-        action = (
-            F.when(u <= 0, "DO_NOT_CONTACT")
-            .when(F.col("state") == "LAPSED", "URGENT_REACTIVATION")
-            .when(F.col("state") == "ENROLLED", "ACTIVATE_FIRST_PURCHASE")
-            .otherwise(seg_action)
-        )
-        channel = (
-            F.when(F.col("pct_digital") > 0.5, "DIGITAL").when(prop > 0.3, "EMAIL").when(prop > 0.15, "IN_STORE").otherwise("PUSH")
-        )
-        # later rules override earlier ones: test them in reverse order
-        timing = (
-            F.when(F.col("idle") > 300, "SOON_STALLED")
-            .when(prop > 0.4, "IMMEDIATE")
-            .when(F.col("pressure") > 0.5, "URGENT_EXPIRING")
-            .when(F.col("state") == "LAPSED", "URGENT_LAPSED")
-            .otherwise("NORMAL")
-        )
-        return d.select(
-            *KEY,
-            "propensity",
-            "uplift",
-            (prop * u).alias("ev"),
-            priority_col(u, F.col("q60"), F.col("q80")).alias("priority"),
-            _map(STATE_OBJECTIVES)[F.col("state")].alias("objective"),
-            action.alias("action"),
-            channel.alias("channel"),
-            timing.alias("timing"),
-            "state",
-            "segment",
-            "dominant_store",
-        )
+        scored = {"propensity": scores.propensity(), "uplift": scores.uplift(), "segment": scores.segment_name()}
+        return with_rules(rule_inputs(ws, ws.params.last_t0).withColumns(scored))
 
     return ws.stage("recommendations", build)
 

@@ -330,9 +330,9 @@ def _vec(arr) -> Column:
 
 @job
 def monthly_scoring(ws: Workspace, month=None) -> DataFrame:
-    """Score one cut-off's customers with the stored models: class probabilities, retailer, expected points
-    and revenue, ranked by expected value (p_any x expected revenue)."""
-    from tierwise.plans import segmentation
+    """Score one cut-off's customers: class probabilities, retailer, expected points and revenue, ranked by
+    expected value (p_any x expected revenue), with the priority, action, channel and timing of the rules."""
+    from tierwise.plans import decisions, scores, segmentation
 
     t0 = month or ws.params.last_t0
     prop = propensity_model(ws).where(F.col("t0") == F.lit(t0))
@@ -343,19 +343,23 @@ def monthly_scoring(ws: Workspace, month=None) -> DataFrame:
     names = segmentation.archetype_naming(ws).select("cluster", "segment_name")
     d = prop.join(ret, KEY).join(pts, KEY).join(rev, KEY).join(seg, KEY).join(F.broadcast(names), "cluster", "left")
     d = d.withColumn("expected_value", F.col("p_any") * F.col("expected_revenue"))
+    # the rules take the trained propensity; uplift is the row's draw until an uplift model is stored
+    inputs = decisions.rule_inputs(ws, t0).join(d.select(*KEY, F.col("p_any").alias("propensity"), F.col("segment_name").alias("segment")), KEY)
+    rules = decisions.with_rules(inputs.withColumn("uplift", scores.uplift()))
+    d = d.join(rules.select(*KEY, "priority", "action", "channel", "timing"), KEY)
     ranked = rank_within(d.withColumn("_g", F.lit(1)), ["_g"], [F.col("expected_value").desc(), F.col("cust_id").asc()],
                          rank_col="rank").drop("_g")
     return ranked.select(
         *KEY, "rank", "p0", "p1", "p2", "p_any", "pred", "retailer_1", "retailer_2", "confidence",
         "points_if_redeem", "expected_points", "p_revenue", "expected_revenue", "expected_value", "cluster",
-        "segment_name", F.lit(ws.params.run_date).alias("scoring_date"),
+        "segment_name", "priority", "action", "channel", "timing", F.lit(ws.params.run_date).alias("scoring_date"),
     )
 
 
 def write_scored(scored: DataFrame, table_path: str, csv_path: str) -> None:
-    """Append the month's scored list to the scored table (partitioned by scoring date, replacing a rerun
-    of the same date) and write a CSV copy for the marketing upload."""
-    scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scoring_date").parquet(
+    """Append the month's scored list to the scored table, partitioned by scoring date and cut-off (a rerun
+    replaces its own month only), and write a CSV copy for the marketing upload, its files in rank order."""
+    scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scoring_date", "t0").parquet(
         table_path
     )
-    scored.orderBy("rank").coalesce(1).write.mode("overwrite").option("header", True).csv(csv_path)
+    scored.orderBy("rank").write.mode("overwrite").option("header", True).csv(csv_path)
