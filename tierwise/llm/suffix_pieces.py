@@ -25,6 +25,7 @@ UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 DEPTH = 16
 #: Units of one suffix array; its edges take some hundred times the room of their text.
 UNITS = 30_000
+NEVER = float("-inf")
 SCHEMA = "doc_id long, ids array<int>, decoded string"
 
 
@@ -73,24 +74,31 @@ class Pieces:
         fresh = np.flatnonzero(self.pairs[at] != distinct)
         apart = self.apart[at]
         for n in fresh.tolist():
-            left, right = self.text[distinct[n] // len(self.text)], self.text[distinct[n] % len(self.text)]
-            apart[n] = self.merged(left + right) == [left, right]
+            apart[n] = self.merge_apart(self.text[distinct[n] // len(self.text)], self.text[distinct[n] % len(self.text)])
         if len(fresh):
-            room = len(self.pairs) + len(fresh) <= 8 * self.keep
-            known = np.concatenate((self.pairs if room else self.pairs[:1], distinct[fresh]))
-            order = np.argsort(known)
-            self.apart = np.concatenate((self.apart if room else self.apart[:1], apart[fresh]))[order]
-            self.pairs = known[order]
+            if len(self.pairs) + len(fresh) > 8 * self.keep:
+                self.pairs, self.apart = self.pairs[:1], self.apart[:1]
+            place = np.searchsorted(self.pairs, distinct[fresh])
+            self.pairs = np.insert(self.pairs, place, distinct[fresh])
+            self.apart = np.insert(self.apart, place, apart[fresh])
         return apart[which]
 
-    def merged(self, text: str) -> list[str]:
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = max((self.score.get(a + b, -np.inf), -n) for n, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
+    def merge_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of left + right, best score first, ends with these two parts."""
+        parts, border = [*left, *right], len(left) - 1
+        scores = [self.score.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while (best := max(scores)) > NEVER:
+            at = scores.index(best)
+            if at == border:
+                return False
+            border -= at < border
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = self.score.get(parts[at - 1] + parts[at], NEVER)
+            if at < len(scores):
+                scores[at] = self.score.get(parts[at] + parts[at + 1], NEVER)
+        return len(parts) == 2
 
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and piece of every occurrence in `codes`."""
