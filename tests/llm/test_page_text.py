@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tierwise.llm.page_text import extract_pages, main_text
 
 LONG = "Some words of the article that go on for quite a while, with commas and all. " * 3
@@ -23,6 +25,20 @@ def test_region_found_by_ratio_without_an_article_element():
     assert main_text(page) == "\n\n".join(["Head", LONG.strip(), "Tiny.", LONG.strip()])
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "post comments-open", "theme-widget", "sidebar layout"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_names_of_wrappers_hide_no_article(name, tag):
+    comments = f'<div id="comments"><article><p>{LONG * 5}</p></article></div>'
+    related = '<section class="related"><article><h3><a href=x>Other</a></h3><p>Teaser</p></article></section>'
+    page = f'<body class="{name}"><div class="{name}"><{tag}><h1>Head</h1><p>{LONG}</p></{tag}>{related}</div>{comments}</body>'
+    assert main_text(page) == "\n\n".join(["Head", LONG.strip()])
+
+
+def test_names_inside_an_article():
+    page = f'<article class="post comments-open"><h1>Head</h1><div class="widget"><p>{LONG}</p></div><div class="ad">Buy</div></article>'
+    assert main_text(page) == "\n\n".join(["Head", LONG.strip()])
+
+
 def test_odd_pages(spark):
     html = [None, "", " ", "plain text", "<p>", "<b>a<i>b</b>c</i>", "<article></article>", "<p>" * 3000 + "deep", "a" * 300_000]
     rows = [(n, None if n % 2 else "u", h, 1) for n, h in enumerate(html)]

@@ -3,9 +3,8 @@
 A page streams through the standard library's parser. Each block element makes a line, with
 its characters outside links and the tags inside it. Ratios of the two are smoothed with a
 Gaussian and parted into content and rest at a threshold. Elements whose purpose is stated
-by tag, role or class (menus, adverts, comments and the like) count as having no text. The
-element that holds most of the content lines is the article; its lines are kept whole, so
-short paragraphs in it stay.
+by tag, role or class (menus, adverts, comments and the like) count as having no text, but a
+class or id doesn't hide the article or most of the text.
 """
 
 from __future__ import annotations
@@ -36,6 +35,9 @@ HIDDEN_WORDS = frozenset(
     "popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended "
     "comment comments commentlist disqus reply replies respond pagination pager widget skip".split()
 )
+COMMENT_WORDS = frozenset("comment comments commentlist disqus reply replies respond".split())
+#: Classes such as has-sidebar and comments-open tell of a page's layout or state, not of what the element is.
+STATE = re.compile(r"(^|[-_])(has|no|with|without)[-_]|[-_](open|closed|enabled|disabled)$")
 #: A tag that may stay open ends when one of its row begins inside the same parent.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -50,9 +52,17 @@ SPREAD = 1.0
 class Lines(HTMLParser):
     """Block lines of a page: text, characters outside links, tags, and the elements around them."""
 
-    def __init__(self):
+    def __init__(self, shown: frozenset[int] = frozenset()):
+        """`shown` has the numbers of named elements that hide nothing."""
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, hidden
+        self.shown = shown
+        #: Elements that class or id names as hidden, the page itself first: the one around, whether of
+        #: comments, characters in it but not in a further one, and those of them in an article.
+        self.named: list[list[int]] = [[0, False, 0, 0]]
+        self.within: list[tuple[int, bool]] = []  # for each open element: the named one around, hidden by purpose
+        self.holders: set[int] = set()  # named elements right around an article
+        self.articles = 0
         self.parents: list[int] = [-1]
         self.tags: list[str] = ["#page"]
         self.lines: list[tuple[str, int, int, int]] = []
@@ -69,23 +79,37 @@ class Lines(HTMLParser):
         self.text, self.plain, self.marks = [], 0, 0
 
     def hides(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether tag, role or attributes state a purpose other than article text."""
         if tag in HIDDEN or tag == "header" and not any(t in ARTICLE for t, _, _ in self.open):
             return True
         if tag in ARTICLE or tag in ("html", "body"):
-            return "comment" in " ".join(v or "" for k, v in attrs if k in ("class", "id")).lower()
-        for name, value in attrs:
-            if name in ("hidden", "aria-hidden") and value != "false" or name == "role" and value in HIDDEN_ROLES:
-                return True
-            if name in ("class", "id") and HIDDEN_WORDS & set(re.split(r"[^a-z]+", (value or "").lower())):
-                return True
-        return False
+            return False
+        return any(k in ("hidden", "aria-hidden") and v != "false" or k == "role" and v in HIDDEN_ROLES for k, v in attrs)
+
+    def enter(self, tag: str, attrs: list[tuple[str, str | None]], hidden: bool) -> bool:
+        """Note an element that opens; whether its text is hidden."""
+        around, purpose = self.within[-1] if self.within else (0, False)
+        purpose = purpose or self.hides(tag, attrs)
+        names = [x for k, v in attrs if k in ("class", "id") for x in (v or "").lower().split() if not STATE.search(x)]
+        words = {w for x in names for w in re.split(r"[^a-z]+", x)}
+        comments = any("comment" in x for x in names) if tag in ARTICLE else bool(COMMENT_WORDS & words)
+        if tag not in ("html", "body") and (comments or tag not in ARTICLE and HIDDEN_WORDS & words):
+            self.named.append([around, comments, 0, 0])
+            around = len(self.named) - 1
+            hidden = hidden or around not in self.shown
+        if tag in ARTICLE:
+            self.articles += 1
+            self.holders.add(around)
+        self.within.append((around, purpose))
+        return hidden or purpose
 
     def leave(self, depth: int) -> None:
         """Close all elements from `depth` on."""
         if any(t not in INLINE for t, _, _ in self.open[depth:]):
             self.end_line()
         self.links -= sum(t == "a" for t, _, _ in self.open[depth:])
-        del self.open[depth:]
+        self.articles -= sum(t in ARTICLE for t, _, _ in self.open[depth:])
+        del self.open[depth:], self.within[depth:]
 
     def handle_starttag(self, tag, attrs):
         hidden = bool(self.open) and self.open[-1][2]
@@ -111,7 +135,7 @@ class Lines(HTMLParser):
             self.parents.append(self.element())
             self.tags.append(tag)
         self.links += tag == "a"
-        self.open.append((tag, number, hidden or self.hides(tag, attrs)))
+        self.open.append((tag, number, self.enter(tag, attrs, hidden)))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -126,6 +150,11 @@ class Lines(HTMLParser):
                 break
 
     def handle_data(self, data):
+        around, purpose = self.within[-1] if self.within else (0, False)
+        if not purpose:
+            size = len(data.strip())
+            self.named[around][2] += size
+            self.named[around][3] += size if self.articles else 0
         if self.open and self.open[-1][2]:
             return
         self.text.append(data)
@@ -133,6 +162,44 @@ class Lines(HTMLParser):
             self.plain += len(data)
 
 
+def wrappers(page: Lines) -> frozenset[int]:
+    """Named elements around the articles or most of the text; their names must not hide it.
+
+    Articles in a named element are teasers if others lie in fewer such elements. Comments
+    count only where a page has next to nothing else.
+    """
+    around, comments, size, stated = (list(x) for x in zip(*page.named))
+    depth = [0] * len(around)
+    for n in range(1, len(around)):  # an element comes after the one around it
+        comments[n] = comments[n] or comments[around[n]]
+        depth[n] = depth[around[n]] + 1
+    free = [n for n in range(len(around)) if not comments[n]]
+    if 10 * sum(size[n] for n in free) < sum(size) and not any(stated[n] for n in free):
+        free = list(range(len(around)))
+    trusted = stated[0] or 2 * sum(stated[n] for n in free) >= sum(size[n] for n in free)
+    held = [0] * len(around)
+    for n in free:
+        held[n] = (stated if trusted else size)[n]
+    for n in range(len(around) - 1, 0, -1):
+        held[around[n]] += held[n]
+    shown = {n for n in range(1, len(around)) if 2 * held[n] > held[0]}
+    holders = [n for n in page.holders if trusted and held[n]]
+    for n in holders:
+        if depth[n] == min(depth[h] for h in holders):
+            while n:
+                shown.add(n)
+                n = around[n]
+    return frozenset(shown)
+
+
+def parsed(html: str, shown: frozenset[int] = frozenset()) -> Lines:
+    page = Lines(shown)
+    page.feed(html)
+    page.close()
+    page.end_line()
+    return page
+
+
 def content_lines(plain: np.ndarray, marks: np.ndarray, spread: float = SPREAD) -> np.ndarray:
     """Whether each line's smoothed text-to-tag ratio reaches the threshold.
 
@@ -155,10 +222,9 @@ def content_lines(plain: np.ndarray, marks: np.ndarray, spread: float = SPREAD)
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by two line feeds; empty for a null or textless page."""
-    page = Lines()
-    page.feed(html or "")
-    page.close()
-    page.end_line()
+    page = parsed(html or "")
+    if len(page.named) > 1 and (shown := wrappers(page)):
+        page = parsed(html, shown)
     lines = page.lines
     if not lines:
         return ""
