@@ -39,6 +39,27 @@ def test_names_inside_an_article():
     assert main_text(page) == "\n\n".join(["Head", LONG.strip()])
 
 
+@pytest.mark.parametrize("times", [1, 40])
+def test_text_beside_the_region_stays_however_long_the_region_is(times):
+    links = "".join(f"<li>\n    <a href={n}>link {n}</a>\n    </li>" for n in range(9))
+    article = f"<h2>Part</h2><p>{LONG}</p>" * times
+    page = f"""<body><div><h3>Topics</h3><ul>{links}</ul></div><div><h1>Head</h1><p><a href=x>Ann</a></div>
+    <div><p>A short opening.</p></div><div>{article}</div><div><p>{LONG}</p></div><div><h3>More</h3><ul>{links}</ul></div></body>"""
+    found = main_text(page).split("\n\n")
+    want = ["Head", "A short opening.", *["Part", LONG.strip()] * times, LONG.strip()]
+    assert [x for x in found if x in want] == want
+    assert times == 1 or found == want
+
+
+def test_all_stated_articles_stay_but_teasers_go():
+    first, second = f"<article><h2>One</h2><p>{LONG * 9}</p></article>", "<article><h2>Two</h2><p>Short.</p></article>"
+    teaser = "<article><h3><a href=x>Other</a></h3><p>Its first words.</p></article><article class=teaser><h3>Third</h3></article>"
+    want = ["One", (LONG * 9).strip(), "Two", "Short."]
+    assert main_text(f"<body>{first}{second}<div><h2>More</h2>{teaser}</div></body>").split("\n\n") == want
+    assert main_text(f"<main>{first}{second}{teaser}</main>").split("\n\n") == want
+    assert main_text("<main><article class=teaser><h3>Third</h3><p>Words.</article></main>") == "Third\n\nWords."
+
+
 def test_odd_pages(spark):
     html = [None, "", " ", "plain text", "<p>", "<b>a<i>b</b>c</i>", "<article></article>", "<p>" * 3000 + "deep", "a" * 300_000]
     rows = [(n, None if n % 2 else "u", h, 1) for n, h in enumerate(html)]

@@ -5,6 +5,10 @@ its characters outside links and the tags inside it. Ratios of the two are smoot
 Gaussian and parted into content and rest at a threshold. Elements whose purpose is stated
 by tag, role or class (menus, adverts, comments and the like) count as having no text, but a
 class or id doesn't hide the article or most of the text.
+
+Articles that the page states, or else the element that holds most of the content lines, are
+kept whole. Beside them only lines of links, the headings of such lines, and teasers of other
+articles go.
 """
 
 from __future__ import annotations
@@ -35,9 +39,10 @@ HIDDEN_WORDS = frozenset(
     "popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended "
     "comment comments commentlist disqus reply replies respond pagination pager widget skip".split()
 )
+TEASER_WORDS = frozenset("teaser teasers related recommended promo promotion sponsor sponsored ad ads advert".split())
 COMMENT_WORDS = frozenset("comment comments commentlist disqus reply replies respond".split())
-#: Classes such as has-sidebar and comments-open tell of a page's layout or state, not of what the element is.
-STATE = re.compile(r"(^|[-_])(has|no|with|without)[-_]|[-_](open|closed|enabled|disabled)$")
+#: Classes such as has-sidebar, comments-open and tag-promotion tell of layout, state or topic, not of what the element is.
+STATE = re.compile(r"(^|[-_])(has|no|with|without)[-_]|^(category|tag)[-_]|[-_](open|closed|enabled|disabled)$")
 #: A tag that may stay open ends when one of its row begins inside the same parent.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -46,6 +51,7 @@ CLOSE_P = frozenset(
     "main menu nav ol p pre section table ul".split()
 )
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = {f"h{n}": n for n in range(1, 7)}
 SPREAD = 1.0
 
 
@@ -65,6 +71,7 @@ class Lines(HTMLParser):
         self.articles = 0
         self.parents: list[int] = [-1]
         self.tags: list[str] = ["#page"]
+        self.teasers: set[int] = set()  # articles that class or id names so
         self.lines: list[tuple[str, int, int, int]] = []
         self.text: list[str] = []
         self.plain, self.marks, self.links = 0, 0, 0
@@ -98,6 +105,8 @@ class Lines(HTMLParser):
             around = len(self.named) - 1
             hidden = hidden or around not in self.shown
         if tag in ARTICLE:
+            if TEASER_WORDS & words:
+                self.teasers.add(len(self.parents) - 1)
             self.articles += 1
             self.holders.add(around)
         self.within.append((around, purpose))
@@ -151,15 +160,15 @@ class Lines(HTMLParser):
 
     def handle_data(self, data):
         around, purpose = self.within[-1] if self.within else (0, False)
+        size = len(data.strip())
         if not purpose:
-            size = len(data.strip())
             self.named[around][2] += size
             self.named[around][3] += size if self.articles else 0
         if self.open and self.open[-1][2]:
             return
         self.text.append(data)
         if not self.links:
-            self.plain += len(data)
+            self.plain += size
 
 
 def wrappers(page: Lines) -> frozenset[int]:
@@ -220,6 +229,64 @@ def content_lines(plain: np.ndarray, marks: np.ndarray, spread: float = SPREAD)
     return smooth >= high / 2
 
 
+def within(page: Lines, chosen: set[int]) -> np.ndarray:
+    """For each element whether it is, or lies in, one of `chosen`."""
+    inside = np.zeros(len(page.parents), bool)
+    inside[list(chosen)] = True
+    for n in range(1, len(inside)):  # an element's number is above its parent's
+        inside[n] |= inside[page.parents[n]]
+    return inside
+
+
+def teasers(page: Lines, size: np.ndarray) -> set[int]:
+    """Articles that only point to others: named so, or headed by a link and far shorter than one that isn't."""
+    articles = [n for n, tag in enumerate(page.tags) if tag == "article"]
+    first: dict[int, bool] = {}  # whether an article's first heading is a link
+    for _, plain, _, n in page.lines:
+        if page.tags[n] in HEADINGS:
+            while n > 0 and page.tags[n] != "article":
+                n = page.parents[n]
+            first.setdefault(n, not plain)
+    full = max((size[n] for n in articles if n not in page.teasers and not first.get(n)), default=0)
+    found = {n for n in articles if n in page.teasers or first.get(n) and 2 * size[n] < full}
+    # On a page of nothing but teasers they are the text.
+    return found if full or 2 * sum(size[n] for n in found) < size[0] else set()
+
+
+def region(page: Lines, held: np.ndarray, dropped: set[int]) -> set[int]:
+    """The stated articles, and if they hold less than half the content, the element that holds most of it."""
+    chosen = {n for n, tag in enumerate(page.tags) if tag == "article" and n not in dropped}
+    inside = within(page, chosen)
+    outer = [n for n in chosen if not inside[page.parents[n]]]
+    if chosen and 2 * sum(held[n] for n in outer) >= held[0]:
+        return chosen
+    best = max((n for n, tag in enumerate(page.tags) if tag == "main"), key=lambda n: held[n], default=0)
+    if not best or 2 * held[best] < held[0]:
+        best = 0
+        while True:  # down while one element holds nearly all the content
+            inner = [n for n in range(best + 1, len(held)) if page.parents[n] == best and held[n] > 0.9 * held[0]]
+            if not inner or not held[0] or page.tags[inner[0]] in ("p", "table", "ul", "ol", "dl", "blockquote"):
+                break
+            best = inner[0]
+    return chosen | {best}
+
+
+def kept_lines(page: Lines, inside: np.ndarray, dropped: np.ndarray) -> list[str]:
+    """Lines inside the region, and those beside it that aren't links or the headings of nothing but links."""
+    kept = []
+    under: list[bool | None] = [None] * 7  # by rank of a heading: whether lines below it are kept; None without lines
+    for text, plain, _, n in reversed(page.lines):
+        rank = HEADINGS.get(page.tags[n], 7)
+        keep = inside[n] or 2 * plain >= len(text)
+        if rank < 7 and not inside[n]:
+            keep = under[rank] is not False if keep else bool(under[rank])
+        keep = bool(keep and not dropped[n])
+        under = [bool(u) or keep if r < rank else None for r, u in enumerate(under)]
+        if keep:
+            kept.append(text)
+    return kept[::-1]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by two line feeds; empty for a null or textless page."""
     page = parsed(html or "")
@@ -229,25 +296,13 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     plain, marks = np.array([x[1] for x in lines]), np.array([x[2] for x in lines])
-    weight = np.where(content_lines(plain, marks), plain, 0)
-    held = np.zeros(len(page.parents))
-    np.add.at(held, [x[3] for x in lines], weight)
-    for n in range(len(held) - 1, 0, -1):  # an element's number is above its parent's
-        held[page.parents[n]] += held[n]
-    stated = [n for n, tag in enumerate(page.tags) if tag in ARTICLE]
-    best = max(stated, key=lambda n: (held[n], n), default=0)
-    if not stated or 2 * held[best] < held[0]:
-        best = 0
-        while True:  # down while one element holds nearly all the content
-            inner = [n for n in range(best + 1, len(held)) if page.parents[n] == best and held[n] > 0.9 * held[0]]
-            if not inner or not held[0] or page.tags[inner[0]] in ("p", "table", "ul", "ol", "dl", "blockquote"):
-                break
-            best = inner[0]
-    inside = np.zeros(len(held), bool)
-    inside[best] = True
-    for n in range(best + 1, len(held)):
-        inside[n] |= inside[page.parents[n]]
-    return "\n\n".join(text for text, _, _, n in lines if inside[n])
+    held, size = np.zeros(len(page.parents)), np.zeros(len(page.parents))
+    for total, weight in ((held, np.where(content_lines(plain, marks), plain, 0)), (size, plain)):
+        np.add.at(total, [x[3] for x in lines], weight)
+        for n in range(len(total) - 1, 0, -1):  # an element's number is above its parent's
+            total[page.parents[n]] += total[n]
+    dropped = teasers(page, size)
+    return "\n\n".join(kept_lines(page, within(page, region(page, held, dropped)), within(page, dropped)))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
