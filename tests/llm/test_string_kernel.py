@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from tierwise.llm import jobs, string_kernel
 
 
@@ -14,6 +16,19 @@ def test_held_out_accuracy(spark, sf_medium):
     assert sum(r.lang_pred == truth[r.doc_id] for r in held) >= 0.97 * len(held)
 
 
+def test_scripts_with_many_characters():
+    """Made-up texts in seven languages, two of them in large scripts and with fewer texts."""
+    rng = random.Random(3)
+    letters = {"en": "etaoinshrdlu", "de": "enisratdhuäöüß", "fr": "esaitnruléèàç", "ru": "оеаинтсрвлкмдпуяыьгзбчйхжшюцщэфъё", "el": "αβγδεζηθικλμνξοπρσςτυφχψω"}
+    letters |= {"zh": [chr(0x4E00 + n) for n in range(900)], "ko": [chr(0xAC00 + n) for n in range(900)]}
+    words = {k: ["".join(rng.choices(v, k=4)) for _ in range(300)] for k, v in letters.items()}
+    rows = [(k, " ".join(rng.choices(words[k], k=60))) for k in words for _ in range(60 if k in ("zh", "ko") else 300)]
+    model = string_kernel.fit(rows[::2])
+    found = model.scores([text for _, text in rows[1::2]])
+    assert [model.languages[n] for n in found.argmax(1)] == [k for k, _ in rows[1::2]]
+    assert found.max(1).min() > 0.3
+
+
 def test_odd_texts_and_nothing_to_learn_from(spark, odd_documents, odd_texts, no_documents):
     model = string_kernel.learn_languages(odd_documents)
     for r in string_kernel.identify(odd_documents, model).collect():

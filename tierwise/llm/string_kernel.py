@@ -17,8 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Most frequent characters of the training texts that are told apart; all others count as one.
-SYMBOLS = 64
+#: Columns that n-grams are hashed into, as a power of two. Characters of every script are told apart.
+BITS = 18
+#: Odd multipliers for the characters of an n-gram, the last one first.
+FACTORS = np.array((0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D), np.uint32)
 #: Texts of each language to fit on, and how many of them are landmarks. They bound what the driver reads.
 PER_LANGUAGE, LANDMARKS = 300, 60
 RIDGE = 1e-2
@@ -29,42 +31,37 @@ SCHEMA = "lang_pred string, score double"
 @dataclass(frozen=True)
 class Model:
     languages: list[str]
-    codes: np.ndarray  # code point -> symbol
-    weights: np.ndarray  # n-gram x language
-
-    def grams(self, text: str) -> np.ndarray:
-        """Numbers of the n-grams that occur in a text, whole and in lower case."""
-        return present(self.codes, text)
+    weights: np.ndarray  # column of n-grams x language
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        """One row of one-versus-rest scores for each text, near 1 for its language and -1 for others."""
-        rows = [self.grams(t) for t in texts]
+        """One row of one-versus-rest scores for each text, near 1 for its language and -1 for others.
+
+        The share of n-grams that no landmark holds is taken off, so that other scripts score low too.
+        """
+        rows = [present(t) for t in texts]
         sizes = np.array([len(r) for r in rows])
         starts = np.cumsum(sizes) - sizes
-        sums = np.add.reduceat(self.weights[np.concatenate(rows)], starts)
-        return sums / np.sqrt(sizes)[:, None]
-
-
-def present(codes: np.ndarray, text: str) -> np.ndarray:
-    c = codes[np.frombuffer(text.lower().encode("utf-32-le"), "<u4")].astype(np.int32)
-    flags = np.zeros(SYMBOLS + SYMBOLS**2 + SYMBOLS**3, bool)
-    flags[c] = True
-    pairs = c[:-1] * SYMBOLS + c[1:]
-    flags[SYMBOLS + pairs] = True
-    flags[SYMBOLS + SYMBOLS**2 + pairs[:-1] * SYMBOLS + c[2:]] = True
+        found = self.weights[np.concatenate(rows)]
+        strange = np.add.reduceat(found[:, 0] == 0, starts, dtype=np.int64) / sizes
+        return np.add.reduceat(found, starts) / np.sqrt(sizes)[:, None] - strange[:, None]
+
+
+def present(text: str) -> np.ndarray:
+    """Columns of the n-grams that occur in a text, whole and in lower case."""
+    c = np.frombuffer(text.lower().encode("utf-32-le"), "<u4") + np.uint32(1)
+    flags = np.zeros(1 << BITS, bool)
+    grams = c * FACTORS[0]
+    flags[grams >> np.uint32(32 - BITS)] = True
+    for n in (1, 2):
+        grams = grams[1:] + c[:-n] * FACTORS[n]
+        flags[grams >> np.uint32(32 - BITS)] = True
     return np.flatnonzero(flags)
 
 
 def fit(rows: list[tuple[str, str]], landmarks: int = LANDMARKS) -> Model:
     """Fit on (language, text) pairs; texts are not empty. The first `landmarks` of each language are landmarks."""
     languages = sorted({lang for lang, _ in rows})
-    often = Counter()
-    for _, text in rows:
-        often.update(text.lower())
-    codes = np.zeros(0x110000, np.uint8)
-    for n, (char, _) in enumerate(sorted(often.items(), key=lambda x: (-x[1], x[0]))[: SYMBOLS - 1]):
-        codes[ord(char)] = n + 1
-    grams = [present(codes, text) for _, text in rows]
+    grams = [present(text) for _, text in rows]
     seen: Counter = Counter()
     chosen = []
     for n, (lang, _) in enumerate(rows):
@@ -73,7 +70,7 @@ def fit(rows: list[tuple[str, str]], landmarks: int = LANDMARKS) -> Model:
         seen[lang] += 1
     # Columns only for n-grams that occur in a landmark; the last one stands for all others.
     used = np.unique(np.concatenate([grams[n] for n in chosen]))
-    column = np.full(SYMBOLS + SYMBOLS**2 + SYMBOLS**3, len(used))
+    column = np.full(1 << BITS, len(used))
     column[used] = np.arange(len(used))
     base = np.zeros((len(used) + 1, len(chosen)))
     for k, n in enumerate(chosen):
@@ -90,7 +87,7 @@ def fit(rows: list[tuple[str, str]], landmarks: int = LANDMARKS) -> Model:
     ridge_weights = root @ np.linalg.solve(ridge, features.T @ (weight * target))
     weights = np.zeros((len(column), len(languages)), np.float32)
     weights[used] = base[:-1] @ ridge_weights
-    return Model(languages, codes, weights)
+    return Model(languages, weights)
 
 
 def training_rows(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> list[tuple[str, str]]:
