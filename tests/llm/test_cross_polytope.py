@@ -27,6 +27,19 @@ def test_recall_on_all_queries(spark, sf_medium):
     assert sum(hits) >= 0.9 * 20 * len(queries)
 
 
+def test_small_tables_give_all_vectors(spark, monkeypatch):
+    monkeypatch.setattr(cross_polytope, "BUCKET", 6)
+    rng = np.random.default_rng(2)
+    vectors = {n: rng.normal(size=64 if n < 15 else 48) for n in range(40)}
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in vectors.items()], "vec_id long, embedding array<double>")
+    found: dict[int, list] = {}
+    for r in sorted(cross_polytope.nearest(table, table, 20).collect(), key=lambda r: (r.query_id, r.rank)):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for query in range(15):
+        assert found[query] == brute({n: vectors[n] for n in range(15)}, query, 20), query
+    assert {len(found[query]) for query in range(15, 40)} == {20}
+
+
 def test_copies_ties_lengths_and_unusable_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(6, 5))

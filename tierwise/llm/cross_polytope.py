@@ -3,7 +3,8 @@
 A hash turns unit vectors by a pseudo-random rotation (signs and fast Hadamard transforms,
 three times) and names the nearest signed axis. An index has several such tables. A query
 looks into the buckets of its nearest axes in each table, and what it finds there is ranked
-by exact inner products in double precision.
+by exact inner products in double precision. A query that finds too few vectors there is
+compared with all.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def hashed(vectors: DataFrame, probes: int, tables: int) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
-    """query_id, rank, vec_id, score: the k nearest found of each query, the largest inner product first.
+    """query_id, rank, vec_id, score: the k nearest found of each query, or all if there are fewer, the largest inner product first.
 
     `vectors` has vec_id and embedding; `queries` has the vec_id of rows to search for, which
     don't find themselves. Ties go to the smaller vec_id. Vectors that are null, zero or have
@@ -104,10 +105,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
                                          "score": score.reshape(-1), "ids": copies[best].reshape(-1)}))
         return pd.concat(out) if out else pd.DataFrame(columns=["query", "id", "score", "ids"], dtype=object)
 
-    keys = [*place, "part"]
-    met = held.groupBy(*keys).cogroup(probed.groupBy(*keys)).applyInPandas(rank, "query long, id long, score double, ids array<long>")
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    top = met.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
+    def best(held: DataFrame, probed: DataFrame, keys: list[str]) -> DataFrame:
+        met = held.groupBy(*keys).cogroup(probed.groupBy(*keys)).applyInPandas(rank, "query long, id long, score double, ids array<long>")
+        order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+        return met.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
+
+    near = stage(best(held, probed, [*place, "part"]), "near")
+    enough = near.groupBy("query").agg(F.sum(F.size("ids")).alias("found")).where(F.col("found") > k).select("query")
+    lacking = stage(wanted.join(enough, F.col("id") == F.col("query"), "left_anti"), "lacking")
+    lengths = distinct.join(lacking.select("dim").distinct(), "dim", "left_semi").groupBy("dim")
+    blocks = lengths.agg(F.ceil(F.count("*") / BUCKET).cast("int").alias("parts"))
+    every = distinct.join(blocks, "dim").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
+    lacking = lacking.join(blocks, "dim").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    top = near.join(enough, "query", "left_semi").unionByName(best(every, lacking, ["dim", "part"]))
     ranked = F.array_sort(F.flatten(F.collect_list(F.transform("ids", lambda i: F.struct((-F.col("score")).alias("away"), i.alias("vec_id"))))))
     answers = top.groupBy("query").agg(F.slice(ranked, 1, k + 1).alias("found"))
     known = wanted.select("vector", F.col("id").alias("query")).join(answers, "query").select("vector", "found")
