@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tierwise.llm import jaccard_join, jobs
@@ -58,6 +59,16 @@ def test_all_links_are_found(spark, sf_medium, odd_texts, width, per_cent):
     assert found == brute(texts, width, per_cent)
 
 
+@pytest.mark.parametrize("per_cent", [50, 60, 66, 80])
+def test_sets_of_distant_size_classes_share_a_key(per_cent):
+    """The smaller set lies in the larger one, which has as many n-grams as a link allows."""
+    rng = np.random.default_rng(per_cent)
+    for size in range(1, 300):
+        grams = np.unique(rng.integers(0, 2**64, 100 * size // per_cent, np.uint64))
+        part = np.sort(rng.permutation(grams)[:size])
+        assert np.isin(jaccard_join.fragment_keys(part, per_cent), jaccard_join.fragment_keys(grams, per_cent)).any(), size
+
+
 def test_large_groups_in_blocks(spark, monkeypatch):
     """A family cut into many blocks gives the same groups."""
     rng = random.Random(5)

@@ -95,12 +95,13 @@ def fragment_keys(grams: np.ndarray, per_cent: int) -> np.ndarray:
     Linked sets of at most `top` n-grams each differ in at most D = 2 * top * (1 - t) / (1 + t)
     of them. The order is cut into D + 1 fragments and a few more, which make up for fragments
     that are empty in both sets: those have no key unless a set has more of them than that.
-    A set near the end of its size class also has keys of the next one.
+    A set also has keys of each larger size class that a linked set can fall into.
     """
     number, top = size_class(len(grams))
     classes = [(number, top)]
-    if 100 * len(grams) >= per_cent * (top + 1):
-        classes.append(size_class(top + 1))
+    while 100 * len(grams) >= per_cent * (top + 1):
+        number, top = size_class(top + 1)
+        classes.append((number, top))
     sums = np.concatenate((np.zeros(1, U), np.cumsum(mix(grams), dtype=U)))
     keys = []
     for k, most in classes:
