@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -48,6 +49,18 @@ def test_token_counts(spark, sf_medium, odd_documents, vocabularies):
         assert r.n_tokens == len(library.encode(texts[r.doc_id], add_special_tokens=False).ids), texts[r.doc_id][:60]
 
 
+def test_pre_tokens_of_all_scripts(vocabularies):
+    """Texts of any characters, made up at random, are counted by pre-token too."""
+    known, rng = PreTokens(os.path.join(vocabularies, "byte_bpe_50k.json")), random.Random(1)
+    some = "漢字中文हिन्दी🎉👩‍👩‍👧한국어ไทย  \n\t\u3000\xa0é e\u0301ab'll 12٣½!?.,"
+    texts = ["漢字 हिन्दी 🎉🎉", *("".join(rng.choices(some, k=rng.randrange(1, 60))) for _ in range(2000))]
+    texts += ["".join(chr(rng.choice((rng.randrange(1, 0xD800), rng.randrange(0xE000, 0x110000)))) for _ in range(40)) for _ in range(500)]
+    for text in texts:
+        assert "".join(known.pieces(text)) == text
+    want = [len(e.ids) for e in known.library.encode_batch(texts, add_special_tokens=False)]
+    assert piece_counts.count_texts(known, texts) == want
+
+
 def test_small_memory_of_pre_tokens(vocabularies):
     known = PreTokens(os.path.join(vocabularies, "word_bpe_49k.json"), keep=3)
     for text in ("one two three four five", "four five six", "one"):

@@ -15,7 +15,7 @@ import regex
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 #: Letters, digits and marks here are classed alike by every Unicode version in use; texts with
-#: other characters go through the library whole.
+#: other characters are split by the library.
 STABLE = re.compile("[\x00-˿Α-ΡΤ-ώА-я -⁯€]*")
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_END = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -72,7 +72,9 @@ class PreTokens:
     def pieces(self, text: str) -> list[str] | None:
         """Pre-tokens of a text without special strings; None if only the library can tell."""
         if not (text.isascii() or STABLE.fullmatch(text)):
-            return None
+            if self.folds:
+                return None
+            return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
         if self.folds:
             text = unicodedata.normalize("NFC", text).lower()  # white space only parts pre-tokens here
         return self.pattern.findall(text)
