@@ -25,6 +25,8 @@ FACTORS = np.array((0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D), np.uint32)
 PER_LANGUAGE, LANDMARKS = 300, 60
 RIDGE = 1e-2
 UNKNOWN = "und"
+#: Texts of some length in a language that wasn't learned score below this, those in a learned one above.
+UNLIKE = 0.4
 SCHEMA = "lang_pred string, score double"
 
 
@@ -132,3 +134,30 @@ def learn_languages(labelled: DataFrame) -> Model | None:
     """Fit on a bounded sample of `labelled` (doc_id, text, lang); None if no row can be used."""
     rows = training_rows(labelled)
     return fit(rows) if rows else None
+
+
+def learn_with_limits(labelled: DataFrame) -> tuple[Model | None, list[float]]:
+    """As learn_languages, but with a quarter of the sample held out to set `least_scores`."""
+    by_language: dict[str, list[tuple[str, str]]] = {}
+    for row in training_rows(labelled):
+        by_language.setdefault(row[0], []).append(row)
+    learned = [row for rows in by_language.values() for n, row in enumerate(rows) if n % 4 < 3]
+    held_out = [row for rows in by_language.values() for row in rows[3::4]]
+    model = fit(learned) if learned else None
+    return model, least_scores(model, held_out) if held_out else [0.0]
+
+
+def least_scores(model: Model, held_out: list[tuple[str, str]]) -> list[float]:
+    """Scores that texts in a learned language exceed: the n-th is for 2**n characters up to twice as many.
+
+    UNLIKE, or less where the beginnings of held-out texts, cut to that length, score little:
+    short texts tell less. The last one holds for all longer texts.
+    """
+    limits = []
+    for n in range(1 + max(len(text) for _, text in held_out).bit_length()):
+        cut = [text[: 1 << n] for _, text in held_out if len(text) >= 1 << n and has_letter(text[: 1 << n])]
+        if cut:
+            least = min(float((model.scores(cut[k : k + 256]).max(1).min() + 1) / 2) for k in range(0, len(cut), 256))
+            # Twice as far below a half, as the sample doesn't hold the least score of all.
+            limits.append(max(0.0, min(UNLIKE, 2 * least - 0.5)))
+    return limits or [0.0]
