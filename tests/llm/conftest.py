@@ -16,7 +16,7 @@ def odd_texts() -> list[str | None]:
         None, "", " ", "\n\t\r\x0b\x0c", "a", "one two", "one two", "One TWO three", "one two three", "\x00\x1c\x85\xa0x",
         "ΣΑΣ İstanbul 漢字 हिन्दी 🎉🎉 é é", "<|endoftext|>a<|endoftext|> <|startoftext|>", "word " * 30_000, "x" * 5_000,
         "_ - , .", "a　b a_b a-b", " " * 45 + "z",
-    ]
+    ]
 
 
 @pytest.fixture(scope="session")

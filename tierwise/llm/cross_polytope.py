@@ -102,7 +102,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
                 best = np.argsort(-np.round(q @ x.T, 14), axis=1, kind="stable")[:, : k + 1]
                 score = (q[:, None, :] * x[best]).sum(2)
                 out.append(pd.DataFrame({"query": np.repeat(some["id"].to_numpy(), best.shape[1]), "id": ids[best].reshape(-1),
-                                         "score": score.reshape(-1), "ids": copies[best].reshape(-1)}))
+                                         "score": score.reshape(-1), "ids": copies[best].reshape(-1)}))
         return pd.concat(out) if out else pd.DataFrame(columns=["query", "id", "score", "ids"], dtype=object)
 
     def best(held: DataFrame, probed: DataFrame, keys: list[str]) -> DataFrame:

@@ -271,7 +271,7 @@ def similar_documents(documents: DataFrame, width: int, per_cent: int) -> DataFr
     near = links(
         rows.select("doc_id", "n_shingles", "parity"), members,
         lambda g: near_parts(g["doc_id"].to_numpy(), g["n_shingles"].to_numpy(), g["parity"].tolist(), per_cent),
-    )
+    )
     near = connected_components(near).select(F.col("component").alias("root"), F.col("node").alias("id"))
     members = stage(near.join(sizes, "id").select("root", "id", "n_shingles"), "near-members")
     grouped = documents.sparkSession.sparkContext.broadcast(marks(members.select("id")))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm import (
-    cross_polytope, fm_index, jaccard_join, page_text, piece_counts, secret_ledger, string_kernel, suffix_pieces,
-    token_archive, virtual_slots,
+    chat_log, cross_polytope, fm_index, jaccard_join, page_text, phrase_tries, piece_counts, secret_ledger,
+    string_kernel, suffix_pieces, token_archive, virtual_slots,
 )
 from tierwise.llm.shared import shared_folder
 
@@ -78,7 +78,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return virtual_slots.place(records, shared_folder(spark, "slot-map"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("row").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
-    )
+    )
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,4 +107,30 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(items.cast("binary"), 256).alias("items_sha256"), (hits > 0).alias("contaminated"),
-    )
+    )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words attract each other most."""
+    return phrase_tries.collocations(table(spark, folder, "documents"))
+
+
+def chat_texts(conversations: DataFrame) -> DataFrame:
+    """Every conversation as one training text, described as read back from it.
+
+    `conversations` holds a row for each message, in the order of `turn` (nulls first); rows with
+    the same turn keep their order. Each enters the log as one event.
+    """
+    message = F.struct("turn", F.monotonically_increasing_id().alias("row"))
+    delta = [F.lit(0).alias("seq"), F.lit(chat_log.DELTA).alias("kind")]
+    events = conversations.select("conv_id", message.alias("message"), *delta, "role", "text")
+    texts = chat_log.training_texts(chat_log.final_messages(events))
+    read = texts.select("conv_id", chat_log.formatted(F.col("segments")).alias("text"), F.filter("segments", lambda s: s["loss"]).alias("learned"))
+    read = read.withColumn("turns", chat_log.turns_of(F.col("text")))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join(F.transform("learned", lambda s: chat_log.unescaped(s["text"])), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )

@@ -45,7 +45,7 @@ COMMENT_WORDS = frozenset("comment comments commentlist disqus reply replies res
 STATE = re.compile(r"(^|[-_])(has|no|with|without)[-_]|^(category|tag)[-_]|[-_](open|closed|enabled|disabled)$")
 #: A tag that may stay open ends when one of its row begins inside the same parent.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-        "th": {"td", "th"}, "option": {"option"}}
+        "th": {"td", "th"}, "option": {"option"}}
 CLOSE_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
     "main menu nav ol p pre section table ul".split()
