@@ -125,7 +125,7 @@ def test_rank_within_keeps_every_row_of_a_large_input(spark):
     per_group = ranked.groupBy("g").agg(
         F.count("*").alias("rows"), F.min("rank").alias("low"), F.max("rank").alias("high"),
         F.count_distinct("rank").alias("distinct"), F.max("n").alias("n"),
-    ).collect()
+    ).collect()
     assert sum(r["rows"] for r in per_group) == n and len(per_group) == 3
     for r in per_group:
         assert (r["low"], r["high"], r["distinct"], r["n"]) == (1, r["rows"], r["rows"], r["rows"])
