@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 
 from tierwise.llm import phrase_tries
 
@@ -71,7 +72,17 @@ def test_trie_holds_each_phrase_and_no_other():
     pairs = np.unique(codes[np.minimum(rng.zipf(1.3, (20000, 2)), 3000) - 1], axis=0)  # a few words begin most pairs
     trie = phrase_tries.DoubleArray([pairs])
     text = codes[np.minimum(rng.zipf(1.3, 50000), 3000) - 1]
-    _, reached = trie.states(text)
+    _, reached = trie.states(text, np.zeros(len(text)))
     found = collections.Counter(map(tuple, trie.path(reached, 2).tolist()))
     known = set(map(tuple, pairs.tolist()))
     assert found == collections.Counter(p for p in zip(text.tolist(), text[1:].tolist()) if p in known)
+
+
+def test_texts_are_cut_between_pieces_only(monkeypatch):
+    monkeypatch.setattr(phrase_tries, "BYTES", 30)
+    text = "one two three. " * 20 + "a piece that is longer than what is handled at a time. end"
+    whole = [b.phrase(i, 1) + str(b.codes[i]) for b in phrase_tries.blocks(iter([pd.DataFrame({"lang": ["en"], "text": [text]})])) for i in range(len(b.codes))]
+    monkeypatch.setattr(phrase_tries, "BYTES", 1 << 21)
+    [block] = phrase_tries.blocks(iter([pd.DataFrame({"lang": ["en"], "text": [text]})]))
+    assert whole == [block.phrase(i, 1) + str(block.codes[i]) for i in range(len(block.codes))]
+    assert len(set(block.codes[:3])) == 3 and (block.codes[:3] == block.codes[3:6]).all()

@@ -10,7 +10,7 @@ Three passes over the texts, each a map over partitions followed by a sum:
    once, a word at a time, and the states they reach are counted. Larger sets of candidates
    take more passes, not more memory.
 
-Words are told apart by 64-bit hashes that include the language.
+Words are told apart by 64-bit hashes that include the language; only words made to collide would.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,60 +28,84 @@ from tierwise.llm.shared import stage
 BUCKETS = 1 << 26
 BLOCK = 1 << 16
 PART = 1 << 20
-#: Words handled at a time, and the words whose hashes a task remembers.
-WORDS = 1 << 19
+#: Bytes of text handled at a time, and phrases that a task remembers or passes on at once.
+BYTES = 1 << 21
+HELD = 1 << 19
 NO_LANGUAGE = "und"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Every separator becomes a full stop; lower-casing bytes changes A-Z alone.
-_SEPARATORS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
+#: Every separator becomes a full stop, a tab a space; lower-casing bytes changes A-Z alone.
+_PLAIN = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" " + b"." * 9)
+_STOP, _SPACE = b". "
+_BASE = 0xD1342543DE82EF95  # odd, so that it has an inverse modulo 2^64
+_BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 
 
-class Codes(dict):
-    """Hashes of the words of one language. A full stop, which parts phrases, is 0."""
+def powers_of(base: int, count: int) -> np.ndarray:
+    """base^0, base^1, ... modulo 2^64."""
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
-    def __init__(self, lang: str):
-        super().__init__({b".": 0})
-        self.seed = zlib.crc32(lang.encode())
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > WORDS:
-            self.clear()
-            self[b"."] = 0
-        code = self[word] = xxhash.xxh3_64_intdigest(word, self.seed) or 1
-        return code
+class Block:
+    """Words of one language: where each starts and ends in `data`, its hash, and the number of its piece.
 
+    A hash is the sum of the word's bytes times powers of a number modulo 2^64, from running sums over all bytes.
+    """
 
-def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """(language, words, their codes) of about WORDS words each, whole texts, with breaks between texts."""
-    codes: dict[str, Codes] = {}
-    held: dict[str, list[bytes]] = {}
+    powers = inverses = np.ones(1, np.uint64)
+
+    def __init__(self, lang: str, data: bytes):
+        self.lang, self.data = lang, data
+        if len(Block.powers) <= len(data):
+            size = max(len(data), BYTES) + 1
+            Block.powers, Block.inverses = powers_of(_BASE, size), powers_of(pow(_BASE, -1, 1 << 64), size)
+        chars = np.frombuffer(data, np.uint8)
+        edge = np.diff(((chars != _STOP) & (chars != _SPACE)).view(np.int8), prepend=0, append=0)
+        self.starts, self.ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[chars] * self.powers[: len(chars)])])
+        codes = (sums[self.ends] - sums[self.starts]) * self.inverses[self.starts] + np.uint64(zlib.crc32(lang.encode()))
+        self.codes = (codes ^ (codes >> np.uint64(32))) * _MIX
+        self.pieces = np.cumsum(chars == _STOP, dtype=np.int32)[self.starts]
 
-    def coded(lang):
-        words = held.pop(lang)
-        known = codes.setdefault(lang, Codes(lang))
-        return lang, words, np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    def phrase(self, first: int, size: int) -> str:
+        return b" ".join(self.data[self.starts[first] : self.ends[first + size - 1]].split()).decode()
+
+
+def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
+    """All words, about BYTES of text at a time. Texts are cut between pieces only, where no phrase is."""
+    held: dict[str, list[bytes]] = {}
+    size = 0
+
+    def parts():
+        for lang, texts in held.items():
+            data, at = b".".join(texts), 0
+            while at < len(data):
+                end = data.rfind(b".", at, at + BYTES) if len(data) - at > BYTES else len(data)
+                end = end if end > at else data.find(b".", at + 1)
+                end = end if end > at else len(data)
+                yield Block(lang, data[at:end])
+                at = end
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
-            words = held.setdefault(lang, [])
-            words += text.encode().lower().translate(_SEPARATORS).replace(b".", b" . ").split()
-            words.append(b".")
-            if len(words) >= WORDS:
-                yield coded(lang)
-            elif len(held) > 100 and sum(map(len, held.values())) >= WORDS:
-                yield from [coded(x) for x in list(held)]
-    yield from [coded(x) for x in list(held)]
-
-
-def phrase_hashes(codes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(starts, hashes) of all phrases of 2, 3, ... words; breaks are in none of them."""
-    starts, hashes = np.flatnonzero(codes), codes[codes != 0]
+            held.setdefault(lang, []).append(text.encode().lower().translate(_PLAIN))
+            size += len(text)
+            if size >= BYTES:
+                yield from parts()
+                held, size = {}, 0
+    yield from parts()
+
+
+def phrase_hashes(block: Block, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(first words, hashes) of all phrases of 2, 3, ... words, each within a piece."""
+    starts, hashes = np.arange(len(block.codes)), block.codes
     for size in range(2, longest + 1):
-        inside = starts + size - 1 < len(codes)
+        inside = starts + size - 1 < len(block.codes)
+        starts, hashes = starts[inside], hashes[inside]
+        inside = block.pieces[starts] == block.pieces[starts + size - 1]
         starts, hashes = starts[inside], hashes[inside]
-        last = codes[starts + size - 1]
-        starts, hashes = starts[last != 0], hashes[last != 0]
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * _MIX + last[last != 0]
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * _MIX + block.codes[starts + size - 1]
         yield starts, hashes
 
 
@@ -96,8 +119,8 @@ def frequent_buckets(texts: DataFrame, least: int, longest: int) -> np.ndarray:
 
     def count(batches):
         table = np.zeros(BUCKETS, np.uint8)
-        for _, _, codes in blocks(batches):
-            for _, hashes in phrase_hashes(codes, longest):
+        for block in blocks(batches):
+            for _, hashes in phrase_hashes(block, longest):
                 at, n = np.unique(bucket(hashes), return_counts=True)
                 table[at] = np.minimum(table[at] + np.minimum(n, top).astype(np.uint8), top)
         for i in range(0, BUCKETS, BLOCK):
@@ -121,38 +144,40 @@ def frequent_buckets(texts: DataFrame, least: int, longest: int) -> np.ndarray:
     return found
 
 
+def word_columns(longest: int) -> list[str]:
+    """Columns with the hashes of a phrase's words; null after its last."""
+    return [f"w{i}" for i in range(longest)]
+
+
 def candidates(texts: DataFrame, least: int, longest: int) -> DataFrame:
-    """(lang, phrase, size, words: codes), each phrase once, that may occur `least` times: no frequent one is missing."""
+    """(lang, phrase, size, word columns), each phrase once, that may occur `least` times: no frequent one is missing."""
     bits = texts.sparkSession.sparkContext.broadcast(frequent_buckets(texts, least, longest))
+    columns = word_columns(longest)
 
     def find(batches):
-        table, seen = bits.value, set()
-        for lang, words, codes in blocks(batches):
-            shorter = codes != 0  # by start, whether the phrase that is a word shorter passes
-            for size, (starts, hashes) in enumerate(phrase_hashes(codes, longest), 2):
+        table = bits.value
+        seen = np.zeros(HELD * 4, np.uint64)  # one phrase for each place; forgotten ones come again and meet below
+        for block in blocks(batches):
+            shorter = np.ones(len(block.codes) + 1, bool)  # by first word, whether the phrase that is a word shorter passes
+            for size, (starts, hashes) in enumerate(phrase_hashes(block, longest), 2):
                 at = bucket(hashes)
                 passed = (table[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
                 passed &= shorter[starts] & shorter[starts + 1]
                 starts, hashes = starts[passed], hashes[passed]
-                shorter = np.zeros(len(codes), bool)
+                shorter = np.zeros(len(block.codes) + 1, bool)
                 shorter[starts] = True
                 fresh, first = np.unique(hashes, return_index=True)
-                picked = [i for h, i in zip(fresh.tolist(), starts[first].tolist()) if h not in seen]
-                seen.update(fresh.tolist())
-                if picked:
-                    yield pd.DataFrame(
-                        {
-                            "lang": lang,
-                            "phrase": [b" ".join(words[i : i + size]).decode() for i in picked],
-                            "size": size,
-                            "words": list(codes[np.add.outer(picked, range(size))].view(np.int64)),
-                        }
-                    )
-            if len(seen) > 4 * WORDS:  # forgetting them repeats rows, which are dropped below
-                seen = set()
-
-    found = texts.mapInPandas(find, "lang string, phrase string, size int, words array<long>")
-    return found.groupBy("words").agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase"), F.first("size").alias("size"))
+                place = fresh % np.uint64(len(seen))
+                new = seen[place] != fresh
+                seen[place] = fresh
+                first = starts[first[new]]
+                if len(first):
+                    words = {c: block.codes[first + i].view(np.int64) if i < size else None for i, c in enumerate(columns)}
+                    phrases = [block.phrase(i, size) for i in first.tolist()]
+                    yield pd.DataFrame({"lang": block.lang, "phrase": phrases, "size": size, **words})
+
+    found = texts.mapInPandas(find, f"lang string, phrase string, size int, {', '.join(f'{c} long' for c in columns)}")
+    return found.groupBy("size", *columns).agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase"))
 
 
 class DoubleArray:
@@ -170,19 +195,21 @@ class DoubleArray:
         self.radix = int(np.ceil(len(self.words) ** (1 / self.DIGITS))) + 1
         single = np.arange(len(self.words))[:, None]
         rows = [self.digits(x) for x in (single, *(np.searchsorted(self.words, p) for p in phrases))]
-        at = [np.zeros(len(r), np.int64) for r in rows]  # each phrase's node so far; 0 is the root
-        parents, digits, total = [np.array([-1])], [np.array([0])], 1
+        at = [np.zeros(len(r), np.int32) for r in rows]  # each phrase's node so far; 0 is the root
+        parents, digits, total = [np.array([-1], np.int32)], [np.array([0], np.int32)], 1
         for depth in range(max(r.shape[1] for r in rows)):
             going = [i for i, r in enumerate(rows) if r.shape[1] > depth]
             edges, back = np.unique(np.concatenate([at[i] * self.radix + rows[i][:, depth] for i in going]), return_inverse=True)
             parents.append(edges // self.radix)
             digits.append(edges % self.radix)
             for i, nodes in zip(going, np.split(back, np.cumsum([len(at[i]) for i in going])[:-1])):
-                at[i] = nodes + total
+                at[i] = (nodes + total).astype(np.int32)
             total += len(edges)
+        del rows, edges, back, nodes
         parent, digit = np.concatenate(parents), np.concatenate(digits)
         bases, size = self._placed(parent[1:], digit[1:], total, np.random.default_rng(seed))
-        slot = np.where(parent < 0, 0, bases[parent] + digit)
+        slot = bases[parent] + digit
+        slot[0] = 0
         self.base, self.check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
         self.base[slot], self.check[slot[1:]] = bases, slot[parent[1:]]
         self.depth = np.zeros(size, np.int8)  # in words; 0 between words
@@ -192,7 +219,7 @@ class DoubleArray:
 
     def digits(self, numbers: np.ndarray) -> np.ndarray:
         powers = self.radix ** np.arange(self.DIGITS - 1, -1, -1)
-        return (numbers[..., None] // powers % self.radix).reshape(*numbers.shape[:-1], -1)
+        return np.stack([(numbers[:, i] // p % self.radix).astype(np.int32) for i in range(numbers.shape[1]) for p in powers], axis=1)
 
     def _placed(self, parent: np.ndarray, digit: np.ndarray, total: int, rng) -> tuple[np.ndarray, int]:
         """A base for each node at which the slots of all its children are free, and the number of slots.
@@ -204,7 +231,7 @@ class DoubleArray:
         largest = np.argsort(-sizes, kind="stable")
         heads, starts, sizes = heads[largest], starts[largest], sizes[largest]
         slots = int(max(2 * total, (sizes * np.cumsum(sizes)).max() / 4)) + 2 * self.radix + 1
-        free, bases = np.ones(slots, bool), np.zeros(total, np.int64)
+        free, bases = np.ones(slots, bool), np.zeros(total, np.int32)
         free[0], todo, again = False, 0, np.zeros(0, np.int64)
         while todo < len(heads) or len(again):
             # as many families at a time as hardly get into each other's way
@@ -226,8 +253,8 @@ class DoubleArray:
             again = now[failed]
         return bases, slots
 
-    def states(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """The states that all positions reach after one word, two words, ...; positions without one drop out."""
+    def states(self, codes: np.ndarray, pieces: np.ndarray) -> Iterator[np.ndarray]:
+        """The states that all positions reach after one word, two words, ... of a piece; positions without one drop out."""
         numbers = np.searchsorted(self.words, codes)
         numbers[numbers == len(self.words)] = 0
         numbers[self.words[numbers] != codes] = -1
@@ -237,7 +264,7 @@ class DoubleArray:
             yield state
             at = at + 1
             inside = at < len(numbers)
-            inside[inside] = numbers[at[inside]] >= 0
+            inside[inside] = (numbers[at[inside]] >= 0) & (pieces[at[inside]] == pieces[at[inside] - 1])
             at, state = at[inside], state[inside]
             for power in (self.radix**k for k in range(self.DIGITS - 1, -1, -1)):
                 reached = self.base[state] + numbers[at] // power % self.radix
@@ -254,40 +281,44 @@ class DoubleArray:
         return self.words[numbers]
 
 
-def phrase_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """(words, n) of every phrase in `phrases` and of all its first parts, single words included."""
+def phrase_counts(texts: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
+    """(word columns, n) of every phrase in `phrases` and of all its first parts and words."""
+    columns = word_columns(longest)
     parts = -(-phrases.count() // PART)
-    total = None
+    total = texts.sparkSession.createDataFrame([], f"{', '.join(f'{c} long' for c in columns)}, n long")
     for part in range(parts):
-        mine = phrases.where(F.pmod(F.xxhash64("words"), F.lit(parts)) == part).select("size", "words").toPandas()
-        matrices = [np.stack(g["words"].to_numpy()).astype(np.int64).view(np.uint64) for _, g in mine.groupby("size")]
+        mine = phrases.where(F.pmod(F.xxhash64(*columns), F.lit(parts)) == part)
+        matrices = []
+        for size in range(2, longest + 1):
+            held = mine.where(F.col("size") == size).select(*columns[:size]).toArrow()
+            matrices.append(np.stack([c.to_numpy().view(np.uint64) for c in held.columns], axis=1))
         shared = texts.sparkSession.sparkContext.broadcast(DoubleArray(matrices))
-        del mine, matrices
 
         def count(batches, shared=shared):
             trie = shared.value
             counts = np.zeros(len(trie.check), np.int64)
-            for _, _, codes in blocks(batches):
-                for states in trie.states(codes):
-                    counts += np.bincount(states, minlength=len(counts))
-            for depth in range(1, trie.depth.max() + 1):
+            for block in blocks(batches):
+                for states in trie.states(block.codes, block.pieces):
+                    reached, n = np.unique(states, return_counts=True)
+                    counts[reached] += n
+            for depth in range(1, longest + 1):
                 held = np.flatnonzero((counts > 0) & (trie.depth == depth))
-                for some in (held[i : i + WORDS] for i in range(0, len(held), WORDS)):
-                    yield pd.DataFrame({"words": list(trie.path(some, depth).view(np.int64)), "n": counts[some]})
+                for some in (held[i : i + HELD] for i in range(0, len(held), HELD)):
+                    path = trie.path(some, depth).view(np.int64)
+                    yield pd.DataFrame({**{c: path[:, i] if i < depth else None for i, c in enumerate(columns)}, "n": counts[some]})
 
-        found = stage(texts.mapInPandas(count, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n")), "phrase-counts")
-        total = found if total is None else total.unionByName(found)
-    if total is None:
-        return texts.sparkSession.createDataFrame([], "words array<long>, n long")
-    return total.groupBy("words").agg(F.max("n").alias("n"))  # parts share words, each with its whole count
+        found = texts.mapInPandas(count, total.schema).groupBy(*columns).agg(F.sum("n").alias("n"))
+        total = total.unionByName(stage(found, "phrase-counts"))
+        shared.destroy()  # the part's counts are stored
+    return total.groupBy(*columns).agg(F.max("n").alias("n"))  # parts share words, each with its whole count
 
 
 def language_words(texts: DataFrame) -> DataFrame:
     """(lang, total): all word occurrences of each language."""
 
     def count(batches):
-        for lang, _, codes in blocks(batches):
-            yield pd.DataFrame({"lang": [lang], "total": [np.count_nonzero(codes)]})
+        for block in blocks(batches):
+            yield pd.DataFrame({"lang": [block.lang], "total": [len(block.codes)]})
 
     return texts.mapInPandas(count, "lang string, total long").groupBy("lang").agg(F.sum("total").alias("total"))
 
@@ -304,8 +335,10 @@ def collocations(documents: DataFrame, least: int = 10, longest: int = 3, absorb
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     possible = stage(candidates(texts, least, longest), "phrase-candidates")
-    counts = stage(phrase_counts(texts, possible), "phrase-totals")
-    frequent = possible.join(counts, "words").where(F.col("n") >= least).withColumnRenamed("n", "a")
+    words = F.filter(F.array(*word_columns(longest)), lambda w: w.isNotNull()).alias("words")
+    counts = stage(phrase_counts(texts, possible, longest).select(words, "n"), "phrase-totals")
+    frequent = possible.select("lang", "phrase", "size", words).join(counts.where(F.col("n") >= least), "words").withColumnRenamed("n", "a")
+    frequent = stage(frequent, "frequent-phrases")
 
     cuts = F.transform(
         F.sequence(F.lit(1), F.col("size") - 1),
