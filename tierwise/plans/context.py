@@ -3,9 +3,9 @@
 Jobs share large intermediate results (clean ledgers, the sample, monthly
 roll-ups, the state series, the feature frames). The workspace builds each once
 per session and materialises it: with ``spark.checkpoint.dir`` set (a shared
-folder on a cluster) a reliable checkpoint cuts the lineage, otherwise the stage
-is persisted memory-and-disk and can be recomputed from its lineage if an
-executor is lost.
+folder on a cluster) it is stored there as Parquet, so that later jobs read only
+the columns and months they need; otherwise the stage is persisted
+memory-and-disk and can be recomputed from its lineage if an executor is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tierwise.config import Params
 from tierwise.functions.dates import t0_grid
 from tierwise.sources.schemas import SCHEMAS
-from tierwise.sources.storage import pinned
+from tierwise.sources.storage import stored
 from tierwise.sources.tables import read_source, table_path
 
 _WORKSPACES: dict[tuple, tuple["Workspace", tuple]] = {}
@@ -75,13 +75,14 @@ class Workspace:
         return read_source(self.spark, self.base, name)
 
     # -- stage memo ----------------------------------------------------------
-    def stage(self, name: str, build: Callable[[], DataFrame], materialize: bool = True) -> DataFrame:
-        """Build stage `name` once; materialise it when `materialize`."""
+    def stage(self, name: str, build: Callable[[], DataFrame], materialize: bool = True,
+              partition: str | None = None) -> DataFrame:
+        """Build stage `name` once; materialise it when `materialize`, in folders by the column `partition` if given."""
         df = self._stages.get(name)
         if df is None:
             df = build()
             if materialize:
-                df = pinned(df)
+                df = stored(df, partition)
             self._stages[name] = df
         return df
 

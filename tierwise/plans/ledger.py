@@ -27,6 +27,7 @@ def purchases(ws: Workspace) -> DataFrame:
     return ws.stage(
         "purchases",
         lambda: latest_per_key(ws.source("purchase_txn"), ["tran_id"], ["mes", "tran_amt"]),
+        partition="mes",
     )
 
 
@@ -40,6 +41,7 @@ def redemptions(ws: Workspace) -> DataFrame:
         lambda: latest_per_key(
             ws.source("redemption_txn"), ["redemption_id"], ["mes", "redemption_points_amt"]
         ),
+        partition="mes",
     )
 
 
@@ -51,6 +53,7 @@ def snapshots(ws: Workspace) -> DataFrame:
             ["cust_id", "partition_date"],
             ["cust_stock_point_amt", F.col("cat_cust_name").isNotNull()],
         ),
+        partition="partition_date",
     )
 
 

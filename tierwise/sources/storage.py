@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,3 +23,22 @@ def pinned(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def stored(df: DataFrame, partition: str | None = None) -> DataFrame:
+    """`df` computed once and kept as Parquet in the session's checkpoint folder.
+
+    Later reads take only the columns they need and, with `partition` (a column of months),
+    only the months. Without a checkpoint folder it is persisted and can be recomputed.
+    """
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{folder}/tables/{uuid.uuid4().hex}"
+    if partition:
+        # rebalanced, a large month is written by many tasks and a small one by a single task
+        df.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+    else:
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
