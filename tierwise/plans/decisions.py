@@ -46,8 +46,9 @@ def priority_col(u, q60, q80):
     )
 
 
-def rule_inputs(ws: Workspace, t0: dt.date) -> DataFrame:
-    """What the rules need to know of every sampled customer at a cut-off, besides scores and segment."""
+def rule_inputs(ws: Workspace, t0: dt.date, thresholds: DataFrame | None = None) -> DataFrame:
+    """What the rules need to know of every sampled customer at a cut-off, besides scores and segment.
+    `thresholds` is one row with q60 and q80 of the uplift."""
     g = ws.grid().where(F.col("t0") == F.lit(t0)).select(*KEY)
     st = fe.funnel_history_features(ws).select(*KEY, "state")
     mix = fe.redemption_mix_features(ws).select(*KEY, "pct_digital")
@@ -55,7 +56,8 @@ def rule_inputs(ws: Workspace, t0: dt.date) -> DataFrame:
     rfm = fe.rfm_features(ws).select(*KEY, F.col("recency_days").alias("idle"))
     ch = fe.channel_features(ws).select(*KEY, "dominant_store")
     d = g.join(st, KEY).join(mix, KEY).join(pts, KEY).join(rfm, KEY).join(ch, KEY)
-    return d.crossJoin(F.broadcast(priority_thresholds(ws).select("q60", "q80")))
+    limits = priority_thresholds(ws).select("q60", "q80") if thresholds is None else thresholds
+    return d.crossJoin(F.broadcast(limits))
 
 
 def with_rules(d: DataFrame) -> DataFrame:

@@ -97,6 +97,7 @@ def purchase_months(ws: Workspace) -> DataFrame:
             F.count_if(pay.contains("STORE_CARD")).alias("n_store_card"),
             F.count_if(pay.contains("DEB")).alias("n_debit"),
             F.collect_set("channel_name").alias("channels"),
+            F.count_if(F.upper(F.trim("channel_name")) == "ONLINE").alias("n_online"),
         ]
         for s in STORES:
             hit = F.col("channel_name") == s

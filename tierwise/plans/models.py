@@ -1,18 +1,19 @@
 """Model training and scoring on the panel with ``pyspark.ml``.
 
 Rows are the customer x cut-off panel; the split is temporal (train before
-``train_end``, validation to ``valid_end``, test after). Feature columns are
-the panel's numeric and boolean inputs (targets never included), nulls filled
-with 0 and assembled once into a vector that every model shares. Each model is
-fitted once per workspace on the training cut-offs, stored with its metadata
-(under ``<checkpoint dir>/models`` unless ``Params.extra['model_dir']`` names
-a folder) and applied to every panel row with ``transform``, a map-only stage.
+``train_end``, validation to ``valid_end``, test after). Models learn from the
+columns of ``model_inputs`` (targets never included), nulls filled with 0 and
+assembled once into a vector that every model shares. A model that is stored is
+loaded and never fitted again, in this session or another; otherwise it is fitted
+on the training cut-offs and stored with its metadata. ``retrain`` makes new
+versions. Models are applied to panel rows with ``transform``, a map-only stage.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-import os
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Model
@@ -26,6 +27,10 @@ from pyspark.sql import functions as F
 from tierwise.operators.ranking import rank_within
 from tierwise.plans import panel as panel_mod
 from tierwise.plans.context import Workspace, job
+from tierwise.plans.model_inputs import TRAIN, VALIDATION, input_names, model_inputs, model_root
+from tierwise.sources import model_store
+from tierwise.sources.model_store import StoredModels
+from tierwise.sources.storage import pinned
 
 KEY = ["cust_id", "t0"]
 RETAILER_CLASSES = ("STOREA", "STOREB", "STOREC", "STORED")
@@ -36,66 +41,69 @@ BOOSTED = {"maxIter": 30, "maxDepth": 5, "seed": 42}
 # -- shared inputs ---------------------------------------------------------------
 
 
-def feature_names(ws: Workspace) -> list[str]:
-    return panel_mod.feature_columns(panel_mod.customer_snapshot_panel(ws))
-
-
-def split_col(ws: Workspace) -> Column:
-    p = ws.params
-    return (
-        F.when(F.col("t0") < F.lit(p.train_end), "train")
-        .when(F.col("t0") < F.lit(p.valid_end), "valid")
-        .otherwise("test")
-    )
-
-
 def model_rows(ws: Workspace) -> DataFrame:
     """Panel keys, the feature vector, targets and the temporal split."""
 
     def build():
-        panel = panel_mod.customer_snapshot_panel(ws)
-        feats = feature_names(ws)
-        filled = panel.select(
-            *KEY, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feats],
-            *panel_mod.TARGET_COLUMNS,
-        )
-        vec = VectorAssembler(inputCols=feats, outputCol="features").transform(filled)
-        return vec.select(*KEY, "features", *panel_mod.TARGET_COLUMNS, split_col(ws).alias("split"))
+        names = input_names(ws)
+        filled = model_inputs(ws).select(*KEY, "split", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
+        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(filled).select(*KEY, "features", "split")
+        targets = panel_mod.customer_snapshot_panel(ws).select(*KEY, *panel_mod.TARGET_COLUMNS)
+        return vectors.join(targets, KEY)
 
     return ws.stage("model_rows", build)
 
 
-def model_root(ws: Workspace) -> str | None:
-    root = ws.params.extra.get("model_dir")
-    if root:
-        return root
-    ck = ws.spark.sparkContext.getCheckpointDir()
-    return os.path.join(ck, "models") if ck else None
-
-
-def store_model(ws: Workspace, name: str, model: Model, metadata: dict) -> None:
-    """Save `model` and a one-row JSON metadata table under the model folder."""
+def stored(ws: Workspace, name: str) -> StoredModels | None:
+    """The newest stored version of `name`, read once for a workspace."""
+    held = ws.__dict__.setdefault("_models", {})
     root = model_root(ws)
-    if root is None:
-        return
-    path = os.path.join(root, name)
-    model.write().overwrite().save(os.path.join(path, "model"))
-    meta = ws.spark.createDataFrame([(name, json.dumps(metadata, sort_keys=True, default=str))], "name string, metadata string")
-    meta.coalesce(1).write.mode("overwrite").json(os.path.join(path, "metadata"))
+    if name not in held and root:
+        found = model_store.latest(ws.spark, root, name)
+        if found:
+            held[name] = found
+    return held.get(name)
 
 
-def fitted(ws: Workspace, name: str, fit: Callable[[], tuple[Model, dict]]) -> Model:
-    """Fit once per workspace, store, and reuse."""
-    models = ws.__dict__.setdefault("_models", {})
-    if name not in models:
-        model, meta = fit()
-        store_model(ws, name, model, {**meta, "params": {k: str(v) for k, v in ws.params.__dict__.items()}})
-        models[name] = model
-    return models[name]
+def store(ws: Workspace, name: str, models: Sequence[Model], metadata: dict) -> StoredModels:
+    """Keep `models` as the newest version of `name`."""
+    known = {**metadata, "params": {k: str(v) for k, v in ws.params.__dict__.items()}}
+    root = model_root(ws)
+    made = model_store.save(ws.spark, root, name, models, known) if root else StoredModels(0, json.loads(json.dumps(known, default=str)), list(models))
+    ws.__dict__.setdefault("_models", {})[name] = made
+    return made
+
+
+def fitted(ws: Workspace, name: str, fit: Callable[[], tuple[Sequence[Model], dict]]) -> StoredModels:
+    """The stored models of `name`. They are fitted only if none are stored, and ``Params.extra['fit'] = False``
+    forbids even that (LookupError)."""
+    found = stored(ws, name)
+    if found is None:
+        if not ws.params.extra.get("fit", True):
+            raise LookupError(f"no stored model {name!r} under {model_root(ws)}")
+        models, metadata = fit()
+        found = store(ws, name, models, {"features": input_names(ws), **metadata})
+    return found
+
+
+def scoring_rows(ws: Workspace, model: StoredModels, t0: dt.date | None = None) -> DataFrame:
+    """Panel rows (of one cut-off, if given) with the features in the order that `model` was fitted with.
+
+    A feature that the panel no longer has counts as 0, with a warning; new ones are left out.
+    """
+    rows = model_rows(ws) if t0 is None else model_rows(ws).where(F.col("t0") == F.lit(t0))
+    names, wanted = input_names(ws), model.metadata["features"]
+    if names == wanted:
+        return rows
+    missing = sorted(set(wanted) - set(names))
+    if missing:
+        warnings.warn(f"features missing from the panel count as 0: {missing}", stacklevel=2)
+    values = vector_to_array("features")
+    return rows.withColumn("features", array_to_vector(F.array(*[values[names.index(c)] if c in names else F.lit(0.0) for c in wanted])))
 
 
 def _train(ws: Workspace) -> DataFrame:
-    return model_rows(ws).where(F.col("split") == "train")
+    return model_rows(ws).where(F.col("split") == TRAIN)
 
 
 def probabilities(df: DataFrame, k: int, col: str = "probability") -> list[Column]:
@@ -131,19 +139,17 @@ def fit_one_vs_rest(train: DataFrame, settings: dict, classes: int = 3) -> list[
     return out
 
 
-def propensity_fit(ws: Workspace, settings: dict | None = None) -> list[Model]:
-    settings = settings or BOOSTED
-    train = class_weight_col(ws, _train(ws))
-    models = ws.__dict__.setdefault("_models", {})
-    if "propensity" not in models:
-        fitted_models = fit_one_vs_rest(train, settings)
-        for k, m in enumerate(fitted_models):
-            store_model(ws, f"propensity_class_{k}", m, {
-                "kind": "three-class redemption propensity, one-vs-rest boosted trees", "class": k,
-                "settings": settings, "params": {n: str(v) for n, v in ws.params.__dict__.items()},
-            })
-        models["propensity"] = fitted_models
-    return models["propensity"]
+def propensity_fit(ws: Workspace) -> StoredModels:
+    """One model for each class, with the settings that the last search found best."""
+
+    def fit():
+        best = stored(ws, "propensity_settings")
+        settings = best.metadata["setting"] if best else BOOSTED
+        return fit_one_vs_rest(class_weight_col(ws, _train(ws)), settings), {
+            "kind": "three-class redemption propensity, one-vs-rest boosted trees", "settings": settings,
+        }
+
+    return fitted(ws, "propensity", fit)
 
 
 def score_propensity(class_models: list[Model], rows: DataFrame) -> DataFrame:
@@ -162,10 +168,11 @@ def score_propensity(class_models: list[Model], rows: DataFrame) -> DataFrame:
 
 
 @job
-def propensity_model(ws: Workspace) -> DataFrame:
-    """Three-class redemption propensity (class-weighted one-vs-rest boosted trees) scored on every panel row."""
-    s = score_propensity(propensity_fit(ws), model_rows(ws))
-    return s.select(*KEY, "p0", "p1", "p2", "p_any", "pred")
+def propensity_model(ws: Workspace, t0: dt.date | None = None) -> DataFrame:
+    """Three-class redemption propensity (class-weighted one-vs-rest boosted trees) scored on every panel row,
+    or those of one cut-off."""
+    model = propensity_fit(ws)
+    return score_propensity(model.models, scoring_rows(ws, model, t0)).select(*KEY, "p0", "p1", "p2", "p_any", "pred")
 
 
 @job
@@ -175,33 +182,31 @@ def propensity_logistic_fallback(ws: Workspace) -> DataFrame:
     def fit():
         train = _train(ws).withColumn("label", (F.col("y") >= 1).cast("double"))
         lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, standardization=True)
-        return lr.fit(train), {"kind": "binary logistic fallback"}
+        return [lr.fit(train)], {"kind": "binary logistic fallback"}
 
-    m = fitted(ws, "propensity_logistic", fit)
-    s = m.transform(model_rows(ws))
-    return s.select(*KEY, vector_to_array("probability")[1].alias("p_any"))
+    model = fitted(ws, "propensity_logistic", fit)
+    return model.models[0].transform(scoring_rows(ws, model)).select(*KEY, vector_to_array("probability")[1].alias("p_any"))
 
 
 # -- steps 2-4: retailer, points, revenue --------------------------------------------
 
 
 @job
-def retailer_model(ws: Workspace, classes: Sequence[str] = RETAILER_CLASSES) -> DataFrame:
+def retailer_model(ws: Workspace, classes: Sequence[str] = RETAILER_CLASSES, t0: dt.date | None = None) -> DataFrame:
     """Retailer of the next redemptions: top two stores and the first one's probability."""
     classes = list(classes)
-    idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("target_retailer")) - 1
 
     def fit():
+        idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("target_retailer")) - 1
         train = _train(ws).where(F.col("target_retailer").isin(*classes)).withColumn("label", idx.cast("double"))
         rf = RandomForestClassifier(featuresCol="features", labelCol="label", **FOREST)
-        return rf.fit(train), {"kind": "retailer", "classes": classes}
+        return [rf.fit(train)], {"kind": "retailer", "classes": classes}
 
-    m = fitted(ws, "retailer", fit)
-    s = m.transform(model_rows(ws))
-    k = len(classes)
-    probs = probabilities(s, k)
+    model = fitted(ws, "retailer", fit)
+    names = F.array(*[F.lit(c) for c in model.metadata["classes"]])
+    s = model.models[0].transform(scoring_rows(ws, model, t0))
+    probs = probabilities(s, len(model.metadata["classes"]))
     ranked = F.array_sort(F.array(*[F.struct((-q).alias("q"), F.lit(i).alias("i")) for i, q in enumerate(probs)]))
-    names = F.array(*[F.lit(c) for c in classes])
     s = s.select(*KEY, ranked.alias("_r"))
     return s.select(
         *KEY,
@@ -211,43 +216,59 @@ def retailer_model(ws: Workspace, classes: Sequence[str] = RETAILER_CLASSES) ->
     )
 
 
-@job
-def redeemed_points_model(ws: Workspace) -> DataFrame:
-    """Points redeemed in the next 12 months if the customer redeems, and weighted by propensity."""
+def points_if_redeemed(ws: Workspace, t0: dt.date | None = None) -> DataFrame:
+    """Points a customer redeems in the next 12 months, supposing they redeem."""
 
     def fit():
         train = _train(ws).where(F.col("post_points") > 0).withColumn("label", F.col("post_points").cast("double"))
         rf = RandomForestRegressor(featuresCol="features", labelCol="label", **FOREST)
-        return rf.fit(train), {"kind": "redeemed points on redeemers"}
+        return [rf.fit(train)], {"kind": "redeemed points on redeemers"}
 
-    m = fitted(ws, "redeemed_points", fit)
-    s = m.transform(model_rows(ws)).select(*KEY, F.greatest(F.col("prediction"), F.lit(0.0)).alias("points_if_redeem"))
-    p = propensity_model(ws).select(*KEY, "p_any")
-    return s.join(p, KEY).select(*KEY, "points_if_redeem", (F.col("points_if_redeem") * F.col("p_any")).alias("expected_points"))
+    model = fitted(ws, "redeemed_points", fit)
+    s = model.models[0].transform(scoring_rows(ws, model, t0))
+    return s.select(*KEY, F.greatest(F.col("prediction"), F.lit(0.0)).alias("points_if_redeem"))
 
 
 @job
-def revenue_model(ws: Workspace) -> DataFrame:
-    """Two-stage revenue: P(any revenue) times the amount predicted on the log scale."""
+def redeemed_points_model(ws: Workspace, t0: dt.date | None = None) -> DataFrame:
+    """Points redeemed in the next 12 months if the customer redeems, and weighted by propensity."""
+    s = points_if_redeemed(ws, t0).join(propensity_model(ws, t0).select(*KEY, "p_any"), KEY)
+    return s.select(*KEY, "points_if_redeem", (F.col("points_if_redeem") * F.col("p_any")).alias("expected_points"))
 
-    def fit_any():
-        train = _train(ws).withColumn("label", (F.col("post_revenue") > 0).cast("double"))
-        rf = RandomForestClassifier(featuresCol="features", labelCol="label", **FOREST)
-        return rf.fit(train), {"kind": "revenue stage 1: any revenue"}
 
-    def fit_amount():
-        train = _train(ws).where(F.col("post_revenue") > 0).withColumn("label", F.log1p("post_revenue"))
-        rf = RandomForestRegressor(featuresCol="features", labelCol="label", **FOREST)
-        return rf.fit(train), {"kind": "revenue stage 2: log amount on positives"}
+@job
+def revenue_model(ws: Workspace, t0: dt.date | None = None) -> DataFrame:
+    """Two-stage revenue: P(any revenue) times the amount predicted on the log scale."""
 
-    m1 = fitted(ws, "revenue_any", fit_any)
-    m2 = fitted(ws, "revenue_amount", fit_amount)
-    rows = model_rows(ws).select(*KEY, "features")
-    s1 = m1.transform(rows).select(*KEY, "features", vector_to_array("probability")[1].alias("p_revenue"))
-    s2 = m2.transform(s1).select(*KEY, "p_revenue", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("revenue_if_any"))
+    def fit():
+        any_revenue = _train(ws).withColumn("label", (F.col("post_revenue") > 0).cast("double"))
+        amount = _train(ws).where(F.col("post_revenue") > 0).withColumn("label", F.log1p("post_revenue"))
+        stages = [RandomForestClassifier(featuresCol="features", labelCol="label", **FOREST).fit(any_revenue),
+                  RandomForestRegressor(featuresCol="features", labelCol="label", **FOREST).fit(amount)]
+        return stages, {"kind": "revenue: any revenue, then log amount on positives"}
+
+    model = fitted(ws, "revenue", fit)
+    rows = scoring_rows(ws, model, t0).select(*KEY, "features")
+    s1 = model.models[0].transform(rows).select(*KEY, "features", vector_to_array("probability")[1].alias("p_revenue"))
+    s2 = model.models[1].transform(s1).select(*KEY, "p_revenue", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("revenue_if_any"))
     return s2.withColumn("expected_revenue", F.col("p_revenue") * F.col("revenue_if_any"))
 
 
+@job
+def cascade_forecast(ws: Workspace, t0: dt.date | None = None, threshold: float = 0.3) -> DataFrame:
+    """Whether, where and how much each customer redeems in the 12 months after a cut-off, and their revenue.
+
+    Retailer and points are forecast only for customers whose propensity exceeds `threshold`; revenue for all.
+    """
+    t0 = t0 or ws.params.last_t0
+    passes = F.col("p_any") > threshold
+    d = propensity_model(ws, t0).select(*KEY, "p_any", passes.alias("passes"))
+    d = d.join(retailer_model(ws, t0=t0), KEY).join(points_if_redeemed(ws, t0), KEY).join(revenue_model(ws, t0), KEY)
+    return d.select(
+        *KEY, "p_any", "passes", F.when(F.col("passes"), F.col("retailer_1")).alias("retailer"),
+        F.when(F.col("passes"), F.col("points_if_redeem")).otherwise(0.0).alias("points"), F.col("expected_revenue").alias("revenue"),
+    )
+
 
 # -- tuning, importance, monthly scoring ----------------------------------------------
 
@@ -283,13 +304,16 @@ def _macro_f1(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def hyperparameter_search(ws: Workspace) -> DataFrame:
     """Boosted-tree settings of the propensity model fitted on the training cut-offs and compared by
     macro F1 on the validation cut-offs."""
-    valid = model_rows(ws).where(F.col("split") == "valid")
+    valid = model_rows(ws).where(F.col("split") == VALIDATION)
     train = class_weight_col(ws, _train(ws))
     out = []
     for i, setting in enumerate(SEARCH_GRID):
         s = score_propensity(fit_one_vs_rest(train, {**setting, "seed": ws.params.seed}), valid)
         f1 = _macro_f1(s).first()["macro_f1"]
         out.append((i, json.dumps(setting, sort_keys=True), float(f1) if f1 is not None else None))
+    best = max((r for r in out if r[2] is not None), key=lambda r: (r[2], -r[0]), default=None)
+    if best:  # the next fit of the propensity model uses it
+        store(ws, "propensity_settings", [], {"setting": {**SEARCH_GRID[best[0]], "seed": ws.params.seed}, "macro_f1": best[2]})
     df = ws.spark.createDataFrame(out, "setting_id int, setting string, macro_f1 double")
     best = F.max("macro_f1").over(Window.partitionBy())
     return df.withColumn("best", F.col("macro_f1") == best)
@@ -302,9 +326,9 @@ def permutation_importance(ws: Workspace, repeats: int = 3) -> DataFrame:
     All (feature, repeat) permutations are built in one job: the validation rows are
     ranked by key and, per (feature, repeat), by an md5 draw; the row at key rank r
     takes the feature value of the row at draw rank r."""
-    model = propensity_fit(ws)
-    feats = feature_names(ws)
-    valid = model_rows(ws).where(F.col("split") == "valid").select(*KEY, "y", vector_to_array("features").alias("x"))
+    model = propensity_fit(ws).models
+    feats = input_names(ws)
+    valid = model_rows(ws).where(F.col("split") == VALIDATION).select(*KEY, "y", vector_to_array("features").alias("x"))
     base = _macro_f1(score_propensity(model, valid.select(*KEY, "y", _vec("x")))).first()["macro_f1"]
     fr = ws.spark.createDataFrame([(i, f, r) for i, f in enumerate(feats) for r in range(repeats)],
                                   "fi int, feature string, rep int")
@@ -329,37 +353,33 @@ def _vec(arr) -> Column:
 
 
 @job
-def monthly_scoring(ws: Workspace, month=None) -> DataFrame:
-    """Score one cut-off's customers: class probabilities, retailer, expected points and revenue, ranked by
-    expected value (p_any x expected revenue), with the priority, action, channel and timing of the rules."""
-    from tierwise.plans import decisions, scores, segmentation
+def monthly_scoring(ws: Workspace, month: dt.date | None = None) -> DataFrame:
+    """Score one cut-off's customers with the stored models: class probabilities, retailer, expected points and
+    revenue, the uplift of redeeming, and the priority, action, channel and timing that the rules make of them.
+    Ranked by expected value (p_any x expected revenue)."""
+    from tierwise.plans import decisions, segmentation, uplift
 
     t0 = month or ws.params.last_t0
-    prop = propensity_model(ws).where(F.col("t0") == F.lit(t0))
-    ret = retailer_model(ws).where(F.col("t0") == F.lit(t0))
-    pts = redeemed_points_model(ws).where(F.col("t0") == F.lit(t0)).drop("p_any")
-    rev = revenue_model(ws).where(F.col("t0") == F.lit(t0))
+    d = propensity_model(ws, t0).join(retailer_model(ws, t0=t0), KEY).join(points_if_redeemed(ws, t0), KEY)
+    d = d.join(revenue_model(ws, t0), KEY).join(uplift.predicted_uplift(ws, t0), KEY)
     seg = segmentation.kmeans_segments(ws).where(F.col("t0") == F.lit(t0)).select(*KEY, "cluster")
-    names = segmentation.archetype_naming(ws).select("cluster", "segment_name")
-    d = prop.join(ret, KEY).join(pts, KEY).join(rev, KEY).join(seg, KEY).join(F.broadcast(names), "cluster", "left")
+    d = d.join(seg, KEY).join(F.broadcast(segmentation.segment_names(ws)), "cluster", "left")
+    d = d.withColumn("expected_points", F.col("points_if_redeem") * F.col("p_any"))
     d = d.withColumn("expected_value", F.col("p_any") * F.col("expected_revenue"))
-    # the rules take the trained propensity; uplift is the row's draw until an uplift model is stored
-    inputs = decisions.rule_inputs(ws, t0).join(d.select(*KEY, F.col("p_any").alias("propensity"), F.col("segment_name").alias("segment")), KEY)
-    rules = decisions.with_rules(inputs.withColumn("uplift", scores.uplift()))
+    scores = d.select(*KEY, F.col("p_any").alias("propensity"), "uplift", F.col("segment_name").alias("segment"))
+    rules = decisions.with_rules(decisions.rule_inputs(ws, t0, uplift.uplift_thresholds(ws)).join(scores, KEY))
     d = d.join(rules.select(*KEY, "priority", "action", "channel", "timing"), KEY)
-    ranked = rank_within(d.withColumn("_g", F.lit(1)), ["_g"], [F.col("expected_value").desc(), F.col("cust_id").asc()],
-                         rank_col="rank").drop("_g")
+    ranked = rank_within(d, [], [F.col("expected_value").desc(), F.col("cust_id").asc()], rank_col="rank")
     return ranked.select(
         *KEY, "rank", "p0", "p1", "p2", "p_any", "pred", "retailer_1", "retailer_2", "confidence",
-        "points_if_redeem", "expected_points", "p_revenue", "expected_revenue", "expected_value", "cluster",
+        "points_if_redeem", "expected_points", "p_revenue", "expected_revenue", "expected_value", "uplift", "cluster",
         "segment_name", "priority", "action", "channel", "timing", F.lit(ws.params.run_date).alias("scoring_date"),
     )
 
 
 def write_scored(scored: DataFrame, table_path: str, csv_path: str) -> None:
-    """Append the month's scored list to the scored table, partitioned by scoring date and cut-off (a rerun
-    replaces its own month only), and write a CSV copy for the marketing upload, its files in rank order."""
-    scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scoring_date", "t0").parquet(
-        table_path
-    )
+    """Add the month's scored list to the scored table, by cut-off (a rerun replaces its own month only), and
+    write a CSV copy for the marketing upload, its files in rank order."""
+    scored = pinned(scored)
+    scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("t0").parquet(table_path)
     scored.orderBy("rank").write.mode("overwrite").option("header", True).csv(csv_path)

@@ -63,11 +63,13 @@ def feature_columns(panel: DataFrame) -> list[str]:
 
 
 def write_panel(panel: DataFrame, path: str) -> None:
-    """Write the panel partitioned by cut-off, clustered by state and label inside each file."""
+    """Write the panel by cut-off; a rerun replaces its own cut-offs. Large cut-offs are written by many tasks,
+    and each file is sorted by state and label."""
     (
-        panel.repartition("t0")
-        .sortWithinPartitions("state", "y", "cust_id")
+        panel.hint("rebalance", "t0")
+        .sortWithinPartitions("t0", "state", "y", "cust_id")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("t0")
         .parquet(path)
     )
