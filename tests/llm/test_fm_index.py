@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tierwise.llm import fm_index, jobs
@@ -55,6 +56,28 @@ def test_documents_with_planted_passages(spark, sf_medium, odd_texts):
     assert all(not r.spans for r in fm_index.contamination(table, benchmark.where("false")).collect())
 
 
+def test_benchmark_in_parts_and_items_without_id(spark, monkeypatch):
+    texts = {1 << 60: "x a b c d e f g h i j k l", (1 << 60) + 1: "one two three", 2: None, 3: "b c d e f g h i j k l m"}
+    items = [(n, t) for n, t in enumerate(["a b c d e f g h i j", "c d e f g h i j k l", "one two", "TWO three", "nothing", "b c d e f g h i j k l m"])]
+    table = spark.createDataFrame([*texts.items(), (None, "one two")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items, (None, "x a")], "item_id long, text string")
+    whole = sorted(map(str, fm_index.contamination(table, benchmark).collect()))
+    cut = sorted(map(str, fm_index.without_passages(table, benchmark).collect()))
+    found = {r.doc_id: (r.n_words, sum(s.end - s.start for s in r.spans), list(r["items"])) for r in fm_index.contamination(table, benchmark).collect()}
+    expected = brute({**texts, None: "one two"}, [*items, (-1, "x a")])  # -1 stands for the item without an id
+    assert found == {i: (n, hit, [x for x in named if x != -1]) for i, (n, hit, named) in expected.items()}
+    monkeypatch.setattr(fm_index, "PHRASE_BYTES", 20)
+    assert whole == sorted(map(str, fm_index.contamination(table, benchmark).collect()))
+    assert cut == sorted(map(str, fm_index.without_passages(table, benchmark).collect()))
+
+
+def test_windows_that_repeat_are_searched_once():
+    phrases = fm_index.Phrases([(1, "word " * 10_000), (2, "word " * 5_000)])
+    assert len(phrases.rows) == 1
+    [row] = fm_index.search(phrases, pd.Series(["word " * 100_000])).itertuples()
+    assert (row.spans, row.items) == ([{"start": 0, "end": 100_000}], [1, 2])
+
+
 def test_cutting_passages(spark):
     item = "a b c d e f g h i j k"
     texts = ["Keep, this. A b c-d e f g h i j K! and é this", item, "nothing here", None, ""]

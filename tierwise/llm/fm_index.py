@@ -11,13 +11,17 @@ Only words that occur in a phrase are indexed, as a run of others can't hold one
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.llm.shared import freeing
+
 #: A-Z in lower case; every other byte of ASCII but letters and digits parts words.
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -27,9 +31,10 @@ WINDOW = 10
 SAMPLE = 8
 #: Words of one index, from which on it ends with the document.
 INDEX_WORDS = 1 << 20
-#: The benchmark travels to every task, so its size is checked.
-PHRASE_BYTES = 256 << 20
-SCHEMA = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<long>"
+#: Text of the benchmark that travels to every task; a larger one is searched in parts of about this size.
+PHRASE_BYTES = 8 << 20
+#: Ids of documents travel as text: pandas would read integers beside a null as floats.
+SCHEMA = "row long, doc_id string, n_words long, spans array<struct<start:int,end:int>>, items array<long>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -116,21 +121,30 @@ class FMIndex:
 
 
 class Phrases:
-    """Windows of the benchmark's items: `window` words in a row, or a shorter item as a whole."""
+    """Windows of the benchmark's items: `window` words in a row, or a shorter item as a whole. Each counts
+    once, however many places and items have it."""
 
-    def __init__(self, items: list[tuple[int, str | None]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[int | None, str | None]], window: int = WINDOW):
         self.symbol: dict[bytes, int] = {}
-        rows, owners = [], []
-        for item, text in items:
-            ids = [self.symbol.setdefault(w, len(self.symbol) + 2) for w in words_of(text)]
-            for k in range(max(1, len(ids) - window + 1) if ids else 0):
-                part = ids[k : k + window]
-                rows.append(part + [0] * (window - len(part)))
-                owners.append((item, len(part)))
-        self.rows = np.array(rows, np.int64).reshape(-1, window)
-        self.items = np.array([o for o, _ in owners], np.int64)
-        self.lengths = np.array([n for _, n in owners], np.int64)
+        rows, owners = [np.zeros((0, window), np.int32)], [np.zeros(0, np.int64)]
+        for n, (_, text) in enumerate(items):
+            ids = np.array([self.symbol.setdefault(w, len(self.symbol) + 2) for w in words_of(text)], np.int32)
+            if 0 < len(ids) < window:
+                ids = np.concatenate((ids, np.zeros(window - len(ids), np.int32)))
+            if len(ids):
+                rows.append(np.unique(np.lib.stride_tricks.sliding_window_view(ids, window), axis=0))
+                owners.append(np.full(len(rows[-1]), n))
+        self.rows, phrase = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
+        self.lengths = np.count_nonzero(self.rows, axis=1)
         self.shortest = int(self.lengths.min(initial=window))
+        self.ids = [item for item, _ in items]
+        self.owners = np.concatenate(owners)[np.argsort(phrase.ravel(), kind="stable")]  # by phrase
+        self.owned = np.concatenate(([0], np.cumsum(np.bincount(phrase.ravel(), minlength=len(self.rows)))))
+
+    def items_of(self, phrases: np.ndarray) -> list[int]:
+        """The ids of all items with one of `phrases`, sorted; an item without an id has none to name."""
+        owners = {o for p in phrases.tolist() for o in self.owners[self.owned[p] : self.owned[p + 1]].tolist()}
+        return sorted({self.ids[o] for o in owners} - {None})
 
     def find(self, documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document number, first word and phrase number of every occurrence."""
@@ -161,17 +175,22 @@ class Phrases:
         return doc, at - starts[doc], phrase
 
 
-def shipped_phrases(benchmark: DataFrame, window: int) -> Callable[[], Phrases]:
-    """Send the benchmark to the tasks, which get its phrases by a call.
+def shipped_phrases(benchmark: DataFrame, window: int) -> list[Callable[[], Phrases]]:
+    """Send the benchmark to the tasks, in parts of about PHRASE_BYTES, whose phrases they get by a call.
 
-    Raises ValueError if its texts are larger than PHRASE_BYTES. A null text has no phrase.
+    A null text has no phrase.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > PHRASE_BYTES:
-        raise ValueError(f"a benchmark of {size} bytes is too large to send to every task; search it in parts")
-    items = [(r.item_id, r.text) for r in benchmark.select("item_id", "text").where("text is not null").collect()]
-    shipped = benchmark.sparkSession.sparkContext.broadcast(items)
-    return lambda: Phrases(shipped.value, window)
+    texts = benchmark.select("item_id", "text").where("text is not null")
+    parts = max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PHRASE_BYTES))
+    shipped = []
+    for part in range(parts):
+        items = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        shipped.append(benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in items]))
+    return [partial(_read, items, window) for items in shipped]
+
+
+def _read(items: Broadcast, window: int) -> Phrases:
+    return Phrases(items.value, window)
 
 
 def search(phrases: Phrases, texts: pd.Series, index_words: int = INDEX_WORDS) -> pd.DataFrame:
@@ -189,31 +208,62 @@ def search(phrases: Phrases, texts: pd.Series, index_words: int = INDEX_WORDS) -
 def merged(phrases: Phrases, words: list[list[bytes]]) -> pd.DataFrame:
     """Occurrences of phrases as spans that don't touch, and the items that they come from."""
     doc, at, phrase = phrases.find(words)
-    end, item = at + phrases.lengths[phrase], phrases.items[phrase]
     order = np.lexsort((at, doc))
-    spans, items = [[] for _ in words], [set() for _ in words]
-    for d, a, e, i in zip(*(x[order].tolist() for x in (doc, at, end, item))):
-        if spans[d] and a <= spans[d][-1]["end"]:
-            spans[d][-1]["end"] = max(e, spans[d][-1]["end"])
+    doc, at, phrase = doc[order], at[order], phrase[order]
+    cuts = np.searchsorted(doc, np.arange(len(words) + 1))
+    parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+    spans = [joined(zip(at[p].tolist(), (at[p] + phrases.lengths[phrase[p]]).tolist())) for p in parts]
+    items = [phrases.items_of(np.unique(phrase[p])) for p in parts]
+    return pd.DataFrame({"n_words": [len(w) for w in words], "spans": spans, "items": items})
+
+
+def joined(spans: Iterable[tuple[int, int]]) -> list[dict[str, int]]:
+    """Spans in order of their starts, with those that overlap or touch made one."""
+    found: list[dict[str, int]] = []
+    for start, end in spans:
+        if found and start <= found[-1]["end"]:
+            found[-1]["end"] = max(end, found[-1]["end"])
         else:
-            spans[d].append({"start": a, "end": e})
-        items[d].add(i)
-    return pd.DataFrame({"n_words": [len(w) for w in words], "spans": spans, "items": [sorted(i) for i in items]})
+            found.append({"start": start, "end": end})
+    return found
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """For every row of `documents` its doc_id, n_words, the spans of words to remove, and the items found.
+def found_passages(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """SCHEMA of every row (row, doc_id, text), whatever the size of the benchmark."""
 
-    Spans are in word numbers, end exclusive. Null or wordless texts have none.
-    """
-    phrases = shipped_phrases(benchmark, window)
+    def finder(phrases: Callable[[], Phrases]):
+        def find(batches):
+            known = phrases()
+            for batch in batches:
+                yield search(known, batch["text"]).assign(row=batch["row"].to_numpy(), doc_id=batch["doc_id"].to_numpy())
+
+        return rows.mapInPandas(freeing(find), SCHEMA)
 
-    def find(batches):
-        known = phrases()
+    parts = [finder(p) for p in shipped_phrases(benchmark, window)]
+    if len(parts) == 1:
+        return parts[0]
+
+    def join(batches):
         for batch in batches:
-            yield search(known, batch["text"]).assign(doc_id=batch["doc_id"].to_numpy())
+            batch["spans"] = [joined((s["start"], s["end"]) for s in spans) for spans in batch["spans"]]
+            yield batch
+
+    together = reduce(DataFrame.unionByName, parts).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
+        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    return together.mapInPandas(join, SCHEMA)
 
-    return documents.select("doc_id", "text").mapInPandas(find, SCHEMA)
+
+def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """For every row of `documents` its doc_id, n_words, the spans of words to remove, and the items found.
+
+    Spans are in word numbers, end exclusive. Null or wordless texts have none. Passages of an item
+    without an item_id count, but no item is named for them.
+    """
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string").alias("doc_id"), "text")
+    found = found_passages(rows, benchmark, window)
+    return found.select(F.col("doc_id").cast("long"), "n_words", "spans", "items")
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -221,15 +271,16 @@ def without_passages(documents: DataFrame, benchmark: DataFrame, window: int = W
 
     A cut reaches from a passage's first word to its last; the rest of the text stays as it is.
     """
-    phrases = shipped_phrases(benchmark, window)
+    parts = shipped_phrases(benchmark, window)
 
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = phrases()
+        known = [p() for p in parts] if len(parts) == 1 else None
         for texts in batches:
-            found = search(known, texts)["spans"]
-            yield pd.Series([without(t, s) if s else t for t, s in zip(texts, found)], dtype=object)
+            found = [search(p, texts)["spans"] for p in known or (p() for p in parts)]
+            spans = [joined(sorted((s["start"], s["end"]) for part in row for s in part)) for row in zip(*found)]
+            yield pd.Series([without(t, s) if s else t for t, s in zip(texts, spans)], dtype=object)
 
-    return documents.withColumn("text", F.pandas_udf(cut, "string")(F.col("text")))
+    return documents.withColumn("text", F.pandas_udf(freeing(cut), "string")(F.col("text")))
 
 
 def without(text: str, spans: list[dict[str, int]]) -> str | None:

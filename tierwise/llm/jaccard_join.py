@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.shared import connected_components, stage
+from tierwise.llm.shared import connected_components, freeing, stage
 
 U = np.uint64
 SPACES = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
@@ -143,7 +143,10 @@ def described(documents: DataFrame, width: int, schema: str, column: Callable[[n
                     }
                 )
 
-    return documents.select("doc_id", "text").mapInPandas(build, f"{IDENTITY}, {schema}")
+    # ids travel as text: pandas would read integers beside a null as floats
+    texts = documents.select(F.col("doc_id").cast("string"), "text")
+    found = texts.mapInPandas(freeing(build), f"{IDENTITY.replace('doc_id long', 'doc_id string')}, {schema}")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def portions(batch: pd.DataFrame, chars: int = 1 << 21):
@@ -278,12 +281,13 @@ def similar_documents(documents: DataFrame, width: int, per_cent: int) -> DataFr
 
     def hashed(batches):
         for batch in batches:
-            slot = batch["doc_id"].fillna(0).to_numpy(np.int64) % MARKS
-            batch = batch[(grouped.value[slot >> 5] >> (slot & 31) & 1 > 0) & batch["doc_id"].notna().to_numpy()]
+            slot = batch["doc_id"].to_numpy(np.int64) % MARKS
+            batch = batch[grouped.value[slot >> 5] >> (slot & 31) & 1 > 0]
             for some, ids in portions(batch):
                 yield pd.DataFrame({"doc_id": ids, "grams": [s.tobytes() for s in shingle_sets(some, width)]})
 
-    grams = documents.select("doc_id", "text").mapInPandas(hashed, "doc_id long, grams binary")
+    known_ids = documents.select("doc_id", "text").where("doc_id is not null")
+    grams = known_ids.mapInPandas(freeing(hashed), "doc_id long, grams binary")
     edges = links(
         grams, members, lambda g: linked_parts(g["doc_id"].to_numpy(), [np.frombuffer(x, U) for x in g["grams"]], per_cent)
     )

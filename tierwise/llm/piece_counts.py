@@ -11,10 +11,12 @@ from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierwise.llm.pretokens import PreTokens, portions
+from tierwise.llm.pretokens import PreTokens, portions, pretokens_of
 
-SCHEMA = "doc_id long, n_bytes long, n_tokens long"
+#: Ids travel as text: pandas would read integers beside a null as floats.
+SCHEMA = "doc_id string, n_bytes long, n_tokens long"
 
 
 def count_texts(known: PreTokens, texts: list[str | None]) -> list[int]:
@@ -33,7 +35,7 @@ def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def count(batches):
-        known = PreTokens(tokenizer)
+        known = pretokens_of(tokenizer)
         for batch in batches:
             texts = batch["text"].where(batch["text"].notna(), None)
             yield pd.DataFrame(
@@ -44,4 +46,5 @@ def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
                 }
             )
 
-    return documents.select("doc_id", "text").mapInPandas(count, SCHEMA)
+    counted = documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(count, SCHEMA)
+    return counted.withColumn("doc_id", F.col("doc_id").cast("long"))

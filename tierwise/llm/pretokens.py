@@ -7,6 +7,7 @@ is far cheaper than encoding it again.
 
 from __future__ import annotations
 
+import functools
 import re
 import unicodedata
 
@@ -39,7 +40,7 @@ class PreTokens:
     At most `keep` pre-tokens, or those of one call, are remembered.
     """
 
-    def __init__(self, path: str, keep: int = 1_000_000):
+    def __init__(self, path: str, keep: int = 300_000):
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
@@ -112,6 +113,12 @@ class PreTokens:
         return [b"".join([x for words, ids in rows for x in (*map(known.__getitem__, words), ids)]) for rows in split]
 
 
+@functools.lru_cache(maxsize=1)
+def pretokens_of(path: str) -> PreTokens:
+    """The pre-tokens of a vocabulary file, read and learned once for all tasks of a Python worker."""
+    return PreTokens(path)
+
+
 def portions(texts, chars: int = 1 << 20):
     """Consecutive texts in lists of about `chars` characters, so that their pre-tokens fit in memory."""
     held, size = [], 0

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -38,12 +38,16 @@ ASSIGN = Rule(
 )
 ACCESS = Rule("access", "AKIA[A-Z0-9]+", 16)
 HEX = Rule("hex", "[0-9a-f]+", 32)
-PRIVATE_KEY = Rule("private_key", "-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 1)
+#: A repeated group would cost the regular expression engine a stack frame for each word.
+PRIVATE_KEY = Rule("private_key", r"-----BEGIN [A-Z ]*\bPRIVATE KEY-----", 1, version=2)
 #: In the order in which findings with equal starts are listed.
 RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY)
 
+#: Spans that are masked at a time.
+STRIDE = 256
+
 LEDGER = "blob binary, rules array<string>, spans array<struct<start:int,end:int,rule:string>>"
-NO_SPANS = "cast(array() as array<struct<start:int,end:int,rule:string>>)"
+NO_MATCHES = "cast(array() as array<struct<rule:string,i:int,gap:int,hit:int,long:boolean>>)"
 
 
 def blob_of(text: Column) -> Column:
@@ -51,31 +55,24 @@ def blob_of(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256))
 
 
-def spans_of(text: Column, rule: Rule) -> Column:
-    """Leftmost non-overlapping matches of `rule` as (start, end, rule), in code points, end exclusive.
-
-    The texts between matches and the matches themselves, laid end to end, give the positions.
-    """
-    pattern = F.lit(rule.pattern)
+def matches(text: Column, rule: Rule) -> Column:
+    """Leftmost non-overlapping matches of `rule`: (rule, number, length of the text since the match before,
+    length of the match, whether it is long enough)."""
     # A run of one class can't hold a longer match than itself, so its length may stand in the test.
-    quick = rule.pattern.removesuffix("+") + f"{{{rule.least},}}" if rule is HEX else rule.pattern
-    searched = pattern if rule is not HEX else F.lit(quick)
+    pattern = rule.pattern.removesuffix("+") + f"{{{rule.least},}}" if rule is HEX else rule.pattern
     parts = F.arrays_zip(
-        F.split(text, quick, -1).alias("gap"),
-        F.regexp_extract_all(text, searched, F.lit(0)).alias("hit"),
-        F.regexp_extract_all(text, searched, F.lit(rule.group)).alias("value"),
+        F.split(text, pattern, -1).alias("gap"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(rule.group)).alias("value"),
     )
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rule.key).alias("rule"))
-        kept = F.when(F.length(part["value"]) >= rule.least, F.array_append(state["spans"], span))
-        return F.struct(end.alias("at"), kept.otherwise(state["spans"]).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.expr(NO_SPANS).alias("spans"))
-    found = F.aggregate(parts, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(quick), found).otherwise(F.expr(NO_SPANS))
+    found = F.transform(
+        parts,
+        lambda p, i: F.struct(
+            F.lit(rule.key).alias("rule"), i.alias("i"), F.length(p["gap"]).alias("gap"),
+            F.coalesce(F.length(p["hit"]), F.lit(0)).alias("hit"), F.coalesce(F.length(p["value"]) >= rule.least, F.lit(False)).alias("long"),
+        ),
+    )
+    return F.when(text.rlike(pattern), found).otherwise(F.expr(NO_MATCHES))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -98,8 +95,14 @@ def update_ledger(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
     unseen = F.array_except(F.array(*[F.lit(r.key) for r in rules]), F.coalesce("known", F.expr("cast(array() as array<string>)")))
     todo = blobs.join(known, "blob", "left").select("blob", "text", unseen.alias("rules")).where(F.size("rules") > 0)
     text = F.coalesce("text", F.lit(""))
-    found = [F.when(F.array_contains("rules", r.key), spans_of(text, r)).otherwise(F.expr(NO_SPANS)) for r in rules]
-    todo.select("blob", "rules", F.concat(*found).alias("spans")).write.mode("append").parquet(ledger)
+    found = [F.when(F.array_contains("rules", r.key), matches(text, r)).otherwise(F.expr(NO_MATCHES)) for r in rules]
+    # A match's place is the sum of all lengths before it; rows of lengths take no more memory for many matches.
+    lengths = todo.select("blob", "rules", F.explode_outer(F.concat(*found)).alias("m"))
+    before = Window.partitionBy("blob", "m.rule").orderBy("m.i")
+    ends = lengths.withColumn("end", F.sum(F.col("m.gap") + F.col("m.hit")).over(before).cast("int"))
+    span = F.struct((F.col("end") - F.col("m.hit")).alias("start"), "end", F.col("m.rule").alias("rule"))
+    scanned = ends.groupBy("blob").agg(F.first("rules").alias("rules"), F.collect_list(F.when(F.col("m.long"), span)).alias("spans"))
+    scanned.write.mode("append").parquet(ledger)
 
 
 def findings(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -122,19 +125,35 @@ def findings(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) ->
 
 
 def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """`text` with every span, or run of overlapping spans, replaced by `mask`. Spans are sorted by start."""
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        fresh = F.concat(state["out"], gap, F.lit(mask))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    """`text` with every span, or run of overlapping spans, replaced by `mask`. Spans are sorted by start.
+
+    STRIDE spans at a time are replaced in the stretch of text that they cover, so that a text with many
+    of them isn't copied, or walked from its start, for each.
+    """
+
+    def last_end(some: Column) -> Column:
+        return F.coalesce(F.array_max(F.transform(some, lambda s: s["end"])), F.lit(0))
+
+    def stretch(k: Column) -> Column:
+        some = F.slice(spans, k * STRIDE + 1, F.lit(STRIDE))
+        start = last_end(F.slice(spans, F.lit(1), k * STRIDE))
+        covered = F.substring(text, start + 1, F.greatest(last_end(some) - start, F.lit(0)))
+        return F.struct(start.alias("start"), covered.alias("text"), some.alias("spans"))
+
+    def masked(part: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            begin, end = span["start"] - part["start"], span["end"] - part["start"]
+            gap = F.substring(part["text"], state["at"] + 1, begin - state["at"])
+            return F.struct(
+                F.greatest(state["at"], end).alias("at"),
+                F.when(begin >= state["at"], F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"]).alias("out"),
+            )
+
+        return F.aggregate(part["spans"], F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: s["out"])
+
+    stretches = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / STRIDE).cast("int")), stretch)
+    rest = F.substring(text, last_end(spans) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(stretches, masked), ""), rest)).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:

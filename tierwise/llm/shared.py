@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
+import gc
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,26 +17,44 @@ from pyspark.sql import functions as F
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the cluster's checkpoint folder, which every executor can reach.
 
-    A session without that setting (a single machine) gets a checkpoint folder of its own.
+    A local session without that setting gets a checkpoint folder of its own; on a cluster it is an error.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` once to the shared folder and read it back: lost executors cost no recomputation.
-
-    Spark deletes the shuffle files of a finished job when the driver collects its garbage, which
-    a driver with little to do puts off for long; they are no longer needed, so it is asked to.
-    """
+    """Write `df` once to the shared folder and read it back: lost executors cost no recomputation."""
     path = shared_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def freeing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`work` over a partition's batches, after which the Python worker gives freed memory back to the system.
+
+    Workers live on for later stages, and would otherwise keep what the largest of them took.
+    """
+
+    @functools.wraps(work)
+    def run(batches):
+        try:
+            yield from work(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+            if trim:
+                trim(0)
+
+    return run
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `edges` (a, b: long); component is its smallest reachable node.
 

@@ -10,6 +10,7 @@ batch of texts is scored by a product of its presence rows with that matrix.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwise.llm.shared import freeing
+
 #: Columns that n-grams are hashed into, as a power of two. Characters of every script are told apart.
 BITS = 18
 #: Odd multipliers for the characters of an n-gram, the last one first.
@@ -98,7 +101,10 @@ def training_rows(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> list
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = usable.select("lang", "doc_id").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     ids = [r.doc_id for r in picked.select("doc_id").collect()]
-    found = usable.where(F.col("doc_id").isin(ids)).select("lang", "text", "doc_id").collect()
+    # again at most so many: a picked doc_id may stand for any number of rows
+    again = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    rows = usable.where(F.col("doc_id").isin(ids)).select("lang", "text", "doc_id").withColumn("n", F.row_number().over(again))
+    found = rows.where(F.col("n") <= per_language).collect()
     return [(r.lang, r.text) for r in sorted(found, key=lambda r: (r.lang, str(r.doc_id), r.text))]
 
 
@@ -126,7 +132,10 @@ def identify(documents: DataFrame, model: Model | None, batch: int = 256) -> Dat
             score[some] = np.clip((found.max(1) + 1) / 2, 0, 1)
         return pd.DataFrame({"lang_pred": lang, "score": score})
 
-    found = F.pandas_udf(predict, SCHEMA)(F.col("text"))
+    def predict_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from map(predict, batches)
+
+    found = F.pandas_udf(freeing(predict_all), SCHEMA)(F.col("text"))
     return documents.withColumn("_found", found).withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 

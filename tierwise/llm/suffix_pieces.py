@@ -19,6 +19,9 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierwise.llm.shared import freeing
 
 BLANK = "▁"
 UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
@@ -26,7 +29,8 @@ DEPTH = 16
 #: Units of one suffix array; its edges take some hundred times the room of their text.
 UNITS = 30_000
 NEVER = float("-inf")
-SCHEMA = "doc_id long, ids array<int>, decoded string"
+#: Ids travel as text: pandas would read integers beside a null as floats.
+SCHEMA = "doc_id string, ids array<int>, decoded string"
 
 
 class Pieces:
@@ -216,4 +220,5 @@ def encode_texts(documents: DataFrame, model: str, chars: int = 1 << 21) -> Data
                 ids = pieces.encode(some["text"].where(some["text"].notna(), None).tolist())
                 yield pd.DataFrame({"doc_id": some["doc_id"], "ids": ids, "decoded": [pieces.decode(i) for i in ids]})
 
-    return documents.select("doc_id", "text").mapInPandas(encode, SCHEMA)
+    encoded = documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(freeing(encode), SCHEMA)
+    return encoded.withColumn("doc_id", F.col("doc_id").cast("long"))

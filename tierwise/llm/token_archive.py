@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.llm.id_coder import decode_block, encode_block
-from tierwise.llm.pretokens import PreTokens, portions
+from tierwise.llm.pretokens import portions, pretokens_of
 
 #: A block ends with the document that brings it to this many tokens.
 BLOCK = 1 << 20
@@ -31,7 +31,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int,
     """
 
     def encode(batches):
-        known = PreTokens(tokenizer)
+        known = pretokens_of(tokenizer)
         vocabulary = max(known.library.get_vocab_size(), end_id + 1)
         end, number = np.array([end_id], "<u4").tobytes(), 0
         part, docs, streams, size = 0, [], [], 0
@@ -57,6 +57,8 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int,
             yield packed()
 
     ranged = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # ids travel as text: pandas would read integers beside a null as floats
+    ranged = ranged.withColumn("doc_id", F.col("doc_id").cast("string"))
     coded = ranged.withColumn("part", F.spark_partition_id()).mapInPandas(encode, SCHEMA)
     coded.write.option("compression", "zstd").parquet(path)
 
@@ -87,13 +89,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 ids = memoryview(decode_block(row.tokens)).cast("B")
                 yield pd.DataFrame(
                     {
-                        "doc_id": pd.array([None if pd.isna(d) else int(d) for d in row.doc_ids], "Int64"),
+                        "doc_id": row.doc_ids,
                         "start": row.start + ends - lengths,
                         "n_tokens": lengths,
                         "ids_crc32": [zlib.crc32(ids[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths.tolist())],
                     }
                 )
 
-    return blocks.join(block_starts(blocks), ["part", "block"]).mapInPandas(
-        decode, "doc_id long, start long, n_tokens long, ids_crc32 long"
-    )
+    placed = blocks.join(block_starts(blocks), ["part", "block"]).withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    read = placed.mapInPandas(decode, "doc_id string, start long, n_tokens long, ids_crc32 long")
+    return read.withColumn("doc_id", F.col("doc_id").cast("long"))
