@@ -149,7 +149,7 @@ def described(documents: DataFrame, width: int, schema: str, column: Callable[[n
     return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
-def portions(batch: pd.DataFrame, chars: int = 1 << 21):
+def portions(batch: pd.DataFrame, chars: int = 1 << 19):
     """Texts and ids of a batch in parts of about `chars` characters."""
     sizes = batch["text"].str.len().fillna(0).cumsum() // chars
     for _, part in batch.groupby(sizes.to_numpy(), sort=True):

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the cluster's checkpoint folder, which every executor can reach.
 
@@ -29,10 +32,18 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` once to the shared folder and read it back: lost executors cost no recomputation."""
-    path = shared_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write `df` once to the shared folder and read it back: lost executors cost no recomputation.
+
+    Its shuffle files go as soon as it is written, not when the driver next collects its garbage.
+    """
+    spark = df.sparkSession
+    path, before = shared_folder(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def freeing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
