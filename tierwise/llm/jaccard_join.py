@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.shared import connected_components, freeing, stage
+from tierwise.llm.shared import connected_components, discard, freeing, stage
 
 U = np.uint64
 SPACES = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
@@ -264,13 +264,15 @@ def similar_documents(documents: DataFrame, width: int, per_cent: int) -> DataFr
     rows = stage(described(documents, width, "parity binary", parity), "sets")
     keys = described(documents, width, "keys array<long>", lambda s: fragment_keys(s, per_cent).astype(np.int64) if len(s) else [])
     distinct = keys.where("n_shingles > 0 and doc_id is not null").groupBy(*identity)
-    distinct = stage(distinct.agg(F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys")), "keys")
+    with_keys = stage(distinct.agg(F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys")), "keys")
 
-    keyed = distinct.select("id", F.explode("keys").alias("key"))
+    keyed = with_keys.select("id", F.explode("keys").alias("key"))
     slices = [stage(groups_of(keyed.where(F.pmod("key", F.lit(SLICES)) == n)), "groups") for n in range(SLICES)]
     shared = reduce(DataFrame.union, slices).distinct()
+    distinct = stage(with_keys.drop("keys"), "distinct-sets")
     sizes = distinct.select("id", "n_shingles")
     members = stage(shared.join(sizes, "id").select("root", "id", "n_shingles"), "members")
+    discard(with_keys, *slices)  # keys take about as much room as the texts
     near = links(
         rows.select("doc_id", "n_shingles", "parity"), members,
         lambda g: near_parts(g["doc_id"].to_numpy(), g["n_shingles"].to_numpy(), g["parity"].tolist(), per_cent),
