@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
+import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import run_sql
+from tierwise.config import Params
 from tierwise.plans import features, funnel
+from tierwise.plans.context import Workspace
 
 RFM_COLS = ["recency_days", "frequency", "frequency_monthly", "monetary", "avg_ticket", "monetary_monthly",
             "points_earned", "earn_30", "earn_90", "spend_last_3m", "spend_prev_3m", "spend_trend", "amount_cv"]
@@ -71,3 +76,14 @@ def _close_any(a, b):
     if isinstance(a, (bool,)) or isinstance(b, (bool,)):
         return bool(a) == bool(b)
     return _close(a, b)
+
+
+def test_rows_move_once_however_many_cutoffs_they_count_for(spark, sf_small):
+    months = [("A", dt.date(2024, 1, 1), 2), ("A", dt.date(2024, 2, 1), 3)]
+    rows = spark.createDataFrame(months, "cust_id string, month date, n int")
+    sent = features._to_cutoffs(rows, "month", 1, 12, Workspace(spark, sf_small, Params()))
+    sums = sent.groupBy("cust_id", "t0").agg(F.sum("n").alias("n"))
+    moved = re.findall(r"hashpartitioning\(([^)]*)\)", sums._jdf.queryExecution().executedPlan().toString())
+    assert len(moved) == 1 and "t0" not in moved[0]
+    found = {r["t0"]: r["n"] for r in sums.collect()}
+    assert len(found) == 13 and found[dt.date(2024, 2, 1)] == 2 and found[dt.date(2024, 3, 1)] == 5 and found[dt.date(2025, 2, 1)] == 3
