@@ -61,6 +61,20 @@ def test_many_tries_and_crowded_buckets_change_nothing(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected(rows, 5, 3, 50, 2000)
 
 
+def test_texts_are_read_as_often_for_many_phrases_as_for_few(spark, monkeypatch):
+    monkeypatch.setattr(phrase_tries, "PART", 200)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = made_up_rows(7)
+    phrase_tries.collocations(spark.createDataFrame(rows, SCHEMA).mapInPandas(counted, SCHEMA), 5).collect()
+    assert len(rows) <= read.value <= 3 * len(rows)
+
+
 def test_no_documents_and_no_frequent_phrase(spark):
     assert phrase_tries.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert phrase_tries.collocations(spark.createDataFrame([("en", "once upon a time", "x", 1)], SCHEMA)).count() == 0

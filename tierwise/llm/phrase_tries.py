@@ -1,15 +1,14 @@
-"""Find phrases whose words stand together more often than chance, by counting candidates in word tries.
+"""Find phrases whose words stand together more often than chance, by counting them in word tries.
 
-Three passes over the texts, each a map over partitions followed by a sum:
-
-1. Every phrase adds to one of BUCKETS counters. A counter is never below the count of a
-   phrase that adds to it, so phrases in small counters can't be frequent.
-2. Phrases that pass, and whose shorter parts pass, become candidates, once each.
-3. The candidates are put into double-array tries of at most PART phrases, which bounds what
-   is broadcast at any corpus size. All positions of a block of text step through a trie at
-   once, a word at a time, and the states they reach are counted. Larger sets of candidates
-   take more passes, not more memory.
+1. The phrases of a few million words at a time are counted where the texts are read, and each
+   goes once, with its count, to the part that its hash names. There are as many parts as the
+   texts need, so that a part stays small at any corpus size, and no phrase is sent everywhere.
+2. A part first adds counts up by hash. That never makes less than the count of a phrase, so those
+   that stay below the least count can't be frequent.
+3. The others are put into a double-array trie. All phrases of the part step through it at once, a
+   word at a time, and their counts are added up at the states where they end.
 
+Texts are read twice, first for the totals of words, and what moves grows with the texts alone.
 Words are told apart by 64-bit hashes that include the language; only words made to collide would.
 """
 
@@ -23,14 +22,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.llm.shared import stage
+from tierwise.llm.shared import freeing, stage
 
-BUCKETS = 1 << 26
-BLOCK = 1 << 16
-PART = 1 << 20
-#: Bytes of text handled at a time, and phrases that a task remembers or passes on at once.
+#: Bytes of text whose phrases make up a part, about.
+PART = 1 << 24
+#: Bytes of text handled at a time, and words whose phrases are counted before they are sent.
 BYTES = 1 << 21
-HELD = 1 << 19
+HELD = 1 << 21
+#: Words that occur OFTEN among HELD get short numbers, the commonest first; RARE stands for any other.
+OFTEN, RARE = 20, (1 << 16) - 1
 NO_LANGUAGE = "und"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Every separator becomes a full stop, a tab a space; lower-casing bytes changes A-Z alone.
@@ -97,87 +97,157 @@ def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
     yield from parts()
 
 
-def phrase_hashes(block: Block, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(first words, hashes) of all phrases of 2, 3, ... words, each within a piece."""
-    starts, hashes = np.arange(len(block.codes)), block.codes
+def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[list[Block]]:
+    """The blocks of one language at a time, once there are about HELD words in all."""
+    held: dict[str, list[Block]] = {}
+    total = 0
+    for block in blocks(batches):
+        if len(block.codes):
+            held.setdefault(block.lang, []).append(block)
+            total += len(block.codes)
+        if total >= HELD:
+            yield from held.values()
+            held, total = {}, 0
+    yield from held.values()
+
+
+def extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of phrases that go on with one more word each."""
+    return (hashes ^ (hashes >> np.uint64(29))) * _MIX + codes
+
+
+def phrase_hashes(codes: np.ndarray, pieces: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(first words, hashes) of all phrases of 1, 2, ... words, each within a piece."""
+    starts, hashes = np.arange(len(codes)), codes
+    yield starts, hashes
     for size in range(2, longest + 1):
-        inside = starts + size - 1 < len(block.codes)
+        inside = starts + size - 1 < len(codes)
         starts, hashes = starts[inside], hashes[inside]
-        inside = block.pieces[starts] == block.pieces[starts + size - 1]
+        inside = pieces[starts] == pieces[starts + size - 1]
         starts, hashes = starts[inside], hashes[inside]
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * _MIX + block.codes[starts + size - 1]
+        hashes = extended(hashes, codes[starts + size - 1])
         yield starts, hashes
 
 
-def bucket(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes * _MIX) >> np.uint64(64 - (BUCKETS.bit_length() - 1))).astype(np.int64)
+def runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal hashes together, and where each run of them begins in it."""
+    order = np.argsort(hashes)
+    return order, np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+
+
+def word_columns(longest: int) -> list[str]:
+    """Columns with the hashes of a phrase's words; 0 after its last."""
+    return [f"w{i}" for i in range(longest)]
 
 
-def frequent_buckets(texts: DataFrame, least: int, longest: int) -> np.ndarray:
-    """For each bucket whether `least` phrases or more fall into it, as packed bits (BUCKETS / 8 bytes)."""
-    top = np.uint8(min(least, 100))
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part, of so many, that each phrase belongs to; it rises with the hash."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
+def word_totals(texts: DataFrame) -> DataFrame:
+    """(lang, code, n) whose n add up to all word occurrences of each language; code is 0 for words that are rare here and there."""
 
     def count(batches):
-        table = np.zeros(BUCKETS, np.uint8)
-        for block in blocks(batches):
-            for _, hashes in phrase_hashes(block, longest):
-                at, n = np.unique(bucket(hashes), return_counts=True)
-                table[at] = np.minimum(table[at] + np.minimum(n, top).astype(np.uint8), top)
-        for i in range(0, BUCKETS, BLOCK):
-            part = table[i : i + BLOCK]
-            if part.any():
-                yield pd.DataFrame({"block": [i // BLOCK], "counts": [zlib.compress(part.tobytes(), 1)]})
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch["block"], batch["counts"]):
-                part = np.frombuffer(zlib.decompress(counts), np.uint8)
-                sums[block] = np.minimum(sums[block] + part, top) if block in sums else part
-        if sums:
-            yield pd.DataFrame({"block": list(sums), "counts": [np.packbits(x >= top).tobytes() for x in sums.values()]})
-
-    schema = "block int, counts binary"
-    found = np.zeros(BUCKETS // 8, np.uint8)
-    for row in texts.mapInPandas(count, schema).repartition("block").mapInPandas(add, schema).toLocalIterator():
-        found[row.block * BLOCK // 8 : (row.block + 1) * BLOCK // 8] = np.frombuffer(row.counts, np.uint8)
-    return found
+        for held in gathered(batches):
+            codes = np.concatenate([b.codes for b in held])
+            order, first = runs(codes)
+            n = np.diff(first, append=len(order))
+            common = codes[order[first[n >= OFTEN]]]
+            found = {"code": np.append(common, np.uint64(0)).view(np.int64), "n": np.append(n[n >= OFTEN], n[n < OFTEN].sum())}
+            yield pd.DataFrame({"lang": held[0].lang, **found})
 
+    found = texts.mapInPandas(freeing(count), "lang string, code long, n long")
+    return found.groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
-def word_columns(longest: int) -> list[str]:
-    """Columns with the hashes of a phrase's words; null after its last."""
-    return [f"w{i}" for i in range(longest)]
 
+PACKED = "lang string, part int, phrases binary, rare binary, counts binary, words binary"
 
-def candidates(texts: DataFrame, least: int, longest: int) -> DataFrame:
-    """(lang, phrase, size, word columns), each phrase once, that may occur `least` times: no frequent one is missing."""
-    bits = texts.sparkSession.sparkContext.broadcast(frequent_buckets(texts, least, longest))
-    columns = word_columns(longest)
 
-    def find(batches):
-        table = bits.value
-        seen = np.zeros(HELD * 4, np.uint64)  # one phrase for each place; forgotten ones come again and meet below
-        for block in blocks(batches):
-            shorter = np.ones(len(block.codes) + 1, bool)  # by first word, whether the phrase that is a word shorter passes
-            for size, (starts, hashes) in enumerate(phrase_hashes(block, longest), 2):
-                at = bucket(hashes)
-                passed = (table[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-                passed &= shorter[starts] & shorter[starts + 1]
-                starts, hashes = starts[passed], hashes[passed]
-                shorter = np.zeros(len(block.codes) + 1, bool)
-                shorter[starts] = True
-                fresh, first = np.unique(hashes, return_index=True)
-                place = fresh % np.uint64(len(seen))
-                new = seen[place] != fresh
-                seen[place] = fresh
-                first = starts[first[new]]
-                if len(first):
-                    words = {c: block.codes[first + i].view(np.int64) if i < size else None for i, c in enumerate(columns)}
-                    phrases = [block.phrase(i, size) for i in first.tolist()]
-                    yield pd.DataFrame({"lang": block.lang, "phrase": phrases, "size": size, **words})
-
-    found = texts.mapInPandas(find, f"lang string, phrase string, size int, {', '.join(f'{c} long' for c in columns)}")
-    return found.groupBy("size", *columns).agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase"))
+def packed(held: list[Block], longest: int, parts: int, common: np.ndarray) -> Iterator[dict]:
+    """The distinct phrases of some blocks of one language: a row of PACKED for each part.
+
+    `phrases` has a row for each place in a phrase: the number of its word in `common`, from 1, or 0 after the last.
+    `rare` has the codes of words that aren't there, and `words` spells the phrases of one word.
+    """
+    codes = np.concatenate([b.codes for b in held])
+    shifts = np.cumsum([0] + [int(b.pieces[-1]) + 1 for b in held[:-1]])
+    pieces = np.concatenate([b.pieces + shift for b, shift in zip(held, shifts)])
+    found = list(phrase_hashes(codes, pieces, longest))
+    sizes = np.repeat(np.arange(1, longest + 1, dtype=np.int8), [len(starts) for starts, _ in found])
+    starts, hashes = (np.concatenate(x) for x in zip(*found))
+    del found, pieces
+    order, first = runs(hashes)
+    counts = np.diff(first, append=len(order)).astype("<i4")
+    order = order[first]
+    starts, sizes, hashes = starts[order], sizes[order], hashes[order]
+    cuts = np.searchsorted(part_of(hashes, parts), np.arange(parts + 1))
+    del order, first, hashes
+
+    numbers = np.full(len(codes) + longest, RARE, np.uint16)
+    if len(common):
+        by_code = np.argsort(common)
+        place = by_code[np.minimum(np.searchsorted(common, codes, sorter=by_code), len(common) - 1)]
+        numbers[: len(codes)] = np.where(common[place] == codes, place + 1, RARE)
+    owner = np.repeat(np.arange(len(held)), [len(b.codes) for b in held])
+    begin, end = (np.concatenate(x) for x in zip(*((b.starts, b.ends) for b in held)))
+    for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        if a < b:
+            # equal first words side by side take less room
+            by_size = a + np.argsort((sizes[a:b].astype(np.uint64) << np.uint64(56)) + (codes[starts[a:b]] >> np.uint64(8)))
+            at = starts[by_size] + np.arange(longest)[:, None]
+            phrases = np.where(np.arange(longest)[:, None] < sizes[by_size], numbers[at], np.uint16(0))
+            single = at[0, sizes[by_size] == 1]
+            words = (held[k].data[i:j] for k, i, j in zip(owner[single].tolist(), begin[single].tolist(), end[single].tolist()))
+            yield {
+                "lang": held[0].lang, "part": part, "phrases": zlib.compress(phrases.tobytes(), 1),
+                "rare": zlib.compress(codes[at[phrases == RARE]].tobytes(), 1),
+                "counts": zlib.compress(counts[by_size].tobytes(), 1), "words": b" ".join(words),
+            }
+
+
+def phrase_counts(texts: DataFrame, totals: DataFrame, least: int, longest: int) -> DataFrame:
+    """(lang, word columns, n, word) of every phrase of 1 to `longest` words that occurs `least` times; `word` spells single words.
+
+    `totals` is from word_totals. Its commonest words only make what is sent shorter.
+    """
+    columns = word_columns(longest)
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = 1 + size // PART
+
+    common = totals.where("code != 0").orderBy(F.desc("n"), "code").select("code").limit(RARE - 1).toArrow()["code"]
+    common = texts.sparkSession.sparkContext.broadcast(common.to_numpy().view(np.uint64))
+
+    def send(batches):
+        for held in gathered(batches):
+            yield from (pd.DataFrame([row]) for row in packed(held, longest, parts, common.value))
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        phrases, known = [], np.concatenate([np.zeros(1, np.uint64), common.value])
+        for row in group.itertuples():
+            numbers = np.frombuffer(zlib.decompress(row.phrases), np.uint16)
+            codes = known[np.where(numbers == RARE, 0, numbers)]
+            codes[numbers == RARE] = np.frombuffer(zlib.decompress(row.rare), np.uint64)
+            phrases.append(codes.reshape(longest, -1))
+        phrases = np.concatenate(phrases, axis=1)
+        n = np.concatenate([np.frombuffer(zlib.decompress(c), "<i4") for c in group["counts"]])
+        hashes = phrases[0]
+        for codes in phrases[1:]:
+            hashes = np.where(codes > 0, extended(hashes, codes), hashes)
+        order, first = runs(hashes)
+        often = np.repeat(np.add.reduceat(n[order], first, dtype=np.int64) >= least, np.diff(first, append=len(order)))
+        some = np.sort(order[often])
+        single = phrases[1] == 0 if longest > 1 else np.ones(len(n), bool)
+        numbers = np.cumsum(single) - 1
+        words = [w for row in group["words"] if row for w in row.split(b" ")]
+        spelled = {int(phrases[0, i]): words[numbers[i]].decode() for i in some[single[some]].tolist()}
+        found = counted(phrases[:, some].T, n[some], least)
+        made = pd.DataFrame(found[0].view(np.int64), columns=columns)
+        texts = [spelled[w] if alone else None for w, alone in zip(found[0][:, 0].tolist(), (found[0][:, 1:] == 0).all(1))]
+        return made.assign(lang=np.full(len(made), group["lang"].iloc[0], object), n=found[1], word=np.array(texts, object))
+
+    schema = f"lang string, {', '.join(f'{c} long' for c in columns)}, n long, word string"
+    return texts.mapInPandas(freeing(send), PACKED).groupBy("lang", "part").applyInPandas(add, schema)
 
 
 class DoubleArray:
@@ -255,13 +325,17 @@ class DoubleArray:
 
     def states(self, codes: np.ndarray, pieces: np.ndarray) -> Iterator[np.ndarray]:
         """The states that all positions reach after one word, two words, ... of a piece; positions without one drop out."""
+        return (state for _, state in self.steps(codes, pieces))
+
+    def steps(self, codes: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """As `states`, with the place of the last word before each state."""
         numbers = np.searchsorted(self.words, codes)
         numbers[numbers == len(self.words)] = 0
         numbers[self.words[numbers] != codes] = -1
         at = np.flatnonzero(numbers >= 0)
         state = self.first[numbers[at]]
         while len(state):
-            yield state
+            yield at, state
             at = at + 1
             inside = at < len(numbers)
             inside[inside] = (numbers[at[inside]] >= 0) & (pieces[at[inside]] == pieces[at[inside] - 1])
@@ -281,46 +355,24 @@ class DoubleArray:
         return self.words[numbers]
 
 
-def phrase_counts(texts: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
-    """(word columns, n) of every phrase in `phrases` and of all its first parts and words."""
-    columns = word_columns(longest)
-    parts = -(-phrases.count() // PART)
-    total = texts.sparkSession.createDataFrame([], f"{', '.join(f'{c} long' for c in columns)}, n long")
-    for part in range(parts):
-        mine = phrases.where(F.pmod(F.xxhash64(*columns), F.lit(parts)) == part)
-        matrices = []
-        for size in range(2, longest + 1):
-            held = mine.where(F.col("size") == size).select(*columns[:size]).toArrow()
-            matrices.append(np.stack([c.to_numpy().view(np.uint64) for c in held.columns], axis=1))
-        shared = texts.sparkSession.sparkContext.broadcast(DoubleArray(matrices))
-
-        def count(batches, shared=shared):
-            trie = shared.value
-            counts = np.zeros(len(trie.check), np.int64)
-            for block in blocks(batches):
-                for states in trie.states(block.codes, block.pieces):
-                    reached, n = np.unique(states, return_counts=True)
-                    counts[reached] += n
-            for depth in range(1, longest + 1):
-                held = np.flatnonzero((counts > 0) & (trie.depth == depth))
-                for some in (held[i : i + HELD] for i in range(0, len(held), HELD)):
-                    path = trie.path(some, depth).view(np.int64)
-                    yield pd.DataFrame({**{c: path[:, i] if i < depth else None for i, c in enumerate(columns)}, "n": counts[some]})
-
-        found = texts.mapInPandas(count, total.schema).groupBy(*columns).agg(F.sum("n").alias("n"))
-        total = total.unionByName(stage(found, "phrase-counts"))
-        shared.destroy()  # the part's counts are stored
-    return total.groupBy(*columns).agg(F.max("n").alias("n"))  # parts share words, each with its whole count
-
-
-def language_words(texts: DataFrame) -> DataFrame:
-    """(lang, total): all word occurrences of each language."""
-
-    def count(batches):
-        for block in blocks(batches):
-            yield pd.DataFrame({"lang": [block.lang], "total": [len(block.codes)]})
-
-    return texts.mapInPandas(count, "lang string, total long").groupBy("lang").agg(F.sum("total").alias("total"))
+def counted(phrases: np.ndarray, n: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of `phrases` (word codes, 0 after the last) whose numbers `n` add up to `least`, and these sums."""
+    longest = phrases.shape[1]
+    sizes = (phrases > 0).sum(1)
+    if not len(sizes):
+        return phrases, n.astype(np.int64)
+    trie = DoubleArray([phrases[sizes == size, :size] for size in range(1, longest + 1)])
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    totals = np.zeros(len(trie.check), np.int64)
+    for depth, (at, state) in enumerate(trie.steps(phrases[phrases > 0], row), 1):
+        whole = sizes[row[at]] == depth  # others begin or end inside a phrase
+        totals += np.bincount(state[whole], n[row[at[whole]]], len(totals)).astype(np.int64)
+    rows, sums = [], []
+    for depth in range(1, longest + 1):
+        held = np.flatnonzero((totals >= least) & (trie.depth == depth))
+        rows.append(np.pad(trie.path(held, depth), ((0, 0), (0, longest - depth))))
+        sums.append(totals[held])
+    return np.concatenate(rows), np.concatenate(sums)
 
 
 def collocations(documents: DataFrame, least: int = 10, longest: int = 3, absorbed: int = 50, top: int = 2000) -> DataFrame:
@@ -334,11 +386,10 @@ def collocations(documents: DataFrame, least: int = 10, longest: int = 3, absorb
     phrase, a, l, r, n (words of the language), score. No documents give no rows.
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    possible = stage(candidates(texts, least, longest), "phrase-candidates")
-    words = F.filter(F.array(*word_columns(longest)), lambda w: w.isNotNull()).alias("words")
-    counts = stage(phrase_counts(texts, possible, longest).select(words, "n"), "phrase-totals")
-    frequent = possible.select("lang", "phrase", "size", words).join(counts.where(F.col("n") >= least), "words").withColumnRenamed("n", "a")
-    frequent = stage(frequent, "frequent-phrases")
+    words = F.filter(F.array(*word_columns(longest)), lambda w: w != 0).alias("words")
+    totals = stage(word_totals(texts), "word-totals")
+    counts = stage(phrase_counts(texts, totals, least, longest).select("lang", words, F.size(words).alias("size"), "n", "word"), "phrase-counts")
+    frequent = counts.where("size > 1").select("lang", "words", "size", F.col("n").alias("a"))
 
     cuts = F.transform(
         F.sequence(F.lit(1), F.col("size") - 1),
@@ -362,6 +413,14 @@ def collocations(documents: DataFrame, least: int = 10, longest: int = 3, absorb
     within = within.groupBy("words").agg(F.max("longer").alias("longer"))
     kept = frequent.join(within, "words", "left").where(F.coalesce(100 * F.col("longer") < absorbed * F.col("a"), F.lit(True)))
 
+    # Phrases are spelled once few are left: those that only their spelling can still rule out, and the found ones.
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    leading = kept.join(best, "words").withColumn("rank", F.rank().over(order)).where(F.col("rank") <= top)
+    leading = stage(leading.select("lang", "words", "a", "l", "r", "score"), "leading-phrases")
+    spelled = counts.where("size = 1").select(F.col("words")[0].alias("code"), "word")
+    spelled = leading.select("words", F.posexplode("words").alias("place", "code")).join(spelled, "code").groupBy("words")
+    spelled = spelled.agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("spelled"))
+    phrases = leading.join(spelled, "words").withColumn("phrase", F.array_join("spelled.word", " "))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.join(best, "words").withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    return ranked.join(language_words(texts).withColumnRenamed("total", "n"), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = phrases.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    return ranked.join(totals.groupBy("lang").agg(F.sum("n").alias("n")), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
