@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tierwise.llm import jobs, string_kernel
 
 
@@ -37,3 +39,19 @@ def test_odd_texts_and_nothing_to_learn_from(spark, odd_documents, odd_texts, no
     assert string_kernel.learn_languages(no_documents) is None
     assert {r.lang_pred for r in string_kernel.identify(odd_documents, None).collect()} == {"und"}
     assert string_kernel.identify(no_documents, model).count() == 0
+
+
+def test_every_labelled_text_counts(spark):
+    """Made-up texts, more of each language than any sample held."""
+    rng = random.Random(4)
+    words = {k: ["".join(rng.choices(v, k=4)) for _ in range(400)] for k, v in {"aa": "etaoinshrdlu", "bb": "enisratdhucm"}.items()}
+    rows = [(n, " ".join(rng.choices(words[k], k=12)), k) for n, k in enumerate(["aa", "bb", "bb"] * 400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
+    known = string_kernel.Landmarks(string_kernel.landmark_rows(table))
+    sums = known.sums([k for _, _, k in rows], [t for _, t, _ in rows], {"aa": 400, "bb": 800})
+    model = string_kernel.learn_languages(table)
+    np.testing.assert_allclose(model.weights, known.model(sums).weights, atol=1e-5)
+    # One text that says nothing of its language doesn't set the least score, but each of them is counted.
+    held_out = table.union(spark.createDataFrame([(-1, "qq " * 20, "aa")], table.schema))
+    assert string_kernel.least_scores(model, held_out)[-1] == string_kernel.UNLIKE
+    assert string_kernel.least_scores(model, held_out.where("doc_id < 100"))[5] < string_kernel.UNLIKE
