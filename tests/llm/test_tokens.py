@@ -37,6 +37,7 @@ def test_small_memory_of_units(vocabularies):
     pieces = suffix_pieces.Pieces(os.path.join(vocabularies, "piece_bpe_32k.model"), keep=3)
     for text in ("one two three four five", "four five six", "one"):
         assert pieces.decode(pieces.encode([text])[0]) == text
+        assert all(map(str.isascii, pieces.units))  # units of plain texts take one byte for each character
 
 
 def test_token_counts(spark, sf_medium, odd_documents, vocabularies):

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tierwise.llm.shared import freeing
 
 BLANK = "▁"
-UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+#: Units keep plain spaces: with BLANK in it, each letter of an ASCII word takes twice the room.
+UNIT = re.compile(" *[^ ]+| +")
 DEPTH = 16
 #: Units of one suffix array; its edges take some hundred times the room of their text.
 UNITS = 30_000
@@ -51,6 +52,7 @@ class Pieces:
         self.code = np.ones(0x110000, np.int64)
         for n, char in enumerate(single):
             self.code[ord(char)] = n + 2
+        self.code[ord(" ")] = self.code[ord(BLANK)]
         self.base = len(single) + 3
         usable = [p for p in self.number if len(p) <= DEPTH and all(self.code[ord(c)] > 1 for c in p)]
         if max(map(len, self.number)) > DEPTH or self.base**4 >= 1 << 62 or any(BLANK in p.lstrip(BLANK) for p in usable):
@@ -189,7 +191,7 @@ class Pieces:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts, as the library gives them for a vocabulary without text normalisation."""
-        split = [UNIT.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
+        split = [UNIT.findall(" " + t.replace(BLANK, " ")) if t else [] for t in texts]
         wanted = set().union(*split)
         fresh = wanted - self.units.keys()
         if fresh and len(self.units) + len(fresh) > self.keep:
@@ -206,7 +208,7 @@ class Pieces:
         return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
-def encode_texts(documents: DataFrame, model: str, chars: int = 1 << 21) -> DataFrame:
+def encode_texts(documents: DataFrame, model: str, chars: int = 1 << 19) -> DataFrame:
     """doc_id, ids and decoded (the text that the ids stand for) of every row; null counts as empty.
 
     `model` is the path of a vocabulary file that every executor can read.
