@@ -68,6 +68,17 @@ def test_small_memory_of_pre_tokens(vocabularies):
         assert np.frombuffer(known.encode([text])[0], "<u4").tolist() == known.library.encode(text).ids
 
 
+def test_runs_between_blanks(vocabularies):
+    """Texts made up at random, with special strings, odd blanks and letters that fold."""
+    known, rng = PreTokens(os.path.join(vocabularies, "word_bpe_49k.json"), keep=500), random.Random(2)
+    some = ["a", "Be", "É", "İ", " ", "  ", "\n", "'s", "12", ".", "\x1c", "\x85", "\xa0", "<|endoftext|>", "</w>", "ж", "中", "🙂", "\u0301"]
+    texts = ["".join(rng.choices(some, k=rng.randrange(14))) for _ in range(3000)]
+    found = [np.frombuffer(ids, "<u4").tolist() for n in range(0, 3000, 300) for ids in known.encode(texts[n : n + 300])]
+    assert found == [e.ids for e in known.library.encode_batch(texts, add_special_tokens=False)]
+    known.encode(["Well, well, said they."])
+    assert {"well,", "said", "they."} <= known.runs.keys()
+
+
 def test_archive_round_trip(spark, sf_medium, odd_documents, vocabularies):
     path, tokenizer = shared_folder(spark, "archive"), os.path.join(vocabularies, "word_bpe_49k.json")
     library = Tokenizer.from_file(tokenizer)

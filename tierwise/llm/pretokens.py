@@ -13,12 +13,14 @@ import unicodedata
 
 import numpy as np
 import regex
-from tokenizers import Regex, Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 #: Letters, digits and marks here are classed alike by every Unicode version in use; texts with
 #: other characters are split by the library.
 STABLE = re.compile("[\x00-˿Α-ΡΤ-ώА-я -⁯€]*")
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Words that go to the library in one call.
+TOGETHER = 4096
 WORD_END = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
@@ -32,12 +34,16 @@ def stable_pattern(pattern: str) -> re.Pattern:
     return re.compile(spelled)
 
 
+def folded(text: str) -> str:
+    return unicodedata.normalize("NFC", text).lower()
+
+
 class PreTokens:
     """Ids of whole texts, equal to `Tokenizer.encode(text, add_special_tokens=False).ids`.
 
     Handles the two splitting rules above, the second with lower-casing and white space
     folded; special strings inside a text become their ids, as is the library's default.
-    At most `keep` pre-tokens, or those of one call, are remembered.
+    At most `keep` pre-tokens, or those of one call, are remembered, and as many runs between blanks.
     """
 
     def __init__(self, path: str, keep: int = 300_000):
@@ -54,11 +60,16 @@ class PreTokens:
         self.single.no_padding()
         self.single.encode_special_tokens = True
         self.single.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.keep, self.ids = keep, {}
+        self.keep, self.ids, self.runs = keep, {}, {}
+        suffix = getattr(self.library.model, "end_of_word_suffix", None)
+        vocabulary = self.library.get_vocab()
+        #: For each id whether it ends a word; None if pieces don't tell.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool) if self.folds and suffix else None
+        if self.ends is not None:
+            self.ends[[n for piece, n in vocabulary.items() if piece.endswith(suffix)]] = True
         if self.folds:
-            self.single.pre_tokenizer = pre_tokenizers.Sequence(
-                [pre_tokenizers.Split(Regex(r"\s+"), "removed"), self.single.pre_tokenizer]
-            )
+            self.single.normalizer = normalizers.Sequence([])  # words are folded before they come here
+            self.single.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), self.single.pre_tokenizer])
 
     def learn(self, words) -> None:
         """Encode the words not seen before, in one call."""
@@ -67,8 +78,19 @@ class PreTokens:
             if len(self.ids) + len(fresh) > self.keep:
                 self.ids = {}
                 fresh = list(words)
-            encoded = self.single.encode_batch_fast(fresh, add_special_tokens=False)
-            self.ids.update(zip(fresh, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
+            for first in range(0, len(fresh), TOGETHER):
+                some = fresh[first : first + TOGETHER]
+                self.ids.update(zip(some, self.encoded(some)))
+
+    def encoded(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Where pieces tell a word's end, the library takes all words as one text."""
+        if self.ends is not None:
+            ids = np.array(self.single.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.ends[ids]) + 1)
+            if len(ends) == len(words):
+                joined = ids.tobytes()
+                return [joined[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.single.encode_batch_fast(words, add_special_tokens=False)]
 
     def pieces(self, text: str) -> list[str] | None:
         """Pre-tokens of a text without special strings; None if only the library can tell."""
@@ -77,7 +99,7 @@ class PreTokens:
                 return None
             return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
         if self.folds:
-            text = unicodedata.normalize("NFC", text).lower()  # white space only parts pre-tokens here
+            text = folded(text)  # white space only parts pre-tokens here
         return self.pattern.findall(text)
 
     def parts(self, text: str):
@@ -108,6 +130,28 @@ class PreTokens:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        if not self.folds:
+            return self.encode_split(texts)
+        # No pre-token crosses a blank, so what lies between blanks is split once and looked up from then on.
+        plain = [self.is_plain(t) for t in texts]
+        parted = [folded(t).split(" ") for t, p in zip(texts, plain) if p]
+        wanted = set().union(*parted)
+        fresh = wanted - self.runs.keys()
+        if len(self.runs) + len(fresh) > self.keep:
+            self.runs, fresh = {}, wanted
+        words = {run: self.pattern.findall(run) for run in fresh}
+        self.learn(set().union(*words.values()))
+        self.runs.update((run, b"".join(map(self.ids.__getitem__, own))) for run, own in words.items())
+        looked_up = (b"".join(map(self.runs.__getitem__, runs)) for runs in parted)
+        others = iter(self.encode_split([t for t, p in zip(texts, plain) if not p]))
+        return [next(looked_up) if p else next(others) for p in plain]
+
+    def is_plain(self, text: str | None) -> bool:
+        """Whether a text has no special strings and can be split without the library."""
+        return bool(text) and bool(text.isascii() or STABLE.fullmatch(text)) and not self.cut.search(text)
+
+    def encode_split(self, texts: list[str | None]) -> list[bytes]:
+        """As encode, by looking up each pre-token of each text."""
         split = self.split(texts)
         known = self.ids
         return [b"".join([x for words, ids in rows for x in (*map(known.__getitem__, words), ids)]) for rows in split]
